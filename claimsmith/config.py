@@ -34,3 +34,17 @@ def store_root(spark: SparkSession) -> str:
 def partitions(spark: SparkSession) -> int:
     """Target partition count for explicit repartitions and numbering buckets."""
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+
+
+def materialize(df):
+    """Store an intermediate once and cut its lineage.
+
+    With a shared checkpoint folder the rows are written there (reliable
+    checkpoint), so a lost executor never forces a rebuild from raw feeds.
+    Without one the rows are persisted in memory and on local disk.
+    """
+    from pyspark import StorageLevel
+
+    if shared_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -8,6 +8,7 @@ tables write them under the session's store location (see ``config``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimsmith.plans import trends
 from claimsmith.sources.tables import read_headers, read_lines, read_table, read_vocabulary
@@ -77,3 +78,247 @@ def injury_to_bill_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def billing_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.billing_kpis(read_headers(spark, data_dir), read_lines(spark, data_dir))
+
+
+# ------------------------------------------------------------- CDM model
+
+def model(spark: SparkSession, data_dir: str):
+    """The CDM over one stored data folder, memoised per session and folder
+    so that one job's tables share their common steps."""
+    from claimsmith.plans.cdm import ClaimsModel
+
+    key = (id(spark), data_dir)
+    m = _MODELS.get(key)
+    if m is None:
+        m = ClaimsModel(read_headers(spark, data_dir), read_lines(spark, data_dir), read_vocabulary(spark, data_dir))
+        _MODELS.clear()
+        _MODELS[key] = m
+    return m
+
+
+_MODELS: dict = {}
+
+
+def _cols(df: DataFrame, columns: str) -> DataFrame:
+    return df.select(*[c.strip() for c in columns.split(",")])
+
+
+def cdm_person(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _cols(
+        model(spark, data_dir).person,
+        "person_id, gender_concept_id, year_of_birth, month_of_birth, day_of_birth, birth_datetime, "
+        "race_concept_id, ethnicity_concept_id, location_id, care_site_id, person_source_value, gender_source_value",
+    )
+
+
+def cdm_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _cols(
+        model(spark, data_dir).location,
+        "location_id, address_1, address_2, city, state, zip, country_concept_id, country_source_value",
+    )
+
+
+def cdm_care_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model(spark, data_dir).care_site
+
+
+def cdm_provider(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model(spark, data_dir).provider
+
+
+def cdm_visit_occurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _cols(
+        model(spark, data_dir).visit_occurrence,
+        "visit_occurrence_id, person_id, visit_concept_id, visit_start_date, visit_start_datetime, visit_end_date, "
+        "visit_end_datetime, visit_type_concept_id, provider_id, care_site_id, visit_source_value, "
+        "admitted_from_concept_id, visit_source_concept_id",
+    )
+
+
+def cdm_visit_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _cols(
+        model(spark, data_dir).visit_detail,
+        "visit_detail_id, person_id, visit_detail_concept_id, visit_detail_start_date, visit_detail_end_date, "
+        "visit_detail_type_concept_id, provider_id, care_site_id, visit_occurrence_id, visit_detail_source_value",
+    )
+
+
+def cdm_condition_occurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _cols(
+        model(spark, data_dir).condition_occurrence,
+        "condition_occurrence_id, person_id, condition_concept_id, condition_start_date, condition_end_date, "
+        "condition_type_concept_id, condition_status_concept_id, provider_id, visit_occurrence_id, "
+        "condition_source_value, condition_source_concept_id",
+    )
+
+
+def cdm_procedure_occurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _cols(
+        model(spark, data_dir).procedure_occurrence,
+        "person_id, procedure_concept_id, procedure_date, procedure_end_date, procedure_type_concept_id, "
+        "modifier_concept_id, quantity, visit_occurrence_id, visit_detail_id, procedure_source_value, "
+        "modifier_source_value",
+    )
+
+
+def cdm_drug_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _cols(
+        model(spark, data_dir).drug_exposure,
+        "person_id, drug_concept_id, drug_exposure_start_date, drug_exposure_end_date, verbatim_end_date, "
+        "drug_type_concept_id, refills, quantity, days_supply, route_concept_id, visit_detail_id, "
+        "drug_source_value, route_source_value, dose_unit_source_value",
+    )
+
+
+def cdm_device_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _cols(
+        model(spark, data_dir).device_exposure,
+        "person_id, device_concept_id, device_exposure_start_date, device_exposure_end_date, "
+        "device_type_concept_id, quantity, visit_occurrence_id, visit_detail_id, device_source_value, "
+        "device_source_concept_id",
+    )
+
+
+def cdm_measurement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _cols(
+        model(spark, data_dir).measurement,
+        "person_id, measurement_concept_id, measurement_date, measurement_time, measurement_type_concept_id, "
+        "visit_occurrence_id, visit_detail_id, measurement_source_value, measurement_source_concept_id",
+    )
+
+
+def cdm_observation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model(spark, data_dir).observation
+
+
+def injury_date_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _cols(
+        model(spark, data_dir).injury_date_observations,
+        "row_id, person_id, observation_concept_id, observation_date, observation_type_concept_id, "
+        "value_as_string, visit_occurrence_id",
+    )
+
+
+def employer_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _cols(
+        model(spark, data_dir).employer_observations,
+        "row_id, person_id, observation_concept_id, observation_date, observation_type_concept_id, value_as_string",
+    )
+
+
+def cdm_cost_bill(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _cols(
+        model(spark, data_dir).cost_bill,
+        "cost_event_id, cost_domain_id, cost_type_concept_id, currency_concept_id, total_charge, total_paid, "
+        "paid_by_payer, paid_by_patient, amount_allowed, drg_concept_id, drg_source_value",
+    )
+
+
+def cdm_cost_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _cols(
+        model(spark, data_dir).cost_line,
+        "row_id, cost_event_id, cost_domain_id, total_charge, total_paid, amount_allowed, paid_dispensing_fee, "
+        "revenue_code_concept_id, revenue_code_source_value",
+    )
+
+
+def cdm_payer_plan_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _cols(
+        model(spark, data_dir).payer_plan_period,
+        "person_id, payer_plan_period_start_date, payer_plan_period_end_date, payer_source_value, "
+        "plan_source_value, sponsor_source_value, family_source_value, stop_reason_source_value",
+    )
+
+
+def cdm_specimen(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _cols(
+        model(spark, data_dir).specimen,
+        "measurement_source_value, person_id, specimen_concept_id, specimen_type_concept_id, specimen_date",
+    )
+
+
+def cdm_fact_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model(spark, data_dir).fact_relationship
+
+
+def cdm_observation_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model(spark, data_dir).observation_period
+
+
+# ----------------------------------------------------------------- eras
+
+def cdm_condition_era(spark: SparkSession, data_dir: str) -> DataFrame:
+    from claimsmith.plans import eras
+
+    return _cols(
+        eras.condition_era(model(spark, data_dir).condition_occurrence),
+        "person_id, condition_concept_id, condition_era_start_date, condition_era_end_date, condition_occurrence_count",
+    )
+
+
+def _ingredient_exposures(spark, data_dir, variant):
+    from claimsmith.plans import eras
+
+    m = model(spark, data_dir)
+    return eras.ingredient_exposures(m.drug_exposure, m.vocab, variant)
+
+
+def ingredient_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingredient_exposures(spark, data_dir, "cdm")
+
+
+def continuous_use_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    from claimsmith.plans import eras
+
+    return eras.continuous_use_episodes(_ingredient_exposures(spark, data_dir, "cdm"))
+
+
+def cdm_drug_era(spark: SparkSession, data_dir: str) -> DataFrame:
+    from claimsmith.plans import eras
+
+    return _cols(
+        eras.drug_era(eras.continuous_use_episodes(_ingredient_exposures(spark, data_dir, "cdm"))),
+        "person_id, drug_concept_id, drug_era_start_date, drug_era_end_date, drug_exposure_count, gap_days",
+    )
+
+
+def cdm_dose_era(spark: SparkSession, data_dir: str) -> DataFrame:
+    from claimsmith.plans import eras
+
+    m = model(spark, data_dir)
+    return eras.dose_era(m.drug_exposure, m.vocab)
+
+
+def _pdc(spark, data_dir):
+    from claimsmith.plans import eras
+
+    return eras.proportion_of_days_covered(
+        eras.drug_era(eras.continuous_use_episodes(_ingredient_exposures(spark, data_dir, "adherence")))
+    )
+
+
+def proportion_of_days_covered(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _cols(
+        _pdc(spark, data_dir),
+        "person_id, ingredient_concept_id, era_start_date, era_end_date, gap_days, era_length_days, pdc",
+    )
+
+
+def non_adherent_eras(spark: SparkSession, data_dir: str) -> DataFrame:
+    from claimsmith.plans import eras
+
+    return _cols(
+        eras.non_adherent_eras(_pdc(spark, data_dir)),
+        "person_id, ingredient_concept_id, era_start_date, era_end_date, pdc",
+    )
+
+
+def rollup_to_ingredient(spark: SparkSession, data_dir: str) -> DataFrame:
+    from claimsmith.operators.vocab import rollup_to_ingredient as rollup
+
+    m = model(spark, data_dir)
+    r = rollup(m.drug_exposure, m.vocab.concept, m.vocab.concept_ancestor)
+    return r.select(
+        "drug_exposure_id", "person_id", F.col("drug_concept_id").cast("bigint").alias("drug_concept_id"),
+        F.col("ingredient_concept_id").cast("bigint").alias("ingredient_concept_id"),
+    )
