@@ -322,3 +322,201 @@ def rollup_to_ingredient(spark: SparkSession, data_dir: str) -> DataFrame:
         "drug_exposure_id", "person_id", F.col("drug_concept_id").cast("bigint").alias("drug_concept_id"),
         F.col("ingredient_concept_id").cast("bigint").alias("ingredient_concept_id"),
     )
+
+
+# --------------------------------------------------------------- analyses
+
+def _dash():
+    from claimsmith.plans import dashboard
+
+    return dashboard
+
+
+def visits_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _dash().visits_by_year(model(spark, data_dir).visit_occurrence)
+
+
+def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = model(spark, data_dir)
+    return _dash().overview_kpis(
+        m.person, m.visit_occurrence, m.condition_occurrence, m.provider, m.care_site, m.payer_plan_period
+    )
+
+
+def gender_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _dash().gender_distribution(model(spark, data_dir).person)
+
+
+def birth_decades(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _dash().birth_decades(model(spark, data_dir).person)
+
+
+def visit_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _dash().visit_utilization(model(spark, data_dir).visit_occurrence)
+
+
+def visit_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _dash().visit_seasonality(model(spark, data_dir).visit_occurrence)
+
+
+def top_employers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _dash().top_employers(model(spark, data_dir).employer_observations)
+
+
+def injury_body_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = model(spark, data_dir)
+    return _dash().injury_body_regions(m.condition_occurrence, m.vocab.concept)
+
+
+def injury_to_first_visit(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = model(spark, data_dir)
+    return _dash().injury_to_first_visit(m.injury_date_observations, m.visit_occurrence)
+
+
+def injury_to_first_procedure(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = model(spark, data_dir)
+    return _dash().injury_to_first_procedure(m.injury_date_observations, m.procedure_occurrence)
+
+
+def injury_to_first_prescription(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = model(spark, data_dir)
+    return _dash().injury_to_first_prescription(m.injury_date_observations, m.drug_exposure)
+
+
+def delay_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = _dash()
+    m = model(spark, data_dir)
+    inj = m.injury_date_observations
+    return d.delay_headlines(
+        d.person_delays(inj, m.visit_occurrence, "visit_start_date"),
+        d.person_delays(inj, m.procedure_occurrence, "procedure_date"),
+        d.person_delays(inj, m.drug_exposure, "drug_exposure_start_date"),
+    )
+
+
+def treatment_episode_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _dash().treatment_episode_length(model(spark, data_dir).visit_occurrence)
+
+
+def visit_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = model(spark, data_dir)
+    return _dash().visit_types(m.visit_occurrence, m.vocab.concept)
+
+
+def visit_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _dash().visit_duration(model(spark, data_dir).visit_occurrence)
+
+
+def treatment_pathways(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = model(spark, data_dir)
+    return _dash().treatment_pathways(m.procedure_occurrence, m.vocab.concept)
+
+
+def top_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = model(spark, data_dir)
+    return _dash().top_diagnoses(m.condition_occurrence, m.vocab.concept)
+
+
+def icd_transition(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _dash().icd_transition(model(spark, data_dir).condition_occurrence)
+
+
+def condition_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = model(spark, data_dir)
+    return _dash().condition_cooccurrence(m.condition_occurrence, m.vocab.concept)
+
+
+def patient_complexity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _dash().patient_complexity(model(spark, data_dir).condition_occurrence)
+
+
+def treatment_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = model(spark, data_dir)
+    return _dash().treatment_pairs(m.fact_relationship, m.procedure_occurrence, m.condition_occurrence, m.vocab.concept)
+
+
+def _bill_costs(spark, data_dir):
+    m = model(spark, data_dir)
+    return _dash().bill_costs(m.cost_bill, m.visit_occurrence)
+
+
+def cost_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _dash().cost_summary(_bill_costs(spark, data_dir))
+
+
+def charge_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _dash().charge_distribution(_bill_costs(spark, data_dir))
+
+
+def cost_by_claim_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _dash().cost_by_claim_type(_bill_costs(spark, data_dir))
+
+
+def cost_by_year_and_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _dash().cost_by_year_and_type(_bill_costs(spark, data_dir))
+
+
+def revenue_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = model(spark, data_dir)
+    return _dash().revenue_cycle(_dash().line_costs(m.cost_line, m.visit_detail))
+
+
+def employer_cost_burden(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = model(spark, data_dir)
+    return _dash().employer_cost_burden(m.employer_observations, m.cost_bill, m.visit_occurrence)
+
+
+def procedure_cost_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = model(spark, data_dir)
+    return _dash().procedure_cost_efficiency(m.procedure_occurrence, m.vocab.concept, m.cost_line)
+
+
+def top_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _dash().top_carriers(model(spark, data_dir).payer_plan_period)
+
+
+def opioid_rate_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = model(spark, data_dir)
+    return _dash().opioid_rate_by_year(m.drug_exposure, m.vocab.concept)
+
+
+def opioid_escalation(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = model(spark, data_dir)
+    return _dash().opioid_escalation(m.drug_exposure, m.vocab.concept)
+
+
+def opioid_era_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = model(spark, data_dir)
+    return _dash().opioid_era_duration(cdm_drug_era(spark, data_dir), m.vocab.concept)
+
+
+def provider_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = model(spark, data_dir)
+    return _dash().provider_volume(m.visit_occurrence, m.provider, m.person)
+
+
+def provider_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = model(spark, data_dir)
+    return _dash().provider_concentration(m.visit_occurrence, m.person)
+
+
+def provider_caseloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _dash().provider_caseloads(model(spark, data_dir).visit_occurrence)
+
+
+def top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _dash().top_cities(model(spark, data_dir).location)
+
+
+def top_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _dash().top_states(model(spark, data_dir).location)
+
+
+def facility_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = model(spark, data_dir)
+    return _dash().facility_concentration(m.care_site, m.location)
+
+
+def facility_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = model(spark, data_dir)
+    return _dash().facility_ratio(m.location, m.care_site)
