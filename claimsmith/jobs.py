@@ -520,3 +520,319 @@ def facility_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 def facility_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     m = model(spark, data_dir)
     return _dash().facility_ratio(m.location, m.care_site)
+
+
+# ------------------------------------------------ sources, stores and sinks
+
+def _store(spark: SparkSession) -> str:
+    from claimsmith.config import store_root
+
+    return store_root(spark)
+
+
+def ingest_claim_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read both feed tables with the declared text schemas, store them
+    partitioned by claim type and period, and return the stored lines."""
+    from claimsmith.schemas import HEADER_COLUMNS, LINE_COLUMNS
+    from claimsmith.sources import feeds
+    from claimsmith.sources.tables import table_path
+
+    headers, lines = feeds.ingest_claim_feeds(
+        spark, table_path(data_dir, "bill_headers"), table_path(data_dir, "bill_lines")
+    )
+    root = _store(spark)
+    feeds.write_feeds(headers, f"{root}/headers")
+    feeds.write_feeds(lines, f"{root}/lines")
+    stored = feeds.read_stored_feeds(spark, f"{root}/lines", LINE_COLUMNS)
+    return stored.select(
+        "row_id", "claim_type", "period", "bill_id", "line_number", "service_line_from_date",
+        "hcpcs_line_procedure_billed", "ndc_billed_code", "total_amount_paid_per_line",
+    )
+
+
+def replace_current_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all lines, then replace the current feeds with the delivery of
+    current lines (twice, to show the replacement is idempotent); return
+    the stored current lines."""
+    from claimsmith.schemas import LINE_COLUMNS
+    from claimsmith.sources import feeds
+
+    lines = read_lines(spark, data_dir)
+    path = f"{_store(spark)}/lines"
+    feeds.write_feeds(lines, path)
+    batch = lines.where(F.col("period") == "current")
+    feeds.replace_current_snapshot(batch, path)
+    feeds.replace_current_snapshot(batch, path)
+    stored = feeds.read_stored_feeds(spark, path, LINE_COLUMNS).where(F.col("period") == "current")
+    return stored.select("row_id", "claim_type", "bill_id", "updated_at")
+
+
+def _historical_store(spark: SparkSession, data_dir: str) -> str:
+    from claimsmith.sources.store import commit_version
+
+    root = f"{_store(spark)}/historical_lines"
+    commit_version(spark, root, read_lines(spark, data_dir).where(F.col("period") == "historical"))
+    return root
+
+
+def merge_historical_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert line_updates into the stored historical lines by row id (the
+    merge is applied twice: a rerun leaves the same table)."""
+    from claimsmith.sources import feeds
+    from claimsmith.sources.store import read_version
+
+    root = _historical_store(spark, data_dir)
+    batch = read_lines(spark, data_dir, "line_updates")
+    feeds.merge_historical_lines(spark, root, batch)
+    feeds.merge_historical_lines(spark, root, batch)
+    return read_version(spark, root).select("row_id", "bill_id", "total_amount_paid_per_line", "updated_at", "version")
+
+
+def stream_upsert_line_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read line_updates as a file stream and upsert each micro-batch into
+    the stored historical lines; return the stored table after the stream."""
+    from claimsmith.sources.store import read_version
+    from claimsmith.streaming.upsert import stream_upsert_lines
+
+    root = _historical_store(spark, data_dir)
+    stream_upsert_lines(spark, data_dir.rstrip("/"), root, f"{root}/_stream_checkpoint", "line_updates.parquet")
+    return read_version(spark, root).select("row_id", "bill_id", "total_amount_paid_per_line", "updated_at", "version")
+
+
+def load_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the four vocabulary tables typed (loaded twice: still one copy)
+    and return the stored concept table."""
+    from claimsmith.sources.vocabulary import load_vocabulary as load, vocabulary_tables
+
+    tables = vocabulary_tables(read_vocabulary(spark, data_dir))
+    store = f"{_store(spark)}/vocabulary"
+    load(spark, tables, store)
+    v = load(spark, tables, store)
+    return v.concept.select(
+        "concept_id", "concept_name", "domain_id", "vocabulary_id", "concept_class_id", "standard_concept",
+        "concept_code", "invalid_reason",
+    )
+
+
+def raw_table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from claimsmith.sources.feeds import raw_table_summary as summary
+
+    return summary(read_headers(spark, data_dir), read_lines(spark, data_dir))
+
+
+# ------------------------------------------------------------------ cohorts
+
+def discover_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    from claimsmith.operators import cohort
+
+    return cohort.discover_patients(read_headers(spark, data_dir))
+
+
+def sample_random_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    from claimsmith.operators import cohort
+
+    return cohort.sample_random_cohort(cohort.discover_patients(read_headers(spark, data_dir)), 500, 0)
+
+
+def select_complex_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    from claimsmith.operators import cohort
+
+    return cohort.select_complex_cohort(read_headers(spark, data_dir), 500)
+
+
+def extract_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut the claims to the 500 most complex patients, store the cohort's
+    headers and lines, and return the stored lines."""
+    from claimsmith.operators import cohort
+
+    h, l = read_headers(spark, data_dir), read_lines(spark, data_dir)
+    ch, cl = cohort.extract_cohort(h, l, cohort.select_complex_cohort(h, 500))
+    root = _store(spark)
+    ch.write.mode("overwrite").parquet(f"{root}/cohort_headers")
+    cl.write.mode("overwrite").parquet(f"{root}/cohort_lines")
+    return spark.read.parquet(f"{root}/cohort_lines").select("row_id", "claim_type", "period", "bill_id")
+
+
+# ---------------------------------------------------------------- code sets
+
+def flatten_drug_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    from claimsmith.sources import codesets
+
+    return codesets.flatten_drug_classes(
+        read_table(spark, data_dir, "drug_class_docs"), read_vocabulary(spark, data_dir).concept
+    )
+
+
+def flatten_value_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    from claimsmith.sources import codesets
+
+    return codesets.flatten_value_sets(read_table(spark, data_dir, "value_set_docs"))
+
+
+def expand_descendant_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from claimsmith.sources import codesets
+
+    v = read_vocabulary(spark, data_dir)
+    return codesets.expand_descendant_filters(read_table(spark, data_dir, "value_set_docs"), v.concept, v.concept_ancestor)
+
+
+def resolve_nested_value_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    from claimsmith.sources import codesets
+
+    return codesets.resolve_nested_value_sets(read_table(spark, data_dir, "value_set_docs"))
+
+
+# ------------------------------------------------------- keys and reshaping
+
+def derive_entity_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    from claimsmith.operators.keys import derive_entity_keys as keys
+
+    return keys(read_headers(spark, data_dir))
+
+
+def dense_id_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    from claimsmith.functions.parse import bigint_text
+    from claimsmith.operators.numbering import dense_id_map as ids
+
+    keys = read_headers(spark, data_dir).select(bigint_text("bill_id").alias("bill_key"))
+    return ids(keys, "bill_key", "id")
+
+
+def resolve_service_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    from claimsmith.operators.reshape import resolve_service_dates as dates
+
+    return dates(read_lines(spark, data_dir), read_headers(spark, data_dir))
+
+
+def admission_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    from claimsmith.operators.reshape import admission_timestamps as stamps
+
+    return stamps(read_headers(spark, data_dir)).select("row_id", "bill_id", "start_ts", "end_ts")
+
+
+def unpivot_code_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    from claimsmith.operators.reshape import unpivot_code_slots as slots
+
+    return slots(read_headers(spark, data_dir))
+
+
+def recover_shifted_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    from claimsmith.plans.cdm import recover_shifted_codes as recover
+
+    h = read_headers(spark, data_dir).dropDuplicates(["row_id"])
+    c = read_vocabulary(spark, data_dir).concept
+    parts = [recover(h, c, d).select("row_id", "bill_id", "domain", "code") for d in ("Condition", "Procedure", "Observation")]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def repair_shifted_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    from claimsmith.operators.keys import repair_shifted_names as repair
+
+    r = repair(read_headers(spark, data_dir))
+    return r.select(
+        "row_id", "claim_type", F.col("rendering_last").alias("last_name"), F.col("rendering_first").alias("first_name"),
+        F.col("rendering_state").alias("state"), F.col("rendering_npi").alias("npi"),
+    )
+
+
+def backfill_npi(spark: SparkSession, data_dir: str) -> DataFrame:
+    from claimsmith.operators.keys import repair_shifted_names as repair
+    from claimsmith.plans.cdm import backfill_npi as backfill
+
+    r = repair(read_headers(spark, data_dir)).select(
+        F.col("rendering_last").alias("last_name"), F.col("rendering_first").alias("first_name"),
+        F.col("rendering_state").alias("state"), F.col("rendering_npi").alias("npi"),
+    ).distinct()
+    return backfill(r).select("last_name", "first_name", "state", "npi", "npi_filled")
+
+
+def canonicalize_site_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct care-site name before merging, with its canonical name."""
+    from claimsmith.plans.cdm import canonical_site_name
+
+    h = read_headers(spark, data_dir)
+    names = h.select(F.col("billing_provider_last_name").alias("site_name")).union(
+        h.select(F.col("facility_name").alias("site_name"))
+    ).where(F.col("site_name").isNotNull()).distinct()
+    return names.select("site_name", canonical_site_name("site_name").alias("canonical_name"))
+
+
+def route_codes_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    from claimsmith.operators.reshape import diagnosis_slots
+    from claimsmith.operators.vocab import route_codes_by_domain as route
+
+    c = read_vocabulary(spark, data_dir).concept
+    dx = diagnosis_slots(read_headers(spark, data_dir).dropDuplicates(["row_id"]), ["row_id"])
+    dx = route(dx, c, ("ICD9CM", "ICD10CM")).select("row_id", "slot", "code", "domain_id")
+    lines = read_lines(spark, data_dir).dropDuplicates(["row_id"]).select(
+        "row_id", F.lit("line").alias("slot"), F.col("hcpcs_line_procedure_billed").alias("code")
+    ).where(F.col("code").isNotNull())
+    lx = route(lines, c, ("CPT4", "HCPCS")).select("row_id", "slot", "code", "domain_id")
+    return dx.unionByName(lx)
+
+
+def map_standard_concept(spark: SparkSession, data_dir: str) -> DataFrame:
+    from claimsmith.operators.vocab import map_standard_concept as mapping
+
+    v = read_vocabulary(spark, data_dir)
+    return mapping(route_codes_by_domain(spark, data_dir), v.concept, v.concept_relationship)
+
+
+def infer_drug_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    from claimsmith.operators.vocab import infer_drug_route as route
+
+    v = read_vocabulary(spark, data_dir)
+    return route(v.concept, v.concept_relationship)
+
+
+def drug_strength_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    from claimsmith.operators.vocab import drug_strength_label as label
+
+    v = read_vocabulary(spark, data_dir)
+    return label(v.drug_strength, v.concept).select("drug_concept_id", "dose_unit_source_value")
+
+
+def filter_any_code_in_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    from claimsmith.operators.reshape import OTHER_DIAGNOSIS_SLOTS
+    from claimsmith.operators.vocab import filter_any_code_in_domain as keep
+
+    h = read_headers(spark, data_dir)
+    cols = [c for _, c in OTHER_DIAGNOSIS_SLOTS]
+    return keep(h, read_vocabulary(spark, data_dir).concept, cols).select("row_id", "bill_id")
+
+
+# ------------------------------------------------------------------- audits
+
+def audit_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    from claimsmith.operators.quality import audit_unique as unique
+
+    return unique(read_headers(spark, data_dir), "row_id")
+
+
+def audit_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    from claimsmith.operators.quality import audit_not_null as not_null
+
+    return not_null(read_lines(spark, data_dir), ["bill_id", "service_line_from_date"])
+
+
+def audit_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    from claimsmith.operators.quality import audit_references as refs
+
+    keys = ["claim_type", "period", "bill_id"]
+    bad = refs(read_lines(spark, data_dir), keys, read_headers(spark, data_dir), keys)
+    return bad.select("row_id", *keys)
+
+
+# --------------------------------------------------------------- whole jobs
+
+def build_cdm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild and store all 21 CDM tables, audit them, return row counts."""
+    from claimsmith.plans.build import materialize_cdm
+
+    return materialize_cdm(spark, model(spark, data_dir), f"{_store(spark)}/cdm")
+
+
+def medication_adherence_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from claimsmith.plans.build import medication_adherence
+
+    return medication_adherence(model(spark, data_dir), f"{_store(spark)}/adherence")
