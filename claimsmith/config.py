@@ -20,14 +20,15 @@ def store_root(spark: SparkSession) -> str:
     """Root folder for tables written by whole jobs.
 
     ``claimsmith.store.dir`` wins; otherwise a folder under the shared
-    checkpoint location.  A fresh sub-folder per call keeps runs apart, so no
-    job ever has to delete an earlier run's output.
+    checkpoint location, else under the session's warehouse folder.  A fresh
+    sub-folder per call keeps runs apart, so no job ever has to delete an
+    earlier run's output.
     """
-    base = spark.conf.get("claimsmith.store.dir", None) or shared_dir(spark)
-    if not base:
-        raise RuntimeError(
-            "no output location: set claimsmith.store.dir or spark.checkpoint.dir"
-        )
+    base = (
+        spark.conf.get("claimsmith.store.dir", None)
+        or shared_dir(spark)
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
     return f"{base.rstrip('/')}/claimsmith-store/{uuid.uuid4().hex}"
 
 

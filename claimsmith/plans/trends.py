@@ -321,3 +321,148 @@ def billing_kpis(headers: DataFrame, lines: DataFrame) -> DataFrame:
         (100.0 * F.col("paid").cast("double") / F.col("charged").cast("double")).alias("paid_pct"),
         "opioid_pct", "persons",
     )
+
+
+# ------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the queries above return, over the
+# stored tables registered as views under their own names.
+
+def _d(x: str) -> str:
+    """DuckDB: lenient date parse of feed text."""
+    return (
+        f"(CASE WHEN regexp_matches({x}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(T.*)?$') "
+        f"THEN CAST(try_strptime(substr({x}, 1, 10), '%Y-%m-%d') AS DATE) END)"
+    )
+
+
+def _m(x: str) -> str:
+    return f"TRY_CAST({x} AS DECIMAL(18,2))"
+
+
+_BILLS = f"""SELECT claim_type, {_m('total_charge_per_bill')} AS charge,
+    {_m('total_amount_paid_per_bill')} AS paid, {_d('date_of_bill')} AS bill_date FROM bill_headers"""
+
+BILL_TOTALS_BY_CATEGORY_SQL = f"""
+SELECT claim_type, count(*) AS bills, CAST(sum(charge) AS DECIMAL(38,2)) AS charged,
+       CAST(sum(paid) AS DECIMAL(38,2)) AS paid, min(bill_date) AS first_bill, max(bill_date) AS last_bill
+FROM ({_BILLS}) GROUP BY claim_type
+"""
+
+ANNUAL_COST_TREND_SQL = f"""
+SELECT CAST(year(bill_date) AS INT) AS year, claim_type, count(*) AS bills,
+       CAST(coalesce(sum(charge), 0) AS DECIMAL(38,2)) AS charged,
+       CAST(coalesce(sum(paid), 0) AS DECIMAL(38,2)) AS paid,
+       avg(CAST(charge AS DOUBLE)) AS mean_charge, avg(CAST(paid AS DOUBLE)) AS mean_paid
+FROM ({_BILLS}) WHERE bill_date IS NOT NULL AND year(bill_date) <= 2025 GROUP BY 1, 2
+"""
+
+REIMBURSEMENT_TREND_SQL = f"""
+SELECT CAST(year(bill_date) AS INT) AS year, claim_type, CAST(sum(charge) AS DECIMAL(38,2)) AS charged,
+       CAST(sum(paid) AS DECIMAL(38,2)) AS paid, CAST(sum(paid) AS DOUBLE) / CAST(sum(charge) AS DOUBLE) AS rate
+FROM ({_BILLS}) WHERE charge > 0 AND year(bill_date) BETWEEN 2010 AND 2025 GROUP BY 1, 2
+"""
+
+_PROF_CODES = f"""SELECT hcpcs_line_procedure_billed AS code, {_m('total_charge_per_line')} AS charge,
+    {_m('total_amount_paid_per_line')} AS paid, {_d('service_line_from_date')} AS d
+    FROM bill_lines WHERE claim_type = 'professional' AND hcpcs_line_procedure_billed IS NOT NULL"""
+
+TOP_BILLED_PROCEDURES_SQL = f"""
+WITH r AS (SELECT code, count(*) AS lines, CAST(sum(charge) AS DECIMAL(38,2)) AS charged,
+                  CAST(sum(paid) AS DECIMAL(38,2)) AS paid, avg(CAST(paid AS DOUBLE)) AS mean_paid
+           FROM ({_PROF_CODES}) GROUP BY code ORDER BY lines DESC, code LIMIT 15),
+     lbl AS (SELECT concept_code AS code, arg_min(concept_name, concept_id) AS label FROM concept
+             WHERE vocabulary_id IN ('CPT4', 'HCPCS') GROUP BY concept_code)
+SELECT r.code, coalesce(lbl.label, '') AS label, lines, charged, paid, mean_paid
+FROM r LEFT JOIN lbl USING (code)
+"""
+
+TOP_PROCEDURE_TREND_SQL = f"""
+WITH top AS (SELECT code FROM ({_PROF_CODES}) GROUP BY code ORDER BY count(*) DESC, code LIMIT 5)
+SELECT CAST(year(d) AS INT) AS year, code, count(*) AS lines
+FROM ({_PROF_CODES}) WHERE code IN (SELECT code FROM top) AND d IS NOT NULL AND year(d) <= 2025
+GROUP BY 1, 2
+"""
+
+_FIRST_DX = """SELECT first_icd_9cm_or_icd_10cm AS code FROM bill_headers
+    WHERE claim_type = 'professional' AND first_icd_9cm_or_icd_10cm IS NOT NULL"""
+
+TOP_PRIMARY_DIAGNOSES_SQL = f"""
+SELECT code, count(*) AS bills,
+       CASE WHEN contains(code, '.') AND regexp_matches(code, '^[A-Z]') THEN 'ICD-10' ELSE 'ICD-9' END AS version
+FROM ({_FIRST_DX}) GROUP BY code ORDER BY bills DESC, code LIMIT 15
+"""
+
+ICD10_CHAPTERS_SQL = f"""
+SELECT CASE substr(code, 1, 1)
+         WHEN 'S' THEN 'Injury/Trauma (S)' WHEN 'M' THEN 'Musculoskeletal (M)'
+         WHEN 'T' THEN 'Poisoning/External (T)' WHEN 'G' THEN 'Nervous System (G)'
+         WHEN 'R' THEN 'Symptoms/Signs (R)' WHEN 'H' THEN 'Eye/Ear (H)' WHEN 'K' THEN 'Digestive (K)'
+         WHEN 'J' THEN 'Respiratory (J)' WHEN 'L' THEN 'Skin (L)' ELSE 'Other' END AS chapter,
+       count(*) AS bills
+FROM ({_FIRST_DX}) WHERE regexp_matches(code, '^[A-Z]') GROUP BY 1
+"""
+
+_FILLS = f"""SELECT drug_name AS drug, {_m('drugs_supplies_billed_amount')} AS billed,
+    {_m('total_amount_paid_per_line')} AS paid, TRY_CAST(drugs_supplies_quantity AS DOUBLE) AS quantity,
+    {_d('prescription_line_date')} AS rx_date FROM bill_lines WHERE claim_type = 'pharmacy'"""
+
+TOP_DRUGS_SQL = f"""
+SELECT drug, count(*) AS fills, CAST(sum(billed) AS DECIMAL(38,2)) AS billed,
+       CAST(sum(paid) AS DECIMAL(38,2)) AS paid, avg(CAST(paid AS DOUBLE)) AS mean_paid, sum(quantity) AS quantity
+FROM ({_FILLS}) WHERE drug IS NOT NULL GROUP BY drug ORDER BY fills DESC, drug LIMIT 15
+"""
+
+TOP_DRUG_TREND_SQL = f"""
+WITH top AS (SELECT drug FROM ({_FILLS}) WHERE drug IS NOT NULL GROUP BY drug ORDER BY count(*) DESC, drug LIMIT 5)
+SELECT CAST(year(rx_date) AS INT) AS year, drug, count(*) AS fills
+FROM ({_FILLS}) WHERE drug IN (SELECT drug FROM top) AND year(rx_date) BETWEEN 2010 AND 2025 GROUP BY 1, 2
+"""
+
+_OPIOID_RAW = " OR ".join(
+    f"contains(upper(coalesce(drug, '')), '{w.upper()}')" for w in RAW_OPIOID_WORDS
+)
+
+OPIOID_CLASS_TREND_SQL = f"""
+WITH f AS (SELECT *, ({_OPIOID_RAW}) AS op FROM ({_FILLS}) WHERE year(rx_date) BETWEEN 2010 AND 2025)
+SELECT CAST(year(rx_date) AS INT) AS year, count(*) FILTER (WHERE op) AS opioid_fills,
+       count(*) FILTER (WHERE NOT op) AS other_fills,
+       CAST(coalesce(sum(paid) FILTER (WHERE op), 0) AS DECIMAL(38,2)) AS opioid_paid,
+       CAST(coalesce(sum(paid) FILTER (WHERE NOT op), 0) AS DECIMAL(38,2)) AS other_paid,
+       100.0 * count(*) FILTER (WHERE op) / count(*) AS opioid_pct
+FROM f GROUP BY 1
+"""
+
+INSTITUTIONAL_CHARGE_STATS_SQL = f"""
+SELECT CAST(year(bill_date) AS INT) AS year, count(*) AS bills,
+       quantile_cont(CAST(charge AS DOUBLE), 0.25) AS q25, quantile_cont(CAST(charge AS DOUBLE), 0.5) AS median,
+       quantile_cont(CAST(charge AS DOUBLE), 0.75) AS q75, quantile_cont(CAST(charge AS DOUBLE), 0.95) AS p95,
+       avg(CAST(charge AS DOUBLE)) AS mean_charge, CAST(sum(charge) AS DECIMAL(38,2)) AS charged,
+       CAST(sum(paid) AS DECIMAL(38,2)) AS paid, 100.0 * CAST(sum(paid) AS DOUBLE) / CAST(sum(charge) AS DOUBLE) AS paid_pct
+FROM ({_BILLS}) WHERE claim_type = 'institutional' AND charge IS NOT NULL AND year(bill_date) BETWEEN 2010 AND 2025
+GROUP BY 1
+"""
+
+PAYMENT_LAG_SQL = f"""
+WITH b AS (SELECT claim_type, {_d('date_of_bill')} AS bill_date, {_d('date_insurer_paid_bill')} AS paid_date
+           FROM bill_headers),
+     l AS (SELECT claim_type, bill_date, date_diff('day', bill_date, paid_date) AS lag FROM b
+           WHERE year(bill_date) BETWEEN 2010 AND 2025 AND paid_date IS NOT NULL)
+SELECT CAST(year(bill_date) AS INT) AS year, claim_type, avg(lag) AS mean_days,
+       CAST(median(lag) AS DOUBLE) AS median_days
+FROM l WHERE lag >= 0 AND lag < 365 GROUP BY 1, 2
+"""
+
+BILLS_BY_GENDER_SQL = f"""
+SELECT CAST(year({_d('date_of_bill')}) AS INT) AS year, employee_gender_code AS gender, count(*) AS bills
+FROM bill_headers WHERE employee_gender_code IN ('M', 'F') AND year({_d('date_of_bill')}) BETWEEN 2010 AND 2025
+GROUP BY 1, 2
+"""
+
+INJURY_TO_BILL_LAG_SQL = f"""
+WITH b AS (SELECT claim_type, date_diff('day', {_d('employee_date_of_injury')}, {_d('date_of_bill')}) AS days
+           FROM bill_headers),
+     k AS (SELECT * FROM b WHERE days BETWEEN 0 AND 3650),
+     m AS (SELECT claim_type, CAST(median(days) AS DOUBLE) AS median_days FROM k GROUP BY 1)
+SELECT claim_type, CAST(floor(days * 60 / 3651) + 1 AS INT) AS bin, count(*) AS bills, any_value(median_days) AS median_days
+FROM k JOIN m USING (claim_type) GROUP BY 1, 2
+"""
