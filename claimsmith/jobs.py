@@ -836,3 +836,30 @@ def medication_adherence_report(spark: SparkSession, data_dir: str) -> DataFrame
     from claimsmith.plans.build import medication_adherence
 
     return medication_adherence(model(spark, data_dir), f"{_store(spark)}/adherence")
+
+
+# ------------------------------------------------ further analyses
+
+def visit_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Years that have visits: the default year range of the analyses."""
+    return _dash().visit_years(model(spark, data_dir).visit_occurrence)
+
+
+def icd_version_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diagnoses split into ICD-9 and ICD-10 by the form of the code."""
+    return _dash().icd_version_split(model(spark, data_dir).condition_occurrence)
+
+
+def cost_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charged against paid per visit year over bills with a positive charge."""
+    return _dash().cost_by_year(_bill_costs(spark, data_dir))
+
+
+def charges_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean charge and paid per claim type and gender (M and F)."""
+    return trends.charges_by_gender(read_headers(spark, data_dir))
+
+
+def opioid_class_fills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly pharmacy fills and paid per class (Opioid or Other), long form."""
+    return trends.opioid_class_long(read_lines(spark, data_dir))

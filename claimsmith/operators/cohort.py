@@ -48,3 +48,17 @@ def extract_cohort(headers: DataFrame, lines: DataFrame, cohort: DataFrame):
     bills = h.select("bill_id").where(F.col("bill_id").isNotNull()).distinct()
     l = lines.join(bills, "bill_id", "left_semi")
     return h.select(*headers.columns), l.select(*lines.columns)
+
+
+# Reference SQL (DuckDB) stating what the queries above return.
+DISCOVER_PATIENTS_SQL = """
+SELECT DISTINCT patient_account_number AS account FROM bill_headers
+WHERE patient_account_number IS NOT NULL AND patient_account_number <> ''
+"""
+
+SELECT_COMPLEX_COHORT_SQL = """
+SELECT account, bills * types AS score, bills, types
+FROM (SELECT patient_account_number AS account, count(*) AS bills, count(DISTINCT claim_type) AS types
+      FROM bill_headers WHERE patient_account_number IS NOT NULL AND patient_account_number <> '' GROUP BY 1)
+ORDER BY score DESC, bills DESC, types DESC, account DESC LIMIT 500
+"""

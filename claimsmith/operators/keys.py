@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsmith.functions.parse import md5_key
+from claimsmith.functions.sqltext import REPAIRED_HEADERS, key60
 
 # A valid NPI is exactly ten digits (``\z`` so a trailing newline fails).
 NPI_PATTERN = r"^[0-9]{10}\z"
@@ -119,3 +120,31 @@ def derive_entity_keys(headers: DataFrame) -> DataFrame:
         "row_id", "bill_id", "person_key", "provider_key", "care_site_key",
         "facility_location_key", "home_location_key",
     )
+
+
+
+# Reference SQL (DuckDB) stating what the queries above return.
+
+DERIVE_ENTITY_KEYS_SQL = f"""
+SELECT row_id, bill_id,
+  {key60(*[f"coalesce({c}, '')" for c in ("patient_account_number", "employee_mailing_city",
+        "employee_mailing_state_code", "employee_mailing_postal_code", "employee_mailing_country",
+        "employee_date_of_birth", "employee_gender_code")])} AS person_key,
+  {key60("rendering_last", "coalesce(rendering_first, '')", "rendering_state", "rendering_npi")} AS provider_key,
+  CASE WHEN claim_type = 'pharmacy'
+       THEN {key60("billing_provider_last_name", "billing_provider_fein", "billing_provider_primary_1",
+                   "billing_provider_city", "billing_provider_state_code", "billing_provider_postal_code")}
+       ELSE {key60("billing_provider_last_name", "facility_primary_address", "facility_city",
+                   "facility_state_code", "facility_postal_code", "facility_country_code")} END AS care_site_key,
+  {key60("facility_name", "facility_primary_address", "facility_city", "facility_state_code",
+         "facility_postal_code", "facility_country_code")} AS facility_location_key,
+  {key60("employee_mailing_city", "employee_mailing_state_code", "employee_mailing_postal_code",
+         "employee_mailing_country")} AS home_location_key
+FROM ({REPAIRED_HEADERS})
+"""
+
+REPAIR_SHIFTED_NAMES_SQL = f"""
+SELECT row_id, claim_type, rendering_last AS last_name, rendering_first AS first_name,
+       rendering_state AS state, rendering_npi AS npi
+FROM ({REPAIRED_HEADERS})
+"""

@@ -57,3 +57,11 @@ def number_rows(df: DataFrame, id_col: str, order_cols=None, buckets: int | None
     order_cols = list(order_cols or df.columns)
     b = df.withColumn("_b", F.pmod(F.xxhash64(*order_cols), F.lit(nb)))
     return _number(b, [F.col(c).asc_nulls_first() for c in order_cols], id_col)
+
+
+# Reference SQL (DuckDB): bill ids numbered 1..N in key order.
+DENSE_VISIT_ID_MAP_SQL = """
+SELECT source_id, row_number() OVER (ORDER BY source_id) AS id
+FROM (SELECT DISTINCT TRY_CAST(bill_id AS BIGINT) AS source_id FROM bill_headers)
+WHERE source_id IS NOT NULL
+"""

@@ -38,3 +38,22 @@ def audit_references(child: DataFrame, child_cols, parent: DataFrame, parent_col
     for c in child_cols:
         full = full.where(F.col(c).isNotNull())
     return full.join(keys, child_cols, "left_anti")
+
+
+# Reference SQL (DuckDB) for the audits as configured in the jobs.
+AUDIT_UNIQUE_ROW_ID_SQL = """
+SELECT row_id AS value, count(*) AS count FROM bill_headers WHERE row_id IS NOT NULL
+GROUP BY 1 HAVING count(*) > 1
+"""
+
+AUDIT_NOT_NULL_LINES_SQL = """
+SELECT row_id, CASE WHEN bill_id IS NULL THEN 'bill_id' ELSE 'service_line_from_date' END AS column_name
+FROM bill_lines WHERE bill_id IS NULL OR service_line_from_date IS NULL
+"""
+
+AUDIT_LINE_HEADER_REFERENCES_SQL = """
+SELECT row_id, claim_type, period, bill_id FROM bill_lines l
+WHERE claim_type IS NOT NULL AND period IS NOT NULL AND bill_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM bill_headers h
+                  WHERE h.claim_type = l.claim_type AND h.period = l.period AND h.bill_id = l.bill_id)
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsmith.functions.parse import midnight, parse_clock, parse_date
+from claimsmith.functions.sqltext import date_text
 
 DIAGNOSIS_SLOTS = ("first", "second", "third", "fourth", "fifth")
 INST_DIAGNOSIS_SLOTS = (
@@ -130,3 +131,46 @@ def admission_timestamps(headers: DataFrame) -> DataFrame:
             "end_ts": stamp("discharge_date", "discharge_hour", "reporting_period_end_date"),
         }
     )
+
+
+# Reference SQL (DuckDB) stating what the queries above return.
+
+def _dx_slots_sql() -> str:
+    inst = [("principal", "principal_diagnosis_code", 0), ("admitting", "admitting_diagnosis_code", 1)] + [
+        (s, f"{s}_icd_9cm_or_icd_10cm", i + 2) for i, s in enumerate(DIAGNOSIS_SLOTS)
+    ]
+    inst_u = " UNION ALL ".join(
+        f"SELECT row_id, bill_id, '{s}' AS slot, {c} AS code, {p} AS prio FROM h WHERE claim_type = 'institutional'"
+        for s, c, p in inst
+    )
+    other_u = " UNION ALL ".join(
+        f"SELECT row_id, bill_id, '{s}' AS slot, {s}_icd_9cm_or_icd_10cm AS code FROM h "
+        f"WHERE claim_type <> 'institutional'"
+        for s in DIAGNOSIS_SLOTS
+    )
+    return f"""
+(SELECT row_id, bill_id, slot, code FROM ({inst_u}) WHERE code IS NOT NULL
+ QUALIFY row_number() OVER (PARTITION BY row_id, code ORDER BY prio) = 1)
+UNION ALL
+(SELECT row_id, bill_id, slot, code FROM ({other_u}) WHERE code IS NOT NULL)
+"""
+
+
+UNPIVOT_CODE_SLOTS_SQL = f"""
+WITH h AS (SELECT DISTINCT * FROM bill_headers)
+SELECT row_id, bill_id, 'diagnosis' AS kind, slot, code FROM ({_dx_slots_sql()})
+UNION ALL
+SELECT row_id, bill_id, 'procedure' AS kind, slot, code FROM (
+  {" UNION ALL ".join(f"SELECT row_id, bill_id, '{s}' AS slot, {c} AS code FROM h WHERE claim_type = 'institutional'"
+                      for s, c, _ in PROCEDURE_SLOTS)}
+) WHERE code IS NOT NULL
+"""
+
+RESOLVE_SERVICE_DATES_SQL = f"""
+WITH h AS (SELECT DISTINCT claim_type, period, bill_id, row_id, reporting_period_end_date FROM bill_headers)
+SELECT l.row_id, l.bill_id, l.claim_type,
+       coalesce({date_text('l.service_line_from_date')},
+                CASE WHEN l.claim_type = 'pharmacy' THEN {date_text('l.prescription_line_date')} END) AS start_date,
+       coalesce({date_text('l.service_line_to_date')}, {date_text('h.reporting_period_end_date')}) AS end_date
+FROM bill_lines l JOIN h ON l.claim_type = h.claim_type AND l.period = h.period AND l.bill_id = h.bill_id
+"""

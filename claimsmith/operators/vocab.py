@@ -244,3 +244,101 @@ def filter_any_code_in_domain(headers: DataFrame, concept: DataFrame, columns, d
     for f in flags[1:]:
         cond = cond | f
     return out.where(cond).drop(*[f"_hit{i}" for i in range(len(columns))])
+
+
+# Reference SQL (DuckDB) stating what the queries above return.
+
+def _in(values) -> str:
+    return ", ".join(f"'{v}'" for v in values)
+
+
+_CODE_DOMAIN = """(SELECT concept_code AS code, arg_min(domain_id, concept_id) AS domain_id
+                   FROM concept WHERE vocabulary_id IN ({v}) GROUP BY concept_code)"""
+
+ROUTE_CODES_BY_DOMAIN_SQL = f"""
+WITH h AS (SELECT DISTINCT * FROM bill_headers),
+dx AS (
+  (SELECT row_id, slot, code FROM (
+     {" UNION ALL ".join(f"SELECT row_id, '{s}' AS slot, {c} AS code, {p} AS prio FROM h WHERE claim_type = 'institutional'"
+                         for p, (s, c) in enumerate([("principal", "principal_diagnosis_code"), ("admitting", "admitting_diagnosis_code")]
+                                                   + [(s, s + "_icd_9cm_or_icd_10cm") for s in ("first", "second", "third", "fourth", "fifth")]))}
+   ) WHERE code IS NOT NULL QUALIFY row_number() OVER (PARTITION BY row_id, code ORDER BY prio) = 1)
+  UNION ALL
+  (SELECT row_id, slot, code FROM (
+     {" UNION ALL ".join(f"SELECT row_id, '{s}' AS slot, {s}_icd_9cm_or_icd_10cm AS code FROM h WHERE claim_type <> 'institutional'"
+                         for s in ("first", "second", "third", "fourth", "fifth"))}
+   ) WHERE code IS NOT NULL)),
+ln AS (SELECT DISTINCT row_id, 'line' AS slot, hcpcs_line_procedure_billed AS code FROM bill_lines
+       WHERE hcpcs_line_procedure_billed IS NOT NULL)
+SELECT dx.row_id, dx.slot, dx.code, m.domain_id FROM dx JOIN {_CODE_DOMAIN.format(v=_in(("ICD9CM", "ICD10CM")))} m USING (code)
+UNION ALL
+SELECT ln.row_id, ln.slot, ln.code, m.domain_id FROM ln JOIN {_CODE_DOMAIN.format(v=_in(("CPT4", "HCPCS")))} m USING (code)
+"""
+
+DRUG_STRENGTH_LABEL_SQL = """
+WITH s AS (SELECT drug_concept_id, amount_unit_concept_id AS a_id, numerator_unit_concept_id AS n_id,
+                  denominator_unit_concept_id AS d_id, denominator_value AS d_val
+           FROM drug_strength
+           QUALIFY row_number() OVER (PARTITION BY drug_concept_id ORDER BY ingredient_concept_id) = 1)
+SELECT s.drug_concept_id,
+       CASE WHEN a_id IS NOT NULL THEN a.concept_name
+            WHEN n_id IS NOT NULL THEN CASE WHEN d_val IS NOT NULL THEN concat_ws('/', n.concept_name, d.concept_name)
+                                            ELSE n.concept_name END END AS dose_unit_source_value
+FROM s LEFT JOIN concept a ON a.concept_id = s.a_id LEFT JOIN concept n ON n.concept_id = s.n_id
+       LEFT JOIN concept d ON d.concept_id = s.d_id
+"""
+
+
+def _route_rules_sql() -> str:
+    parts = []
+    for cid, words in ROUTE_RULES:
+        cond = " OR ".join(f"contains(lower(f.concept_name), '{w}')" for w in words)
+        parts.append(f"WHEN {cond} THEN {cid}")
+    return "CASE " + " ".join(parts) + " END"
+
+
+INFER_DRUG_ROUTE_SQL = f"""
+WITH drugs AS (SELECT concept_id AS drug_concept_id FROM concept WHERE vocabulary_id = 'RxNorm' AND standard_concept = 'S'),
+forms AS (SELECT concept_id_1 AS drug_concept_id, min(concept_id_2) AS form_id FROM concept_relationship
+          WHERE relationship_id = 'RxNorm has dose form' GROUP BY 1),
+routes AS (SELECT r.concept_id_1 AS form_id, min(r.concept_id_2) AS route_id FROM concept_relationship r
+           JOIN concept c ON c.concept_id = r.concept_id_2 AND c.domain_id = 'Route' AND c.standard_concept = 'S'
+           WHERE r.relationship_id = 'Has route of admin' GROUP BY 1)
+SELECT d.drug_concept_id, CAST(coalesce(routes.route_id, {_route_rules_sql()}) AS BIGINT) AS route_concept_id,
+       f.concept_name AS route_source_value
+FROM drugs d LEFT JOIN forms USING (drug_concept_id) LEFT JOIN concept f ON f.concept_id = forms.form_id
+LEFT JOIN routes ON routes.form_id = forms.form_id
+"""
+
+FILTER_CONDITION_CODES_SQL = """
+SELECT row_id, bill_id FROM bill_headers h
+WHERE EXISTS (SELECT 1 FROM concept c WHERE c.domain_id = 'Condition' AND c.vocabulary_id IN ('ICD9CM', 'ICD10CM')
+              AND c.concept_code IN (h.first_icd_9cm_or_icd_10cm, h.second_icd_9cm_or_icd_10cm,
+                                     h.third_icd_9cm_or_icd_10cm, h.fourth_icd_9cm_or_icd_10cm,
+                                     h.fifth_icd_9cm_or_icd_10cm))
+"""
+
+
+def _map_sql(domain: str) -> str:
+    vocabs, target = DOMAIN_VOCABULARIES[domain]
+    return f"""
+SELECT p.code, p.domain, src.id AS source_concept_id,
+  CASE WHEN sc.standard_concept = 'S' AND sc.invalid_reason IS NULL AND sc.domain_id = '{domain}' THEN src.id
+       ELSE coalesce(t.target_id, 0) END AS standard_concept_id
+FROM (SELECT * FROM pairs WHERE domain = '{domain}') p
+LEFT JOIN (SELECT concept_code, min(concept_id) AS id FROM concept
+           WHERE domain_id = '{domain}' AND vocabulary_id IN ({_in(vocabs)}) GROUP BY 1) src ON src.concept_code = p.code
+LEFT JOIN concept sc ON sc.concept_id = src.id
+LEFT JOIN (SELECT r.concept_id_1, min(r.concept_id_2) AS target_id FROM concept_relationship r
+           JOIN concept c1 ON c1.concept_id = r.concept_id_1 AND c1.vocabulary_id IN ({_in(vocabs)})
+           JOIN concept c2 ON c2.concept_id = r.concept_id_2 AND c2.vocabulary_id = '{target}'
+                AND c2.standard_concept = 'S' AND c2.invalid_reason IS NULL
+           WHERE lower(r.relationship_id) = 'maps to' GROUP BY 1) t ON t.concept_id_1 = src.id"""
+
+
+MAP_STANDARD_CONCEPT_SQL = (
+    f"WITH routed AS ({ROUTE_CODES_BY_DOMAIN_SQL}), pairs AS (SELECT DISTINCT code, domain_id AS domain FROM routed)\n"
+    + "\nUNION ALL\n".join(
+        _map_sql(d) for d in ("Condition", "Procedure", "Drug", "Device", "Measurement", "Observation")
+    )
+)

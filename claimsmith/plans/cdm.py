@@ -34,6 +34,7 @@ from claimsmith.operators.reshape import (
     line_dates,
     procedure_slots,
 )
+from claimsmith.functions.sqltext import REPAIRED_HEADERS, valid_npi
 from claimsmith.sources.tables import Vocabulary
 
 
@@ -995,3 +996,15 @@ def build_specimens(measurement: DataFrame, vocab: Vocabulary) -> DataFrame:
         F.col("measurement_date").alias("specimen_date"),
         "measurement_id",
     )
+
+
+# Reference SQL (DuckDB): NPI backfill over the repaired rendering providers.
+BACKFILL_NPI_SQL = f"""
+WITH p AS (SELECT DISTINCT rendering_last AS last_name, rendering_first AS first_name,
+                  rendering_state AS state, rendering_npi AS npi FROM ({REPAIRED_HEADERS})),
+best AS (SELECT last_name, coalesce(first_name, '') AS f, min(npi) AS npi_best FROM p
+         WHERE last_name IS NOT NULL AND {valid_npi('npi')} GROUP BY 1, 2)
+SELECT p.last_name, p.first_name, p.state, p.npi,
+       CASE WHEN {valid_npi('p.npi')} THEN p.npi ELSE best.npi_best END AS npi_filled
+FROM p LEFT JOIN best ON best.last_name = p.last_name AND best.f = coalesce(p.first_name, '')
+"""

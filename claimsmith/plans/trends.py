@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from claimsmith.functions.parse import money, number, parse_date, year_in
 from claimsmith.functions.rules import ICD10_CHAPTERS, RAW_OPIOID_WORDS
+from claimsmith.functions.sqltext import date_text, money_text
 from claimsmith.operators.keys import derive_entity_keys
 from claimsmith.operators.stats import exact_percentiles, sum_decimal
 
@@ -327,16 +328,8 @@ def billing_kpis(headers: DataFrame, lines: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB) stating what the queries above return, over the
 # stored tables registered as views under their own names.
 
-def _d(x: str) -> str:
-    """DuckDB: lenient date parse of feed text."""
-    return (
-        f"(CASE WHEN regexp_matches({x}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(T.*)?$') "
-        f"THEN CAST(try_strptime(substr({x}, 1, 10), '%Y-%m-%d') AS DATE) END)"
-    )
-
-
-def _m(x: str) -> str:
-    return f"TRY_CAST({x} AS DECIMAL(18,2))"
+_d = date_text
+_m = money_text
 
 
 _BILLS = f"""SELECT claim_type, {_m('total_charge_per_bill')} AS charge,
@@ -466,3 +459,16 @@ WITH b AS (SELECT claim_type, date_diff('day', {_d('employee_date_of_injury')},
 SELECT claim_type, CAST(floor(days * 60 / 3651) + 1 AS INT) AS bin, count(*) AS bills, any_value(median_days) AS median_days
 FROM k JOIN m USING (claim_type) GROUP BY 1, 2
 """
+
+CHARGES_BY_GENDER_SQL = f"""
+SELECT claim_type, employee_gender_code AS gender, avg(CAST({_m('total_charge_per_bill')} AS DOUBLE)) AS mean_charge,
+       avg(CAST({_m('total_amount_paid_per_bill')} AS DOUBLE)) AS mean_paid, count(*) AS bills
+FROM bill_headers WHERE employee_gender_code IN ('M', 'F') AND year({_d('date_of_bill')}) BETWEEN 2010 AND 2025
+GROUP BY 1, 2
+"""
+
+OPIOID_CLASS_FILLS_SQL = f"""
+SELECT CAST(year(rx_date) AS INT) AS year, CASE WHEN ({_OPIOID_RAW}) THEN 'Opioid' ELSE 'Other' END AS drug_class,
+       count(*) AS fills, CAST(sum(paid) AS DECIMAL(38,2)) AS paid
+FROM ({_FILLS}) WHERE year(rx_date) BETWEEN 2010 AND 2025 GROUP BY 1, 2
+"""

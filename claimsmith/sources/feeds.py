@@ -120,3 +120,20 @@ def raw_table_summary(headers: DataFrame, lines: DataFrame) -> DataFrame:
     return u.rollup("feed").agg(
         F.count(F.lit(1)).alias("rows"), F.min("created_at").alias("earliest"), F.max("created_at").alias("latest")
     )
+
+
+# Reference SQL (DuckDB) stating what the queries above return.
+RAW_TABLE_SUMMARY_SQL = """
+SELECT feed, count(*) AS rows, min(created_at) AS earliest, max(created_at) AS latest
+FROM (SELECT 'header_' || claim_type || '_' || period AS feed, created_at FROM bill_headers
+      UNION ALL
+      SELECT 'detail_' || claim_type || '_' || period AS feed, created_at FROM bill_lines)
+GROUP BY ROLLUP (feed)
+"""
+
+MERGE_HISTORICAL_LINES_SQL = """
+SELECT row_id, bill_id, total_amount_paid_per_line, updated_at, version FROM bill_lines
+WHERE period = 'historical' AND row_id NOT IN (SELECT row_id FROM line_updates WHERE row_id IS NOT NULL)
+UNION ALL
+SELECT row_id, bill_id, total_amount_paid_per_line, updated_at, version FROM line_updates
+"""
