@@ -46,17 +46,44 @@ def dense_id_map(keys: DataFrame, key_col: str, id_col: str = "id", buckets: int
     return _number(b, [F.col(key_col)], id_col).select(F.col(key_col).alias("source_id"), id_col)
 
 
-def number_rows(df: DataFrame, id_col: str, order_cols=None, buckets: int | None = None) -> DataFrame:
+def number_rows(
+    df: DataFrame, id_col: str, order_cols=None, buckets: int | None = None, chunk: int = 100_000
+) -> DataFrame:
     """Add ``id_col`` numbering every row 1..N, in an open but repeatable order.
 
-    Rows are hashed into buckets on ``order_cols`` (default: all columns) and
-    ordered by them inside each bucket; rows that tie are identical in those
-    columns, so any swap between them gives the same table.
+    Identical rows are first collapsed into (row, multiplicity) with map-side
+    partial aggregation, so a group of copies holding a large share of the
+    table costs one row.  Distinct rows are hashed into buckets and numbered
+    by the running sum of multiplicities; each row's id range is then cut
+    into pieces of at most ``chunk`` ids, the pieces are spread over tasks,
+    and only then expanded back into rows.  Ids among copies of one row are
+    interchangeable, so the table is the same on every run.
     """
     nb = buckets or partitions(df.sparkSession)
-    order_cols = list(order_cols or df.columns)
-    b = df.withColumn("_b", F.pmod(F.xxhash64(*order_cols), F.lit(nb)))
-    return _number(b, [F.col(c).asc_nulls_first() for c in order_cols], id_col)
+    cols = list(df.columns)
+    order_cols = list(order_cols or cols)
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
+    b = counted.withColumn("_b", F.pmod(F.xxhash64(*order_cols, *cols), F.lit(nb)))
+    w = Window.partitionBy("_b").orderBy(*[F.col(c).asc_nulls_first() for c in order_cols + cols])
+    local = b.withColumn("_end", F.sum("_m").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    totals = b.groupBy("_b").agg(F.sum("_m").alias("_n"))
+    running = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_b", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_off"))
+    ranged = local.join(F.broadcast(offsets), "_b").withColumn(
+        "_first", F.col("_off") + F.col("_end") - F.col("_m") + 1
+    )
+    pieces = ranged.withColumn(
+        "_k", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_m") - 1) / chunk).cast("bigint")))
+    )
+    pieces = pieces.withColumns(
+        {
+            "_lo": F.col("_first") + F.col("_k") * chunk,
+            "_hi": F.least(F.col("_first") + F.col("_m") - 1, F.col("_first") + (F.col("_k") + 1) * chunk - 1),
+        }
+    )
+    spread = pieces.repartition(nb, "_lo")
+    out = spread.withColumn(id_col, F.explode(F.sequence("_lo", "_hi")))
+    return out.select(*cols, id_col)
 
 
 # Reference SQL (DuckDB): bill ids numbered 1..N in key order.

@@ -92,6 +92,13 @@ def test_number_rows_is_one_to_n(spark):
     assert ids == list(range(1, 201))
 
 
+def test_number_rows_splits_a_hot_group_of_copies(spark):
+    rows = [(1, "hot")] * 250 + [(i, None) for i in range(30)]
+    out = number_rows(spark.createDataFrame(rows, "a int, b string"), "id", buckets=4, chunk=40).collect()
+    assert sorted(r.id for r in out) == list(range(1, 281))
+    assert sum(1 for r in out if r.b == "hot") == 250
+
+
 def test_admission_clock_text(spark):
     base = {"claim_type": "institutional", "admission_date": "2020-03-04T00:00:00.000",
             "reporting_period_start_date": "2020-01-01T00:00:00.000"}
