@@ -23,14 +23,18 @@ def valid_npi(x: str) -> str:
     return f"coalesce(regexp_full_match({x}, '[0-9]{{10}}'), false)"
 
 
-# Header rows with the rendering provider repaired for column-shifted
-# professional rows.
-REPAIRED_HEADERS = f"""
+def repaired(source: str) -> str:
+    """Header rows of ``source`` with the rendering provider repaired for
+    column-shifted professional rows."""
+    return f"""
 SELECT *,
   CASE WHEN _shift THEN rendering_bill_provider_first ELSE rendering_bill_provider_last END AS rendering_last,
   CASE WHEN _shift THEN rendering_bill_provider_state_1 ELSE rendering_bill_provider_first END AS rendering_first,
   CASE WHEN _shift THEN NULL ELSE rendering_bill_provider_state_1 END AS rendering_state,
   rendering_bill_provider_4 AS rendering_npi
 FROM (SELECT *, (claim_type = 'professional' AND coalesce(rendering_bill_provider_last = 'N', false)
-                 AND NOT {valid_npi('rendering_bill_provider_4')}) AS _shift FROM bill_headers)
+                 AND NOT {valid_npi('rendering_bill_provider_4')}) AS _shift FROM {source})
 """
+
+
+REPAIRED_HEADERS = repaired("bill_headers")

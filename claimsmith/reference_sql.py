@@ -7,6 +7,7 @@ from claimsmith.operators import quality as _q
 from claimsmith.operators import reshape as _r
 from claimsmith.operators import vocab as _v
 from claimsmith.plans import cdm as _cdm
+from claimsmith.plans import cdm_sql as _cs
 from claimsmith.plans import trends as _t
 from claimsmith.sources import feeds as _f
 
@@ -47,3 +48,4 @@ REFERENCE_SQL = {
     "filter_any_code_in_domain": _v.FILTER_CONDITION_CODES_SQL,
     "backfill_npi": _cdm.BACKFILL_NPI_SQL,
 }
+REFERENCE_SQL.update(_cs.REFERENCE)
