@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimsmith.config import materialize
 from claimsmith.functions import rules as R
 from claimsmith.functions.parse import blank, bucket_label, first_match, year_in
 from claimsmith.operators.stats import exact_percentiles, sum_decimal
@@ -261,7 +262,7 @@ def condition_cooccurrence(conditions: DataFrame, concept: DataFrame, years=None
     pair count; a pair reaching L needs both names in at least L persons, so
     only such names are paired.
     """
-    pn = (
+    pn = materialize(
         conditions.where(year_in("condition_start_date", years) & (F.col("condition_concept_id") != 0))
         .join(_names(concept, "condition_concept_id", "name"), "condition_concept_id")
         .select("person_id", "name")
