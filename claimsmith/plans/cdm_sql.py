@@ -8,7 +8,13 @@ drops the ones it does not use.
 
 from __future__ import annotations
 
-from claimsmith.functions.rules import CLAIM_TYPE_CONCEPT, CLAIM_TYPE_LABEL
+from claimsmith.functions.rules import (
+    CLAIM_TYPE_CONCEPT,
+    CLAIM_TYPE_LABEL,
+    DOMAIN_VOCABULARIES,
+    OPIOID_WORDS,
+    ROUTE_RULES,
+)
 from claimsmith.functions.sqltext import date_text as D
 from claimsmith.functions.sqltext import key60, money_text, repaired
 
@@ -47,6 +53,26 @@ _PERSON = key60(
     ]
 )
 
+def _in(values) -> str:
+    return ", ".join(f"'{v}'" for v in values)
+
+
+def _cmap(domain: str) -> str:
+    vocabs, target = DOMAIN_VOCABULARIES[domain]
+    return f"""
+SELECT src.code, src.id AS src,
+  CASE WHEN sc.standard_concept = 'S' AND sc.invalid_reason IS NULL AND sc.domain_id = '{domain}' THEN src.id
+       ELSE coalesce(t.target_id, 0) END AS std
+FROM (SELECT concept_code AS code, min(concept_id) AS id FROM concept
+      WHERE domain_id = '{domain}' AND vocabulary_id IN ({_in(vocabs)}) GROUP BY 1) src
+LEFT JOIN concept sc ON sc.concept_id = src.id
+LEFT JOIN (SELECT r.concept_id_1, min(r.concept_id_2) AS target_id FROM concept_relationship r
+           JOIN concept c1 ON c1.concept_id = r.concept_id_1 AND c1.vocabulary_id IN ({_in(vocabs)})
+           JOIN concept c2 ON c2.concept_id = r.concept_id_2 AND c2.vocabulary_id = '{target}'
+                AND c2.standard_concept = 'S' AND c2.invalid_reason IS NULL
+           WHERE lower(r.relationship_id) = 'maps to' GROUP BY 1) t ON t.concept_id_1 = src.id"""
+
+
 CTES = f"""
 hr AS (SELECT DISTINCT * FROM bill_headers),
 h AS (
@@ -213,6 +239,109 @@ location AS (
     (address_1 IS NULL OR trim(address_1) = ''), (city IS NULL OR trim(city) = ''), (zip IS NULL OR trim(zip) = ''),
     address_1 NULLS FIRST, city NULLS FIRST, zip NULLS FIRST, row_id) = 1
 ),
+dx AS (
+  SELECT *, code FROM (
+    SELECT kh.*, x.slot, x.code, x.prio FROM kh, LATERAL (VALUES
+      ('principal', kh.principal_diagnosis_code, 0), ('admitting', kh.admitting_diagnosis_code, 1),
+      ('first', kh.first_icd_9cm_or_icd_10cm, 2), ('second', kh.second_icd_9cm_or_icd_10cm, 3),
+      ('third', kh.third_icd_9cm_or_icd_10cm, 4), ('fourth', kh.fourth_icd_9cm_or_icd_10cm, 5),
+      ('fifth', kh.fifth_icd_9cm_or_icd_10cm, 6)) x(slot, code, prio)
+    WHERE x.code IS NOT NULL AND (kh.claim_type = 'institutional' OR x.prio >= 2)
+  )
+  QUALIFY claim_type <> 'institutional' OR row_number() OVER (PARTITION BY row_id, code ORDER BY prio) = 1
+),
+icd_domain AS (SELECT concept_code AS code, arg_min(domain_id, concept_id) AS domain_id FROM concept
+               WHERE vocabulary_id IN ('ICD9CM', 'ICD10CM') GROUP BY 1),
+line_domain AS (SELECT concept_code AS code, arg_min(domain_id, concept_id) AS domain_id,
+                       arg_min(vocabulary_id, concept_id) AS vocabulary_id FROM concept
+                WHERE vocabulary_id IN ('CPT4', 'HCPCS') GROUP BY 1),
+dxr AS (SELECT dx.*, icd_domain.domain_id FROM dx JOIN icd_domain USING (code)),
+shifted AS (SELECT *, billing_provider_last_name AS code FROM kh
+            WHERE claim_type = 'institutional' AND length(billing_provider_state_code) > 2
+              AND billing_provider_last_name IS NOT NULL),
+lc AS (SELECT lb.*, lb.hcpcs_line_procedure_billed AS code, line_domain.domain_id, line_domain.vocabulary_id AS code_vocabulary,
+              did.visit_detail_id
+       FROM lb JOIN line_domain ON line_domain.code = lb.hcpcs_line_procedure_billed JOIN did USING (detail_key)
+       WHERE lb.claim_type IN ('institutional', 'professional')),
+cmap_condition AS ({_cmap('Condition')}),
+cmap_procedure AS ({_cmap('Procedure')}),
+cmap_drug AS ({_cmap('Drug')}),
+cmap_device AS ({_cmap('Device')}),
+cmap_measurement AS ({_cmap('Measurement')}),
+conditions AS (
+  SELECT c.person_key AS person_id, CAST(coalesce(m.std, 0) AS INT) AS condition_concept_id,
+         c.period_start AS condition_start_date, c.period_end AS condition_end_date,
+         CASE WHEN c.claim_type = 'institutional' THEN 32855 ELSE 32873 END AS condition_type_concept_id,
+         CASE c.slot WHEN 'principal' THEN 32902 WHEN 'admitting' THEN 32890 ELSE 32893 END AS condition_status_concept_id,
+         c.provider_key AS provider_id, c.visit_occurrence_id, c.code AS condition_source_value,
+         CAST(m.src AS INT) AS condition_source_concept_id
+  FROM (SELECT row_id, claim_type, person_key, provider_key, visit_occurrence_id, period_start, period_end, slot, code
+        FROM dxr WHERE domain_id = 'Condition'
+        UNION ALL
+        SELECT row_id, claim_type, person_key, provider_key, visit_occurrence_id, period_start, period_end, 'recovered', code
+        FROM shifted s WHERE code IN (SELECT concept_code FROM concept WHERE domain_id = 'Condition'
+                                      AND vocabulary_id IN ('ICD9CM', 'ICD10CM'))
+          AND NOT coalesce(list_contains([principal_diagnosis_code, admitting_diagnosis_code, first_icd_9cm_or_icd_10cm,
+              second_icd_9cm_or_icd_10cm, third_icd_9cm_or_icd_10cm, fourth_icd_9cm_or_icd_10cm,
+              fifth_icd_9cm_or_icd_10cm], code), false)) c
+  LEFT JOIN cmap_condition m ON m.code = c.code
+  WHERE c.period_start IS NOT NULL
+),
+procedures AS (
+  SELECT DISTINCT * FROM (
+    SELECT person_key AS person_id, slot_date AS procedure_date, period_end AS procedure_end_date,
+           32855 AS procedure_type_concept_id, CAST(NULL AS VARCHAR) AS modifier_source_value, 1 AS quantity,
+           provider_key AS provider_id, visit_occurrence_id, CAST(NULL AS BIGINT) AS visit_detail_id, code AS procedure_source_value
+    FROM (SELECT kh.*, x.code, {D('x.d')} AS slot_date FROM kh, LATERAL (VALUES
+            (kh.icd_9cm_or_icd_10cm_principal, kh.principal_procedure_date),
+            (kh.first_icd_9cm_or_icd_10cm_1, kh.first_procedure_date),
+            (kh.second_icd_9cm_or_icd_10cm_1, kh.second_procedure_date),
+            (kh.third_icd_9cm_or_icd_10cm_1, kh.third_procedure_date),
+            (kh.fourth_icd_9cm_or_icd_10cm_1, kh.fourth_procedure_date)) x(code, d)
+          WHERE kh.claim_type = 'institutional' AND x.code IS NOT NULL
+            AND x.code IN (SELECT concept_code FROM concept WHERE vocabulary_id IN ('ICD10PCS', 'ICD9Proc')
+                           AND domain_id = 'Procedure'))
+    UNION ALL
+    SELECT person_key, period_start, period_end, 32855, NULL, 1, provider_key, visit_occurrence_id, NULL, code
+    FROM shifted WHERE code IN (SELECT concept_code FROM concept WHERE domain_id = 'Procedure'
+                                AND vocabulary_id IN ('ICD9Proc', 'ICD10PCS', 'CPT4', 'HCPCS'))
+      AND NOT coalesce(list_contains([icd_9cm_or_icd_10cm_principal, first_icd_9cm_or_icd_10cm_1,
+          second_icd_9cm_or_icd_10cm_1, third_icd_9cm_or_icd_10cm_1, fourth_icd_9cm_or_icd_10cm_1], code), false)
+    UNION ALL
+    SELECT person_key, start_date, end_date, 32854,
+           CASE WHEN claim_type = 'institutional'
+                THEN concat_ws('|', first_hcpcs_modifier_billed, second_hcpcs_modifier_billed, third_hcpcs_modifier_billed)
+                ELSE concat_ws('|', first_hcpcs_modifier_billed, second_hcpcs_modifier_billed,
+                               third_hcpcs_modifier_billed, fourth_hcpcs_modifier_billed) END,
+           CAST(round(TRY_CAST(days_units_billed AS DECIMAL(38,6))) AS INT), provider_key, visit_occurrence_id,
+           visit_detail_id, code
+    FROM lc WHERE domain_id = 'Procedure')
+  WHERE procedure_date IS NOT NULL
+),
+drugs AS (
+  SELECT d.*, CAST(coalesce(m.std, 0) AS INT) AS drug_concept_id, CAST(m.src AS INT) AS drug_source_concept_id
+  FROM (
+    SELECT person_key AS person_id, visit_detail_id, start_date,
+           coalesce(start_date + CAST(round(TRY_CAST(drugs_supplies_number_of AS DECIMAL(38,6))) AS INT), period_end) AS end_date,
+           CAST(NULL AS DATE) AS verbatim_end_date, 32869 AS drug_type_concept_id,
+           TRY_CAST(drugs_supplies_quantity AS DOUBLE) AS quantity,
+           CAST(round(TRY_CAST(drugs_supplies_number_of AS DECIMAL(38,6))) AS INT) AS days_supply,
+           ndc_billed_code AS drug_source_value
+    FROM (SELECT lb.*, did.visit_detail_id, one.period_end FROM lb JOIN did USING (detail_key)
+          JOIN one ON one.claim_type = lb.claim_type AND one.period = lb.period AND one.bill_id = lb.bill_id)
+    WHERE claim_type = 'pharmacy'
+    UNION ALL
+    SELECT person_key, visit_detail_id, start_date,
+           coalesce(greatest({D('service_line_to_date')}, start_date + CAST(round(TRY_CAST(days_units_billed AS DECIMAL(38,6))) AS INT)),
+                    end_date_fallback),
+           {D('service_line_to_date')}, 32854, NULL,
+           CAST(round(TRY_CAST(days_units_billed AS DECIMAL(38,6))) AS INT), code
+    FROM (SELECT lc.*, one.period_end AS end_date_fallback FROM lc
+          JOIN one ON one.claim_type = lc.claim_type AND one.period = lc.period AND one.bill_id = lc.bill_id)
+    WHERE domain_id = 'Drug' AND code_vocabulary = 'HCPCS'
+  ) d LEFT JOIN cmap_drug m ON m.code = d.drug_source_value
+  WHERE d.start_date IS NOT NULL
+),
 bill_costs AS (SELECT *, {_LABEL} AS claim_type_label FROM cost_bill WHERE total_charge > 0)
 """
 
@@ -377,3 +506,215 @@ REFERENCE = {
     "employer_cost_burden": EMPLOYER_COST_BURDEN_SQL,
     "visit_types": VISIT_TYPES_SQL,
 }
+
+
+def _route_case() -> str:
+    parts = []
+    for cid, words in ROUTE_RULES:
+        cond = " OR ".join(f"contains(lower(f.concept_name), '{w}')" for w in words)
+        parts.append(f"WHEN {cond} THEN {cid}")
+    return "CASE " + " ".join(parts) + " END"
+
+
+_OPIOID = " OR ".join(f"contains(lower(concept_name), '{w}')" for w in OPIOID_WORDS)
+
+_DRUG_EXTRAS = f"""
+route AS (
+  SELECT d.concept_id AS drug_concept_id, CAST(coalesce(rt.route_id, {_route_case()}) AS INT) AS route_concept_id,
+         f.concept_name AS route_source_value
+  FROM (SELECT concept_id FROM concept WHERE vocabulary_id = 'RxNorm' AND standard_concept = 'S') d
+  LEFT JOIN (SELECT concept_id_1, min(concept_id_2) AS form_id FROM concept_relationship
+             WHERE relationship_id = 'RxNorm has dose form' GROUP BY 1) fm ON fm.concept_id_1 = d.concept_id
+  LEFT JOIN concept f ON f.concept_id = fm.form_id
+  LEFT JOIN (SELECT r.concept_id_1, min(r.concept_id_2) AS route_id FROM concept_relationship r
+             JOIN concept c ON c.concept_id = r.concept_id_2 AND c.domain_id = 'Route' AND c.standard_concept = 'S'
+             WHERE r.relationship_id = 'Has route of admin' GROUP BY 1) rt ON rt.concept_id_1 = fm.form_id
+),
+unit AS (
+  SELECT s.drug_concept_id,
+         CASE WHEN a_id IS NOT NULL THEN a.concept_name
+              WHEN n_id IS NOT NULL THEN CASE WHEN d_val IS NOT NULL THEN concat_ws('/', n.concept_name, dn.concept_name)
+                                              ELSE n.concept_name END END AS dose_unit_source_value
+  FROM (SELECT drug_concept_id, amount_unit_concept_id AS a_id, numerator_unit_concept_id AS n_id,
+               denominator_unit_concept_id AS d_id, denominator_value AS d_val FROM drug_strength
+        QUALIFY row_number() OVER (PARTITION BY drug_concept_id ORDER BY ingredient_concept_id) = 1) s
+  LEFT JOIN concept a ON a.concept_id = s.a_id LEFT JOIN concept n ON n.concept_id = s.n_id
+  LEFT JOIN concept dn ON dn.concept_id = s.d_id
+),
+ingr AS (SELECT DISTINCT a.ancestor_concept_id, a.descendant_concept_id FROM concept_ancestor a
+         JOIN concept c ON c.concept_id = a.ancestor_concept_id AND c.vocabulary_id = 'RxNorm'
+              AND c.concept_class_id = 'Ingredient'),
+"""
+
+
+def drug_query(final: str, variant: str = "cdm") -> str:
+    """Drug-side statements: exposures with route and unit, ingredient
+    fills of the variant, episodes, eras and PDC, then ``final``."""
+    if variant == "cdm":
+        supply, keep = "days_supply", "days_supply >= 0"
+    else:
+        supply, keep = "coalesce(days_supply, 0)", "coalesce(days_supply, 0) BETWEEN 0 AND 365"
+    eras = f"""
+fills AS (
+  SELECT d.person_id, i.ancestor_concept_id AS ingredient_concept_id, d.start_date,
+         coalesce(d.end_date, CASE WHEN {supply} <> 0 THEN d.start_date + {supply} END, d.start_date + 1) AS end_date
+  FROM drugs d JOIN ingr i ON i.descendant_concept_id = d.drug_concept_id
+  WHERE d.drug_concept_id <> 0 AND {keep}
+),
+f1 AS (SELECT *, max(end_date) OVER (PARTITION BY person_id, ingredient_concept_id ORDER BY start_date, end_date
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach FROM fills),
+f2 AS (SELECT *, sum(CASE WHEN reach IS NULL OR start_date > reach THEN 1 ELSE 0 END)
+                 OVER (PARTITION BY person_id, ingredient_concept_id ORDER BY start_date, end_date
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ep FROM f1),
+episodes AS (SELECT person_id, ingredient_concept_id, min(start_date) AS start_date, max(end_date) AS end_date,
+                    CAST(count(*) AS INT) AS fills, CAST(date_diff('day', min(start_date), max(end_date)) AS INT) AS days_exposed
+             FROM f2 GROUP BY person_id, ingredient_concept_id, ep),
+e1 AS (SELECT *, max(end_date) OVER (PARTITION BY person_id, ingredient_concept_id ORDER BY start_date, end_date
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach FROM episodes),
+e2 AS (SELECT *, sum(CASE WHEN reach IS NULL OR start_date > reach + 30 THEN 1 ELSE 0 END)
+                 OVER (PARTITION BY person_id, ingredient_concept_id ORDER BY start_date, end_date
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS era FROM e1),
+drug_era AS (SELECT person_id, ingredient_concept_id AS drug_concept_id, min(start_date) AS drug_era_start_date,
+                    max(end_date) AS drug_era_end_date, CAST(sum(fills) AS INT) AS drug_exposure_count,
+                    CAST(date_diff('day', min(start_date), max(end_date)) - sum(days_exposed) AS INT) AS gap_days
+             FROM e2 GROUP BY person_id, ingredient_concept_id, era),
+pdc AS (SELECT person_id, drug_concept_id AS ingredient_concept_id, drug_era_start_date AS era_start_date,
+               drug_era_end_date AS era_end_date, gap_days,
+               CAST(date_diff('day', drug_era_start_date, drug_era_end_date) + 1 AS INT) AS era_length_days,
+               round_even(100.0 * (date_diff('day', drug_era_start_date, drug_era_end_date) + 1 - gap_days)
+                          / (date_diff('day', drug_era_start_date, drug_era_end_date) + 1), 2) AS pdc
+        FROM drug_era)
+"""
+    return f"WITH {CTES},{_DRUG_EXTRAS}{eras}\n{final}"
+
+
+CDM_PROCEDURE_OCCURRENCE_SQL = cdm_query(
+    """SELECT p.person_id, CAST(coalesce(m.std, 0) AS INT) AS procedure_concept_id, p.procedure_date, p.procedure_end_date,
+         p.procedure_type_concept_id, CAST(coalesce(mod.id, 0) AS INT) AS modifier_concept_id, p.quantity,
+         p.visit_occurrence_id, p.visit_detail_id, p.procedure_source_value, p.modifier_source_value
+       FROM procedures p LEFT JOIN cmap_procedure m ON m.code = p.procedure_source_value
+       LEFT JOIN (SELECT concept_code, min(concept_id) AS id FROM concept WHERE vocabulary_id IN ('HCPCS', 'CPT4')
+                  AND invalid_reason IS NULL GROUP BY 1) mod ON mod.concept_code = p.modifier_source_value"""
+)
+CDM_DRUG_EXPOSURE_SQL = drug_query(
+    """SELECT d.person_id, d.drug_concept_id, d.start_date AS drug_exposure_start_date,
+         d.end_date AS drug_exposure_end_date, d.verbatim_end_date, d.drug_type_concept_id, 0 AS refills, d.quantity,
+         d.days_supply, route.route_concept_id, d.visit_detail_id, d.drug_source_value, route.route_source_value,
+         unit.dose_unit_source_value
+       FROM drugs d LEFT JOIN route USING (drug_concept_id) LEFT JOIN unit USING (drug_concept_id)"""
+)
+CDM_DEVICE_EXPOSURE_SQL = cdm_query(
+    """SELECT person_key AS person_id, CAST(coalesce(m.std, 0) AS INT) AS device_concept_id,
+         start_date AS device_exposure_start_date, end_date AS device_exposure_end_date,
+         CASE WHEN claim_type = 'institutional' THEN 32854 ELSE 32872 END AS device_type_concept_id, 1 AS quantity,
+         visit_occurrence_id, visit_detail_id, lc.code AS device_source_value, CAST(m.src AS INT) AS device_source_concept_id
+       FROM lc LEFT JOIN cmap_device m ON m.code = lc.code
+       WHERE domain_id = 'Device' AND code_vocabulary = 'HCPCS' AND start_date IS NOT NULL"""
+)
+CDM_MEASUREMENT_SQL = cdm_query(
+    f"""SELECT x.person_key AS person_id, CAST(coalesce(m.std, 0) AS INT) AS measurement_concept_id,
+         x.d AS measurement_date, '00:00:00' AS measurement_time, x.t AS measurement_type_concept_id,
+         x.visit_occurrence_id, x.visit_detail_id, x.code AS measurement_source_value,
+         CAST(m.src AS INT) AS measurement_source_concept_id
+       FROM (SELECT DISTINCT * FROM (
+               SELECT person_key, provider_key, visit_occurrence_id, CAST(NULL AS BIGINT) AS visit_detail_id,
+                      period_start AS d, 32855 AS t, code FROM dxr
+               WHERE domain_id = 'Measurement' AND claim_type IN ('institutional', 'professional')
+               UNION ALL
+               SELECT person_key, provider_key, visit_occurrence_id, visit_detail_id,
+                      {D("service_line_from_date")}, 32854, code FROM lc
+               WHERE domain_id = 'Measurement' AND code_vocabulary = 'HCPCS')
+             WHERE d IS NOT NULL) x
+       LEFT JOIN cmap_measurement m ON m.code = x.code"""
+)
+CDM_CONDITION_ERA_SQL = cdm_query(
+    """SELECT person_id, condition_concept_id, min(s) AS condition_era_start_date, max(e) AS condition_era_end_date,
+         CAST(count(*) AS INT) AS condition_occurrence_count
+       FROM (SELECT *, sum(CASE WHEN reach IS NULL OR s > reach + 30 THEN 1 ELSE 0 END)
+                       OVER (PARTITION BY person_id, condition_concept_id ORDER BY s, e
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS era
+             FROM (SELECT *, max(e) OVER (PARTITION BY person_id, condition_concept_id ORDER BY s, e
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
+                   FROM (SELECT person_id, condition_concept_id, condition_start_date AS s,
+                                greatest(coalesce(condition_end_date, condition_start_date + 1), condition_start_date) AS e
+                         FROM conditions WHERE condition_concept_id <> 0)))
+       GROUP BY person_id, condition_concept_id, era"""
+)
+CONTINUOUS_USE_EPISODES_SQL = drug_query("SELECT * FROM episodes")
+CDM_DRUG_ERA_SQL = drug_query("SELECT * FROM drug_era")
+PROPORTION_OF_DAYS_COVERED_SQL = drug_query("SELECT * FROM pdc", "adherence")
+NON_ADHERENT_ERAS_SQL = drug_query(
+    "SELECT person_id, ingredient_concept_id, era_start_date, era_end_date, pdc FROM pdc WHERE pdc >= 0 AND pdc < 80",
+    "adherence",
+)
+OPIOID_ERA_DURATION_SQL = drug_query(
+    f"""SELECT c.concept_name AS opioid, count(*) AS eras,
+         round(avg(date_diff('day', drug_era_start_date, drug_era_end_date)), 1) AS avg_days,
+         CAST(max(date_diff('day', drug_era_start_date, drug_era_end_date)) AS INT) AS max_days
+       FROM drug_era JOIN concept c ON c.concept_id = drug_era.drug_concept_id WHERE {_OPIOID} GROUP BY 1"""
+)
+OPIOID_RATE_BY_YEAR_SQL = drug_query(
+    f"""SELECT CAST(year(start_date) AS INT) AS year, count(*) AS total, count(*) FILTER (WHERE op) AS opioid,
+         round(100.0 * count(*) FILTER (WHERE op) / count(*), 1) AS pct
+       FROM (SELECT d.start_date, coalesce(({_OPIOID}), false) AS op FROM drugs d
+             LEFT JOIN concept ON concept.concept_id = d.drug_concept_id) GROUP BY 1"""
+)
+OPIOID_ESCALATION_SQL = drug_query(
+    "SELECT " + _bucket("n", ((1, "1 Rx"), (3, "2-3 Rx"), (6, "4-6 Rx"), (12, "7-12 Rx"), (None, "13+ Rx")))
+    + f""" AS bucket, count(*) AS patients FROM (SELECT d.person_id, count(*) AS n FROM drugs d
+         JOIN concept ON concept.concept_id = d.drug_concept_id WHERE {_OPIOID} GROUP BY 1) GROUP BY 1"""
+)
+INJURY_TO_FIRST_PRESCRIPTION_SQL = drug_query(
+    "SELECT " + _bucket("delay", ((7, "0-7 days"), (30, "8-30 days"), (90, "1-3 months"), (365, "3-12 months"),
+                                  (None, "1+ year")))
+    + """ AS bucket, count(*) AS patients, round(avg(delay), 1) AS avg_days FROM (
+         SELECT date_diff('day', i.injury, f.first) AS delay FROM
+         (SELECT person_id, min(observation_date) AS injury FROM injury GROUP BY 1) i JOIN
+         (SELECT person_id, min(start_date) AS first FROM drugs GROUP BY 1) f USING (person_id)) WHERE delay >= 0 GROUP BY 1"""
+)
+INJURY_TO_FIRST_PROCEDURE_SQL = cdm_query(
+    "SELECT " + _bucket("delay", ((7, "0-7 days"), (30, "8-30 days"), (90, "1-3 months"), (365, "3-12 months"),
+                                  (None, "1+ year")))
+    + """ AS bucket, count(*) AS patients, round(avg(delay), 1) AS avg_days FROM (
+         SELECT date_diff('day', i.injury, f.first) AS delay FROM
+         (SELECT person_id, min(observation_date) AS injury FROM injury GROUP BY 1) i JOIN
+         (SELECT person_id, min(procedure_date) AS first FROM procedures GROUP BY 1) f USING (person_id))
+         WHERE delay >= 0 GROUP BY 1"""
+)
+ICD_TRANSITION_SQL = cdm_query(
+    """SELECT CAST(year(condition_start_date) AS INT) AS year,
+         CASE WHEN regexp_matches(condition_source_value, '[A-Z]') THEN 'ICD-10' ELSE 'ICD-9' END AS version,
+         count(*) AS diagnoses FROM conditions GROUP BY 1, 2"""
+)
+TOP_DIAGNOSES_SQL = cdm_query(
+    """SELECT condition_source_value AS code, coalesce(c.concept_name, condition_source_value) AS name,
+         count(*) AS occurrences FROM conditions LEFT JOIN concept c ON c.concept_id = conditions.condition_concept_id
+       GROUP BY 1, 2 ORDER BY occurrences DESC, code, name LIMIT 15"""
+)
+PATIENT_COMPLEXITY_SQL = cdm_query(
+    "SELECT " + _bucket("n", ((1, "1"), (5, "2-5"), (15, "6-15"), (50, "16-50"), (None, "50+")))
+    + " AS bucket, count(*) AS patients FROM (SELECT person_id, count(DISTINCT condition_concept_id) AS n "
+    "FROM conditions GROUP BY 1) GROUP BY 1"
+)
+
+REFERENCE.update(
+    {
+        "cdm_procedure_occurrence": CDM_PROCEDURE_OCCURRENCE_SQL,
+        "cdm_drug_exposure": CDM_DRUG_EXPOSURE_SQL,
+        "cdm_device_exposure": CDM_DEVICE_EXPOSURE_SQL,
+        "cdm_measurement": CDM_MEASUREMENT_SQL,
+        "cdm_condition_era": CDM_CONDITION_ERA_SQL,
+        "continuous_use_episodes": CONTINUOUS_USE_EPISODES_SQL,
+        "cdm_drug_era": CDM_DRUG_ERA_SQL,
+        "proportion_of_days_covered": PROPORTION_OF_DAYS_COVERED_SQL,
+        "non_adherent_eras": NON_ADHERENT_ERAS_SQL,
+        "opioid_era_duration": OPIOID_ERA_DURATION_SQL,
+        "opioid_rate_by_year": OPIOID_RATE_BY_YEAR_SQL,
+        "opioid_escalation": OPIOID_ESCALATION_SQL,
+        "injury_to_first_prescription": INJURY_TO_FIRST_PRESCRIPTION_SQL,
+        "injury_to_first_procedure": INJURY_TO_FIRST_PROCEDURE_SQL,
+        "icd_transition": ICD_TRANSITION_SQL,
+        "top_diagnoses": TOP_DIAGNOSES_SQL,
+        "patient_complexity": PATIENT_COMPLEXITY_SQL,
+    }
+)
