@@ -28,3 +28,18 @@ def exact_percentiles(df: DataFrame, group_cols, value_col: str, probs, names) -
 def sum_decimal(c) -> F.Column:
     """Exact decimal sum widened to decimal(38,2)."""
     return F.sum(c).cast("decimal(38,2)")
+
+
+def pick_best_record(df: DataFrame, keys, preferences, columns=None) -> DataFrame:
+    """One whole row per key: the row that sorts first by ``preferences``
+    (Columns, ascending; end them with unique columns for a stable choice).
+
+    This is a ``min_by`` aggregation, so each task reduces its share of a key
+    before the shuffle and a key holding a large share of the rows never
+    gathers them in one place.
+    """
+    keys = list(keys)
+    columns = [c for c in (columns or df.columns) if c not in keys]
+    pref = F.struct(*[p.alias(f"_p{i}") for i, p in enumerate(preferences)])
+    best = df.groupBy(*keys).agg(F.min_by(F.struct(*columns), pref).alias("_best"))
+    return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in columns])

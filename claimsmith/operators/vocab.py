@@ -342,3 +342,30 @@ MAP_STANDARD_CONCEPT_SQL = (
         _map_sql(d) for d in ("Condition", "Procedure", "Drug", "Device", "Measurement", "Observation")
     )
 )
+
+
+def lookup_source_concept(
+    df: DataFrame, code_col: str, concept: DataFrame, vocabularies, domains=None, standard=False, valid=False,
+    default=None, out_col: str = "source_concept_id",
+) -> DataFrame:
+    """Add ``out_col``: the lowest concept id with the row's code under the
+    filters, else ``default`` (NULL when not given).  Never changes the row
+    count: the lookup is reduced to one row per code first."""
+    m = source_concepts(concept, vocabularies, domains, standard, valid).select(
+        F.col("code").alias(code_col), F.col("source_concept_id").alias(out_col)
+    )
+    out = df.join(m, code_col, "left")
+    if default is not None:
+        out = out.withColumn(out_col, F.coalesce(F.col(out_col), F.lit(default).cast("bigint")))
+    return out
+
+
+def map_value_concept(df: DataFrame, source_col: str, concept: DataFrame, relationship: DataFrame, domain: str = "Observation",
+                      out_col: str = "value_as_concept_id") -> DataFrame:
+    """Add the 'Maps to value' standard concept of each source concept (the
+    source itself when standard), else 0."""
+    m = concept_map(concept, relationship, domain, relationship_id="Maps to value").select(
+        F.col("source_concept_id").alias(source_col), F.col("standard_concept_id").alias(out_col)
+    ).distinct()
+    out = df.join(m, source_col, "left")
+    return out.withColumn(out_col, F.coalesce(F.col(out_col), F.lit(0).cast("bigint")))

@@ -28,6 +28,7 @@ from claimsmith.functions.parse import (
 from claimsmith.operators import vocab as V
 from claimsmith.operators.keys import with_entity_keys
 from claimsmith.operators.numbering import dense_id_map, number_rows
+from claimsmith.operators.stats import pick_best_record
 from claimsmith.operators.reshape import (
     admission_stamp,
     diagnosis_slots,
@@ -143,25 +144,22 @@ class ClaimsModel:
     @cached_property
     def person(self) -> DataFrame:
         h = self.keyed_headers.withColumn("_birth", parse_date("employee_date_of_birth"))
-        pref = F.struct(
-            blank("patient_account_number").alias("a"),
-            F.col("_birth").isNull().alias("b"),
-            (~F.coalesce(F.col("employee_gender_code").isin("M", "F"), F.lit(False))).alias("g"),
-            F.col("home_location_key").isNull().alias("l"),
-            F.col("row_id").alias("r"),
-        )
-        best = h.groupBy("person_key").agg(
-            F.min_by(
-                F.struct(
-                    "_birth", "employee_gender_code", "home_location_key", "care_site_key", "patient_account_number"
-                ),
-                pref,
-            ).alias("p")
+        best = pick_best_record(
+            h,
+            ["person_key"],
+            [
+                blank("patient_account_number"),
+                F.col("_birth").isNull(),
+                ~F.coalesce(F.col("employee_gender_code").isin("M", "F"), F.lit(False)),
+                F.col("home_location_key").isNull(),
+                F.col("row_id"),
+            ],
+            ["_birth", "employee_gender_code", "home_location_key", "care_site_key", "patient_account_number"],
         )
         gender = V.source_concepts(self.vocab.concept, ("Gender",), "Gender").select(
             F.col("code").alias("_g"), F.col("source_concept_id").alias("_gid")
         )
-        p = best.select("person_key", "p.*").join(gender, F.col("employee_gender_code") == F.col("_g"), "left")
+        p = best.join(gender, F.col("employee_gender_code") == F.col("_g"), "left")
         return p.select(
             F.col("person_key").alias("person_id"),
             F.coalesce(F.col("_gid"), F.lit(0)).cast("int").alias("gender_concept_id"),
@@ -201,14 +199,12 @@ class ClaimsModel:
             "row_id",
         )
         both = facility.unionByName(home)
-        pref = F.struct(
-            blank("address_1").alias("a"), blank("city").alias("c"), blank("zip").alias("z"),
-            F.col("address_1").alias("a1"),
-            F.col("city").alias("c1"), F.col("zip").alias("z1"), F.col("row_id").alias("r"),
-        )
-        best = both.groupBy("location_id").agg(
-            F.min_by(F.struct("address_1", "address_2", "city", "state", "zip", "country"), pref).alias("l")
-        )
+        best = pick_best_record(
+            both,
+            ["location_id"],
+            [blank("address_1"), blank("city"), blank("zip"), F.col("address_1"), F.col("city"), F.col("zip"), F.col("row_id")],
+            ["address_1", "address_2", "city", "state", "zip", "country"],
+        ).select("location_id", F.struct("address_1", "address_2", "city", "state", "zip", "country").alias("l"))
         return best.select(
             "location_id", "l.address_1", "l.address_2", "l.city", "l.state", "l.zip",
             F.lit(None).cast("string").alias("county"),
@@ -565,11 +561,9 @@ class ClaimsModel:
     def observation(self) -> DataFrame:
         o = self._slot_and_line_facts("Observation", keep_duplicates=True)
         o = V.add_concepts(o, "code", self.concept_map("Observation"), "observation_source_concept_id", "_mapped")
-        value = self.concept_map("Observation", relationship_id="Maps to value").select(
-            F.col("source_concept_id").alias("observation_source_concept_id"),
-            F.col("standard_concept_id").alias("value_as_concept_id"),
+        o = V.map_value_concept(
+            o, "observation_source_concept_id", self.vocab.concept, self.vocab.concept_relationship
         )
-        o = o.join(value, "observation_source_concept_id", "left")
         coded = o.select(
             F.col("person_key").alias("person_id"),
             F.col("_mapped").cast("int").alias("observation_concept_id"),
@@ -696,20 +690,15 @@ class ClaimsModel:
             & F.col("period_start").isNotNull()
         )
         keys = ["person_key", "insurer_fein", "claim_administrator_name", "period_start"]
-        pref = F.struct(
-            F.col("period_end").isNull().alias("n"),
-            (-F.datediff("period_end", F.lit("1970-01-01").cast("date"))).alias("e"),
-            F.col("row_id").alias("r"),
-        )
-        best = h.groupBy(*keys).agg(
-            F.min_by(
-                F.struct(
-                    "period_end", "claim_administrator_fein", "claim_administrator_claim",
-                    F.when(F.col("claim_type") == "institutional", F.col("contract_type_code")).alias("stop"),
-                ),
-                pref,
-            ).alias("b")
-        )
+        h = h.withColumn(
+            "stop", F.when(F.col("claim_type") == "institutional", F.col("contract_type_code"))
+        )
+        best = pick_best_record(
+            h,
+            keys,
+            [F.col("period_end").isNull(), -F.datediff("period_end", F.lit("1970-01-01").cast("date")), F.col("row_id")],
+            ["period_end", "claim_administrator_fein", "claim_administrator_claim", "stop"],
+        ).select(*keys, F.struct("period_end", "claim_administrator_fein", "claim_administrator_claim", "stop").alias("b"))
         out = best.select(
             F.col("person_key").alias("person_id"),
             F.col("period_start").alias("payer_plan_period_start_date"),
