@@ -967,10 +967,8 @@ def build_specimens(measurement: DataFrame, vocab: Vocabulary) -> DataFrame:
         F.col("ancestor_concept_id").alias("measurement_concept_id"), F.col("descendant_concept_id").alias("source_id")
     ).unionByName(c.select(F.col("concept_id").alias("measurement_concept_id"), F.col("concept_id").alias("source_id")))
     cands = reach.join(links, "source_id").select("measurement_concept_id", "specimen_concept_id").distinct()
-    rank = F.coalesce(
-        F.array_position(F.array(*[F.lit(x) for x in R.SPECIMEN_PREFERENCE]), F.col("specimen_concept_id")).cast("int"),
-        F.lit(len(R.SPECIMEN_PREFERENCE) + 1),
-    )
+    pos = F.array_position(F.array(*[F.lit(x) for x in R.SPECIMEN_PREFERENCE]), F.col("specimen_concept_id"))
+    rank = F.when(pos > 0, pos).otherwise(F.lit(len(R.SPECIMEN_PREFERENCE) + 1)).cast("int")
     best = cands.groupBy("measurement_concept_id").agg(
         F.min_by("specimen_concept_id", F.struct(rank.alias("r"), F.col("specimen_concept_id").alias("i"))).alias(
             "specimen_concept_id"

@@ -9,11 +9,17 @@ drops the ones it does not use.
 from __future__ import annotations
 
 from claimsmith.functions.rules import (
+    BODY_REGION_OTHER,
+    BODY_REGION_RULES,
     CLAIM_TYPE_CONCEPT,
     CLAIM_TYPE_LABEL,
     DOMAIN_VOCABULARIES,
     OPIOID_WORDS,
+    PATHWAY_CLASS_RULES,
+    PROCEDURE_CATEGORY_OTHER,
+    PROCEDURE_CATEGORY_RULES,
     ROUTE_RULES,
+    SPECIMEN_PREFERENCE,
 )
 from claimsmith.functions.sqltext import date_text as D
 from claimsmith.functions.sqltext import key60, money_text, repaired
@@ -347,6 +353,9 @@ bill_costs AS (SELECT *, {_LABEL} AS claim_type_label FROM cost_bill WHERE total
 
 
 def cdm_query(final: str) -> str:
+    final = final.lstrip()
+    if final.startswith("WITH "):
+        return f"WITH {CTES},\n{final[5:]}"
     return f"WITH {CTES}\n{final}"
 
 
@@ -718,3 +727,201 @@ REFERENCE.update(
         "patient_complexity": PATIENT_COMPLEXITY_SQL,
     }
 )
+
+
+
+def _rules(col: str, rules, other=None) -> str:
+    parts = []
+    for label, words in rules:
+        cond = " OR ".join(f"contains(lower({col}), '{w}')" for w in words)
+        parts.append(f"WHEN {cond} THEN '{label}'")
+    tail = f" ELSE '{other}'" if other else ""
+    return "CASE " + " ".join(parts) + tail + " END"
+
+
+_MEASUREMENTS = f"""
+SELECT DISTINCT * FROM (
+  SELECT person_key AS person_id, provider_key, visit_occurrence_id, CAST(NULL AS BIGINT) AS visit_detail_id,
+         period_start AS d, 32855 AS t, code FROM dxr
+  WHERE domain_id = 'Measurement' AND claim_type IN ('institutional', 'professional')
+  UNION ALL
+  SELECT person_key, provider_key, visit_occurrence_id, visit_detail_id, {D("service_line_from_date")}, 32854, code
+  FROM lc WHERE domain_id = 'Measurement' AND code_vocabulary = 'HCPCS')
+WHERE d IS NOT NULL"""
+
+_OBS_DATES = f"""
+SELECT person_key AS person_id, period_start AS d FROM dxr
+WHERE domain_id = 'Observation' AND claim_type IN ('institutional', 'professional')
+UNION ALL
+SELECT person_key, {D("service_line_from_date")} FROM lc WHERE domain_id = 'Observation' AND code_vocabulary = 'HCPCS'
+UNION ALL
+SELECT person_key, period_start FROM shifted
+WHERE code IN (SELECT concept_code FROM concept WHERE domain_id = 'Observation'
+               AND vocabulary_id IN ('ICD9CM', 'ICD10CM', 'CPT4', 'HCPCS'))
+  AND NOT coalesce(list_contains([principal_diagnosis_code, admitting_diagnosis_code, first_icd_9cm_or_icd_10cm,
+      second_icd_9cm_or_icd_10cm, third_icd_9cm_or_icd_10cm, fourth_icd_9cm_or_icd_10cm,
+      fifth_icd_9cm_or_icd_10cm], code), false)
+UNION ALL SELECT person_id, observation_date FROM injury
+UNION ALL SELECT person_id, observation_date FROM employer"""
+
+CDM_OBSERVATION_PERIOD_SQL = drug_query(
+    f"""SELECT s.person_id, least(s.mn, i.inj) AS observation_period_start_date, s.mx AS observation_period_end_date,
+         32855 AS period_type_concept_id
+       FROM (SELECT person_id, min(d) AS mn, max(d) AS mx FROM (
+               SELECT person_id, visit_start_date AS d FROM visit UNION ALL SELECT person_id, visit_end_date FROM visit
+               UNION ALL SELECT person_id, condition_start_date FROM conditions
+               UNION ALL SELECT person_id, condition_end_date FROM conditions
+               UNION ALL SELECT person_id, start_date FROM drugs UNION ALL SELECT person_id, end_date FROM drugs
+               UNION ALL SELECT person_id, procedure_date FROM procedures
+               UNION ALL SELECT person_id, d FROM ({_MEASUREMENTS})
+               UNION ALL SELECT person_id, d FROM ({_OBS_DATES})
+               UNION ALL SELECT person_key, start_date FROM lc
+                 WHERE domain_id = 'Device' AND code_vocabulary = 'HCPCS')
+             WHERE d IS NOT NULL GROUP BY 1) s
+       LEFT JOIN (SELECT person_id, min(observation_date) AS inj FROM injury GROUP BY 1) i USING (person_id)"""
+)
+
+_PREF = "CASE specimen_concept_id " + " ".join(f"WHEN {c} THEN {i}" for i, c in enumerate(SPECIMEN_PREFERENCE)) + f" ELSE {len(SPECIMEN_PREFERENCE)} END"
+
+CDM_SPECIMEN_SQL = cdm_query(
+    f"""SELECT x.code AS measurement_source_value, x.person_id, CAST(b.specimen_concept_id AS INT) AS specimen_concept_id,
+         32856 AS specimen_type_concept_id, x.d AS specimen_date
+       FROM (SELECT m.*, coalesce(cm.std, 0) AS mc FROM ({_MEASUREMENTS}) m LEFT JOIN cmap_measurement cm USING (code)) x
+       JOIN (SELECT measurement_concept_id, specimen_concept_id FROM (
+               SELECT DISTINCT r.measurement_concept_id, l.concept_id_2 AS specimen_concept_id
+               FROM (SELECT ancestor_concept_id AS measurement_concept_id, descendant_concept_id AS sid FROM concept_ancestor
+                     UNION SELECT concept_id, concept_id FROM concept) r
+               JOIN concept_relationship l ON l.concept_id_1 = r.sid AND l.relationship_id = 'Has specimen'
+               JOIN concept sc ON sc.concept_id = l.concept_id_2 AND sc.domain_id = 'Specimen' AND sc.standard_concept = 'S')
+             QUALIFY row_number() OVER (PARTITION BY measurement_concept_id ORDER BY {_PREF}, specimen_concept_id) = 1) b
+         ON b.measurement_concept_id = x.mc"""
+)
+
+TREATMENT_PATHWAYS_SQL = cdm_query(
+    f"""WITH p AS (SELECT pr.person_id, pr.procedure_date, {_rules("c.concept_name", PATHWAY_CLASS_RULES)} AS cls
+                   FROM procedures pr JOIN cmap_procedure m ON m.code = pr.procedure_source_value
+                   JOIN concept c ON c.concept_id = m.std),
+            per AS (SELECT person_id, min(procedure_date) FILTER (WHERE cls = 'Physical Therapy') AS pt,
+                           min(procedure_date) FILTER (WHERE cls = 'Imaging') AS img,
+                           min(procedure_date) FILTER (WHERE cls = 'Injection') AS inj FROM p WHERE cls IS NOT NULL GROUP BY 1)
+       SELECT 'Imaging vs PT' AS comparison, count(*) FILTER (WHERE img IS NOT NULL AND pt IS NOT NULL) AS both,
+              count(*) FILTER (WHERE img < pt) AS a_first,
+              count(*) FILTER (WHERE img IS NOT NULL AND pt IS NOT NULL AND NOT img < pt) AS b_first FROM per
+       UNION ALL
+       SELECT 'Injection vs PT', count(*) FILTER (WHERE inj IS NOT NULL AND pt IS NOT NULL),
+              count(*) FILTER (WHERE inj < pt),
+              count(*) FILTER (WHERE inj IS NOT NULL AND pt IS NOT NULL AND NOT inj < pt) FROM per"""
+)
+
+INJURY_BODY_REGIONS_SQL = cdm_query(
+    f"""SELECT {_rules("c.concept_name", BODY_REGION_RULES, BODY_REGION_OTHER)} AS region, count(*) AS diagnoses,
+         count(DISTINCT person_id) AS patients
+       FROM conditions JOIN concept c ON c.concept_id = conditions.condition_concept_id
+       WHERE c.concept_name <> 'No matching concept' GROUP BY 1"""
+)
+
+PROCEDURE_COST_EFFICIENCY_SQL = cdm_query(
+    f"""SELECT {_rules("c.concept_name", PROCEDURE_CATEGORY_RULES, PROCEDURE_CATEGORY_OTHER)} AS category,
+         count(*) AS lines, round(avg(CAST(cl.total_charge AS DOUBLE)), 2) AS mean_charge,
+         round(avg(CAST(cl.total_paid AS DOUBLE)), 2) AS mean_paid,
+         round(100.0 * CAST(sum(cl.total_paid) AS DOUBLE) / CAST(sum(cl.total_charge) AS DOUBLE), 1) AS paid_rate
+       FROM procedures p LEFT JOIN cmap_procedure m ON m.code = p.procedure_source_value
+       LEFT JOIN concept c ON c.concept_id = coalesce(m.std, 0)
+       JOIN cost_line cl ON cl.cost_event_id = p.visit_detail_id
+       WHERE p.visit_detail_id IS NOT NULL GROUP BY 1"""
+)
+
+REVENUE_CYCLE_SQL = cdm_query(
+    f"""SELECT claim_type, lines, charged, allowed, paid, writeoff,
+         CASE WHEN charged > 0 THEN 100.0 * CAST(writeoff AS DOUBLE) / CAST(charged AS DOUBLE) ELSE 0.0 END AS writeoff_pct,
+         CASE WHEN allowed > 0 THEN 100.0 * CAST(paid AS DOUBLE) / CAST(allowed AS DOUBLE) ELSE 0.0 END AS collection_pct
+       FROM (SELECT {_LABEL.replace("cost_type_concept_id", "cl.cost_type_concept_id")} AS claim_type, count(*) AS lines,
+                    CAST(sum(cl.total_charge) AS DECIMAL(38,2)) AS charged,
+                    CAST(sum(cl.amount_allowed) AS DECIMAL(38,2)) AS allowed,
+                    CAST(sum(cl.total_paid) AS DECIMAL(38,2)) AS paid,
+                    CAST(sum(cl.total_charge) - sum(cl.amount_allowed) AS DECIMAL(38,2)) AS writeoff
+             FROM cost_line cl JOIN detail d ON d.visit_detail_id = cl.cost_event_id
+             WHERE cl.total_charge > 0 GROUP BY ROLLUP (1))"""
+)
+
+CONDITION_COOCCURRENCE_SQL = cdm_query(
+    """WITH pn AS (SELECT DISTINCT conditions.person_id, c.concept_name AS name FROM conditions
+                   JOIN concept c ON c.concept_id = conditions.condition_concept_id
+                   WHERE conditions.condition_concept_id <> 0)
+       SELECT a.name AS a, b.name AS b, count(*) AS patients FROM pn a JOIN pn b ON a.person_id = b.person_id AND a.name < b.name
+       GROUP BY 1, 2 ORDER BY patients DESC, a, b LIMIT 12"""
+)
+
+TREATMENT_PAIRS_SQL = cdm_query(
+    """WITH links AS (
+         SELECT DISTINCT lb.visit_occurrence_id, lb.hcpcs_line_procedure_billed AS proc_code,
+                CASE lb.first_diagnosis_pointer WHEN '1' THEN h.first_icd_9cm_or_icd_10cm
+                     WHEN '2' THEN h.second_icd_9cm_or_icd_10cm WHEN '3' THEN h.third_icd_9cm_or_icd_10cm
+                     WHEN '4' THEN h.fourth_icd_9cm_or_icd_10cm WHEN '5' THEN h.fifth_icd_9cm_or_icd_10cm END AS dx_code
+         FROM lb JOIN h ON h.claim_type = lb.claim_type AND h.period = lb.period AND h.bill_id = lb.bill_id
+         WHERE lb.claim_type = 'professional'),
+       np AS (SELECT visit_occurrence_id, procedure_source_value AS proc_code, count(*) AS n FROM procedures GROUP BY 1, 2),
+       nc AS (SELECT visit_occurrence_id, condition_source_value AS dx_code, count(*) AS n FROM conditions GROUP BY 1, 2),
+       pairs AS (SELECT l.proc_code, l.dx_code, sum(np.n * nc.n) AS pairs
+                 FROM links l JOIN np USING (visit_occurrence_id, proc_code) JOIN nc USING (visit_occurrence_id, dx_code)
+                 WHERE l.proc_code IS NOT NULL AND l.dx_code IS NOT NULL GROUP BY 1, 2
+                 ORDER BY pairs DESC, proc_code, dx_code LIMIT 20),
+       names AS (SELECT concept_code, arg_min(concept_name, concept_id) AS name FROM concept GROUP BY 1)
+       SELECT proc_code AS procedure_code, dx_code AS condition_code, pn.name AS procedure_name,
+              cn.name AS condition_name, CAST(pairs AS BIGINT) AS pairs
+       FROM pairs LEFT JOIN names pn ON pn.concept_code = proc_code LEFT JOIN names cn ON cn.concept_code = dx_code"""
+)
+
+
+def _delays(events: str, date_col: str) -> str:
+    return f"""(SELECT date_diff('day', i.injury, f.first) AS delay FROM
+        (SELECT person_id, min(observation_date) AS injury FROM injury GROUP BY 1) i JOIN
+        (SELECT person_id, min({date_col}) AS first FROM {events} GROUP BY 1) f USING (person_id)
+        WHERE date_diff('day', i.injury, f.first) >= 0)"""
+
+
+def _headline(kind: str, events: str, date_col: str, within: int, edges) -> str:
+    return f"""SELECT '{kind}' AS kind,
+         round(100.0 * count(*) FILTER (WHERE delay <= {within}) / count(*), 1) AS share_within,
+         (SELECT median(avg_days) FROM (SELECT round(avg(delay), 1) AS avg_days FROM {_delays(events, date_col)}
+                                        GROUP BY {_bucket("delay", edges)})) AS median_of_bucket_means,
+         CAST(median(delay) AS DOUBLE) AS median_days
+       FROM {_delays(events, date_col)}"""
+
+
+_VISIT_EDGES = ((1, "0-1 days"), (7, "2-7 days"), (14, "8-14 days"), (30, "15-30 days"), (90, "1-3 months"),
+                (365, "3-12 months"), (None, "1+ year"))
+_TREAT_EDGES = ((7, "0-7 days"), (30, "8-30 days"), (90, "1-3 months"), (365, "3-12 months"), (None, "1+ year"))
+
+DELAY_HEADLINES_SQL = drug_query(
+    _headline("visit", "visit", "visit_start_date", 7, _VISIT_EDGES)
+    + " UNION ALL " + _headline("procedure", "procedures", "procedure_date", 30, _TREAT_EDGES)
+    + " UNION ALL " + _headline("drug", "drugs", "start_date", 30, _TREAT_EDGES)
+)
+
+VISIT_YEARS_SQL = cdm_query("SELECT DISTINCT CAST(year(visit_start_date) AS INT) AS year FROM visit")
+ICD_VERSION_SPLIT_SQL = cdm_query(
+    """SELECT CASE WHEN regexp_matches(condition_source_value, '[A-Z]') THEN 'ICD-10' ELSE 'ICD-9' END AS version,
+         count(*) AS count FROM conditions GROUP BY 1"""
+)
+COST_BY_YEAR_SQL = cdm_query(
+    """SELECT CAST(year(visit_start_date) AS INT) AS year, CAST(sum(total_charge) AS DECIMAL(38,2)) AS charged,
+         CAST(sum(total_paid) AS DECIMAL(38,2)) AS paid FROM bill_costs GROUP BY 1"""
+)
+
+REFERENCE.update(
+    {
+        "cdm_observation_period": CDM_OBSERVATION_PERIOD_SQL,
+        "cdm_specimen": CDM_SPECIMEN_SQL,
+        "treatment_pathways": TREATMENT_PATHWAYS_SQL,
+        "injury_body_regions": INJURY_BODY_REGIONS_SQL,
+        "procedure_cost_efficiency": PROCEDURE_COST_EFFICIENCY_SQL,
+        "revenue_cycle": REVENUE_CYCLE_SQL,
+        "condition_cooccurrence": CONDITION_COOCCURRENCE_SQL,
+        "treatment_pairs": TREATMENT_PAIRS_SQL,
+        "delay_headlines": DELAY_HEADLINES_SQL,
+        "visit_years": VISIT_YEARS_SQL,
+        "icd_version_split": ICD_VERSION_SPLIT_SQL,
+        "cost_by_year": COST_BY_YEAR_SQL,
+    }
+)
