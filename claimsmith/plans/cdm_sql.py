@@ -591,7 +591,8 @@ pdc AS (SELECT person_id, drug_concept_id AS ingredient_concept_id, drug_era_sta
                drug_era_end_date AS era_end_date, gap_days,
                CAST(date_diff('day', drug_era_start_date, drug_era_end_date) + 1 AS INT) AS era_length_days,
                round_even(100.0 * (date_diff('day', drug_era_start_date, drug_era_end_date) + 1 - gap_days)
-                          / (date_diff('day', drug_era_start_date, drug_era_end_date) + 1), 2) AS pdc
+                          / (date_diff('day', drug_era_start_date, drug_era_end_date) + 1), 2) AS pdc,
+               drug_exposure_count
         FROM drug_era)
 """
     return f"WITH {CTES},{_DRUG_EXTRAS}{eras}\n{final}"
@@ -651,7 +652,10 @@ CDM_CONDITION_ERA_SQL = cdm_query(
 )
 CONTINUOUS_USE_EPISODES_SQL = drug_query("SELECT * FROM episodes")
 CDM_DRUG_ERA_SQL = drug_query("SELECT * FROM drug_era")
-PROPORTION_OF_DAYS_COVERED_SQL = drug_query("SELECT * FROM pdc", "adherence")
+PROPORTION_OF_DAYS_COVERED_SQL = drug_query(
+    "SELECT person_id, ingredient_concept_id, era_start_date, era_end_date, gap_days, era_length_days, pdc FROM pdc",
+    "adherence",
+)
 NON_ADHERENT_ERAS_SQL = drug_query(
     "SELECT person_id, ingredient_concept_id, era_start_date, era_end_date, pdc FROM pdc WHERE pdc >= 0 AND pdc < 80",
     "adherence",
@@ -925,3 +929,129 @@ REFERENCE.update(
         "cost_by_year": COST_BY_YEAR_SQL,
     }
 )
+
+
+ADMISSION_TIMESTAMPS_SQL = f"""
+SELECT row_id, bill_id, {_stamp("admission_date", "admission_hour", "reporting_period_start_date")} AS start_ts,
+       {_stamp("discharge_date", "discharge_hour", "reporting_period_end_date")} AS end_ts
+FROM bill_headers WHERE claim_type = 'institutional'
+"""
+
+CDM_DOSE_ERA_SQL = drug_query(
+    """, x AS (
+         SELECT d.person_id, i.ancestor_concept_id AS drug_concept_id,
+                CAST(coalesce(u.unit, 8576) AS INT) AS unit_concept_id,
+                CAST(CASE WHEN d.days_supply > 0 THEN CAST(d.quantity AS DECIMAL(18,3)) / d.days_supply
+                          ELSE CAST(d.quantity AS DECIMAL(18,3)) END AS DECIMAL(18,3)) AS dose_value,
+                d.start_date AS s, coalesce(d.end_date, d.start_date + coalesce(d.days_supply, 1)) AS e
+         FROM drugs d JOIN ingr i ON i.descendant_concept_id = d.drug_concept_id
+         LEFT JOIN (SELECT drug_concept_id, coalesce(amount_unit_concept_id, numerator_unit_concept_id) AS unit
+                    FROM drug_strength QUALIFY row_number() OVER (PARTITION BY drug_concept_id
+                                                                  ORDER BY ingredient_concept_id) = 1) u
+           ON u.drug_concept_id = d.drug_concept_id
+         WHERE d.drug_concept_id <> 0 AND d.quantity > 0),
+       y AS (SELECT *, sum(CASE WHEN prev IS NULL OR s > prev + 1 THEN 1 ELSE 0 END)
+                         OVER (PARTITION BY person_id, drug_concept_id, unit_concept_id, dose_value ORDER BY s, e
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS era
+             FROM (SELECT *, lag(e) OVER (PARTITION BY person_id, drug_concept_id, unit_concept_id, dose_value
+                                          ORDER BY s, e) AS prev FROM x))
+       SELECT person_id, drug_concept_id, unit_concept_id, dose_value, min(s) AS dose_era_start_date,
+              max(e) AS dose_era_end_date
+       FROM y GROUP BY person_id, drug_concept_id, unit_concept_id, dose_value, era"""
+)
+
+MEDICATION_ADHERENCE_REPORT_SQL = drug_query(
+    """SELECT p.person_id, p.ingredient_concept_id, c.concept_name AS ingredient_name, count(*) AS eras,
+         CAST(sum(p.drug_exposure_count) AS BIGINT) AS fills, avg(p.pdc) AS mean_pdc,
+         count(*) FILTER (WHERE p.pdc < 80) AS non_adherent_eras
+       FROM pdc p LEFT JOIN concept c ON c.concept_id = p.ingredient_concept_id GROUP BY 1, 2, 3""",
+    "adherence",
+)
+
+_SHIFT_VOCABS = {
+    "Condition": ("ICD9CM", "ICD10CM"),
+    "Observation": ("ICD9CM", "ICD10CM", "CPT4", "HCPCS"),
+    "Procedure": ("ICD9Proc", "ICD10PCS", "CPT4", "HCPCS"),
+}
+_DX_LIST = ("[principal_diagnosis_code, admitting_diagnosis_code, first_icd_9cm_or_icd_10cm, "
+            "second_icd_9cm_or_icd_10cm, third_icd_9cm_or_icd_10cm, fourth_icd_9cm_or_icd_10cm, fifth_icd_9cm_or_icd_10cm]")
+_PX_LIST = ("[icd_9cm_or_icd_10cm_principal, first_icd_9cm_or_icd_10cm_1, second_icd_9cm_or_icd_10cm_1, "
+            "third_icd_9cm_or_icd_10cm_1, fourth_icd_9cm_or_icd_10cm_1]")
+
+RECOVER_SHIFTED_CODES_SQL = cdm_query(
+    " UNION ALL ".join(
+        f"""SELECT row_id, bill_id, '{d}' AS domain, code FROM shifted
+            WHERE code IN (SELECT concept_code FROM concept WHERE domain_id = '{d}' AND vocabulary_id IN ({_in(v)}))
+              AND NOT coalesce(list_contains({_PX_LIST if d == "Procedure" else _DX_LIST}, code), false)"""
+        for d, v in _SHIFT_VOCABS.items()
+    )
+)
+
+BILLING_KPIS_SQL = cdm_query(
+    f"""SELECT b.bills, b.charged, b.paid, 100.0 * CAST(b.paid AS DOUBLE) / CAST(b.charged AS DOUBLE) AS paid_pct,
+         r.opioid_pct, p.persons
+       FROM (SELECT count(*) AS bills, CAST(sum({money_text("total_charge_per_bill")}) AS DECIMAL(38,2)) AS charged,
+                    CAST(sum({money_text("total_amount_paid_per_bill")}) AS DECIMAL(38,2)) AS paid FROM bill_headers) b,
+            (SELECT 100.0 * count(*) FILTER (WHERE {" OR ".join(f"contains(upper(coalesce(drug_name, '')), '{w.upper()}')" for w in OPIOID_WORDS + ("tapentadol",))})
+                    / count(*) AS opioid_pct FROM bill_lines WHERE claim_type = 'pharmacy') r,
+            (SELECT count(DISTINCT person_key) AS persons FROM h) p"""
+)
+
+INGEST_CLAIM_FEEDS_SQL = """
+SELECT row_id, claim_type, period, bill_id, line_number, service_line_from_date, hcpcs_line_procedure_billed,
+       ndc_billed_code, total_amount_paid_per_line FROM bill_lines
+"""
+
+REPLACE_CURRENT_SNAPSHOT_SQL = """
+SELECT row_id, claim_type, bill_id, updated_at FROM bill_lines WHERE period = 'current'
+"""
+
+EXTRACT_COHORT_SQL = """
+WITH cohort AS (
+  SELECT patient_account_number AS account FROM bill_headers
+  WHERE patient_account_number IS NOT NULL AND patient_account_number <> ''
+  GROUP BY 1 ORDER BY count(*) * count(DISTINCT claim_type) DESC, count(*) DESC, count(DISTINCT claim_type) DESC,
+           account DESC LIMIT 500)
+SELECT row_id, claim_type, period, bill_id FROM bill_lines
+WHERE bill_id IN (SELECT bill_id FROM bill_headers WHERE patient_account_number IN (SELECT account FROM cohort)
+                  AND bill_id IS NOT NULL)
+"""
+
+LOAD_VOCABULARY_SQL = """
+SELECT concept_id, concept_name, domain_id, vocabulary_id, concept_class_id, standard_concept, concept_code,
+       invalid_reason FROM concept
+"""
+
+_CARE_LOC = """(SELECT care_site_key AS care_site_id, min(facility_location_key) AS location_id FROM h GROUP BY 1)"""
+
+FACILITY_CONCENTRATION_SQL = cdm_query(
+    f"""SELECT l.city, l.state, count(DISTINCT cs.care_site_id) AS facilities
+       FROM {_CARE_LOC} cs JOIN location l ON l.location_id = cs.location_id WHERE l.city IS NOT NULL
+       GROUP BY 1, 2 ORDER BY facilities DESC, city, state LIMIT 15"""
+)
+
+FACILITY_RATIO_SQL = cdm_query(
+    f"""SELECT p.city, p.state, p.locations, coalesce(f.facilities, 0) AS facilities,
+         CASE WHEN coalesce(f.facilities, 0) > 0 THEN round(p.locations / f.facilities, 1) END AS locations_per_facility
+       FROM (SELECT city, state, count(*) AS locations FROM location WHERE city IS NOT NULL GROUP BY 1, 2) p
+       LEFT JOIN (SELECT l.city, l.state, count(DISTINCT cs.care_site_id) AS facilities FROM {_CARE_LOC} cs
+                  JOIN location l ON l.location_id = cs.location_id WHERE l.city IS NOT NULL GROUP BY 1, 2) f
+         ON f.city = p.city AND f.state = p.state
+       WHERE p.locations >= 50 ORDER BY locations_per_facility DESC NULLS LAST, p.city, p.state LIMIT 15"""
+)
+
+REFERENCE.update(
+    {
+        "admission_timestamps": ADMISSION_TIMESTAMPS_SQL,
+        "cdm_dose_era": CDM_DOSE_ERA_SQL,
+        "medication_adherence_report": MEDICATION_ADHERENCE_REPORT_SQL,
+        "recover_shifted_codes": RECOVER_SHIFTED_CODES_SQL,
+        "billing_kpis": BILLING_KPIS_SQL,
+        "ingest_claim_feeds": INGEST_CLAIM_FEEDS_SQL,
+        "replace_current_snapshot": REPLACE_CURRENT_SNAPSHOT_SQL,
+        "extract_cohort": EXTRACT_COHORT_SQL,
+        "load_vocabulary": LOAD_VOCABULARY_SQL,
+        "facility_concentration": FACILITY_CONCENTRATION_SQL,
+        "facility_ratio": FACILITY_RATIO_SQL,
+    }
+)
