@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsmith.operators.quality import audit_not_null, audit_references, audit_unique
+from claimsmith.operators.quality import audit_references
 from claimsmith.plans import eras
 from claimsmith.plans.cdm import ClaimsModel
 
@@ -190,6 +190,32 @@ def cdm_tables(m: ClaimsModel) -> dict:
     }
 
 
+def audit_declared(stored: dict) -> list:
+    """Run every declared unique and not-null test in one combined job: one
+    aggregate row per table (rows missing a required value; non-NULL and
+    distinct counts of each unique column), gathered as one small result."""
+    checks = []
+    for name, cols in CDM_TABLES.items():
+        t = stored[name]
+        required = [c["name"] for c in cols if c["required"]]
+        unique = [c["name"] for c in cols if c["unique"]]
+        missing = F.count_if(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required])) if required else F.lit(0)
+        aggs = [missing.cast("bigint").alias("missing")]
+        dupes = F.lit(0).cast("bigint")
+        for u in unique:
+            dupes = dupes + (F.count(u) - F.count_distinct(u))
+        aggs.append(dupes.cast("bigint").alias("dupes"))
+        checks.append(t.agg(*aggs).select(F.lit(name).alias("table_name"), "missing", "dupes"))
+    found = reduce(lambda a, b: a.unionByName(b), checks).where("missing > 0 OR dupes > 0").collect()
+    out = []
+    for r in found:
+        if r.dupes:
+            out.append(f"{r.table_name}: {r.dupes} repeated values in a unique column")
+        if r.missing:
+            out.append(f"{r.table_name}: {r.missing} rows missing a required value")
+    return out
+
+
 class AuditFailure(RuntimeError):
     """A declared unique or not-null test failed on a stored CDM table."""
 
@@ -203,17 +229,7 @@ def materialize_cdm(spark: SparkSession, m: ClaimsModel, out_dir: str, fail_on_r
     for name, df in tables.items():
         conform_cdm(df, name).write.mode("overwrite").parquet(f"{out_dir}/{name}")
     stored = {name: spark.read.parquet(f"{out_dir}/{name}") for name in tables}
-    problems = []
-    for name, cols in CDM_TABLES.items():
-        t = stored[name]
-        for c in cols:
-            if c["unique"] and audit_unique(t, c["name"]).limit(1).count():
-                problems.append(f"{name}.{c['name']} is not unique")
-        required = [c["name"] for c in cols if c["required"]]
-        if required:
-            t2 = t.withColumn("_row", F.lit(None).cast("string"))
-            if audit_not_null(t2, required, "_row").limit(1).count():
-                problems.append(f"{name} has NULL in a required column")
+    problems = audit_declared(stored)
     if problems:
         raise AuditFailure("; ".join(problems))
     refs = []
