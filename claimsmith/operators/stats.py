@@ -2,27 +2,69 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_percentiles(df: DataFrame, group_cols, value_col: str, probs, names) -> DataFrame:
-    """Exact, linearly interpolated percentiles per group.
+def exact_percentiles(
+    df: DataFrame, group_cols, value_col: str, probs, names, buckets: int = 512, accuracy: int = 10000
+) -> DataFrame:
+    """Exact, linearly interpolated percentiles per group, without holding a
+    group's values in one task.
 
-    Values are first counted per (group, value), so a group's aggregation
-    buffer grows with its number of distinct values, not its rows; the
-    weighted ``percentile`` then runs on the compacted counts.  Partial
-    aggregation happens map-side before the shuffle.
+    Rows are first counted per (group, value).  Approximate cut points per
+    group split the distinct values into about ``buckets`` value ranges;
+    exact per-bucket counts locate the range holding each wanted rank, and
+    only those ranges are ranked.  The cut points only steer the search, so
+    the answer is exact whatever their accuracy.
     """
-    group_cols = list(group_cols)
-    counted = (
-        df.where(F.col(value_col).isNotNull())
-        .groupBy(*group_cols, value_col)
-        .agg(F.count(F.lit(1)).alias("_freq"))
+    g = list(group_cols)
+    v = value_col
+    counted = df.where(F.col(v).isNotNull()).groupBy(*g, v).agg(F.count(F.lit(1)).alias("_f"))
+    cut_probs = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
+    cuts = counted.groupBy(*g).agg(F.percentile_approx(v, cut_probs, accuracy).alias("_cuts"))
+    b = counted.join(cuts, g).withColumn("_b", F.size(F.filter("_cuts", lambda x: x < F.col(v)))).drop("_cuts")
+    counts = b.groupBy(*g, "_b").agg(F.sum("_f").alias("_bn"))
+    before = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.withColumns(
+        {
+            "_start": F.coalesce(F.sum("_bn").over(before), F.lit(0)),
+            "_n": F.sum("_bn").over(Window.partitionBy(*g)),
+        }
     )
-    pct = F.percentile(F.col(value_col).cast("double"), F.array(*[F.lit(float(p)) for p in probs]), F.col("_freq"))
-    out = counted.groupBy(*group_cols).agg(pct.alias("_pcts"))
-    return out.select(*group_cols, *[F.col("_pcts")[i].alias(n) for i, n in enumerate(names)])
+    # Two ranks (0-based) per wanted percentile: floor and ceiling of (n - 1) p.
+    wanted = F.array(
+        *[
+            F.struct(F.lit(k).alias("k"), F.lit(float(p)).alias("p"), F.lit(side).alias("side"))
+            for k, p in enumerate(probs)
+            for side in (0, 1)
+        ]
+    )
+    ranks = (
+        counts.select(*g, "_n").distinct()
+        .select(*g, "_n", F.explode(wanted).alias("_w"))
+        .withColumn("_h", (F.col("_n") - 1) * F.col("_w.p"))
+        .withColumn("_rank", F.least(F.floor("_h") + F.col("_w.side"), F.col("_n") - 1).cast("bigint"))
+    )
+    located = ranks.join(counts.select(*g, "_b", "_start", "_bn"), g).where(
+        (F.col("_rank") >= F.col("_start")) & (F.col("_rank") < F.col("_start") + F.col("_bn"))
+    )
+    needed = located.select(*g, "_b").distinct()
+    inside = b.join(needed, [*g, "_b"], "left_semi")
+    w = Window.partitionBy(*g, "_b").orderBy(v).rowsBetween(Window.unboundedPreceding, 0)
+    inside = inside.withColumn("_cum", F.sum("_f").over(w)).join(counts.select(*g, "_b", "_start"), [*g, "_b"])
+    inside = inside.withColumns({"_hi": F.col("_start") + F.col("_cum"), "_lo": F.col("_start") + F.col("_cum") - F.col("_f")})
+    hits = located.join(inside.select(*g, "_b", v, "_lo", "_hi"), [*g, "_b"]).where(
+        (F.col("_rank") >= F.col("_lo")) & (F.col("_rank") < F.col("_hi"))
+    )
+    per = hits.groupBy(*g, F.col("_w.k").alias("_pk")).agg(
+        F.max(F.when(F.col("_w.side") == 0, F.col(v).cast("double"))).alias("_a"),
+        F.max(F.when(F.col("_w.side") == 1, F.col(v).cast("double"))).alias("_z"),
+        F.max(F.col("_h") - F.floor("_h")).alias("_frac"),
+    )
+    per = per.withColumn("_val", F.col("_a") + F.col("_frac") * (F.col("_z") - F.col("_a")))
+    out = per.groupBy(*g).agg(*[F.max(F.when(F.col("_pk") == k, F.col("_val"))).alias(n) for k, n in enumerate(names)])
+    return out
 
 
 def sum_decimal(c) -> F.Column:

@@ -257,3 +257,21 @@ def test_audits_find_offenders(spark):
     assert sorted(map(tuple, audit_not_null(df, ["x", "y"]).collect())) == [("a", "x"), ("a", "y")]
     parent = spark.createDataFrame([("1",)], "k string")
     assert sorted(r.row_id for r in audit_references(df, ["x"], parent, ["k"]).collect()) == ["b"]
+
+
+def test_exact_percentiles_match_linear_interpolation(spark):
+    import numpy as np
+
+    from claimsmith.operators.stats import exact_percentiles
+
+    rnd = random.Random(5)
+    rows = [("hot", float(rnd.randrange(0, 300))) for _ in range(3000)]
+    rows += [("small", float(v)) for v in (5, 1, 3)] + [("one", 7.0), ("ties", 2.0), ("ties", 2.0), ("nul", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = [0.25, 0.5, 0.75, 0.95]
+    got = {r.g: (r.a, r.b, r.c, r.d) for r in exact_percentiles(df, ["g"], "v", probs, ["a", "b", "c", "d"], buckets=7).collect()}
+    for g in ("hot", "small", "one", "ties"):
+        vals = [v for k, v in rows if k == g and v is not None]
+        want = tuple(float(np.percentile(vals, 100 * p)) for p in probs)
+        assert all(abs(x - y) < 1e-9 for x, y in zip(got[g], want)), (g, got[g], want)
+    assert "nul" not in got
