@@ -51,7 +51,7 @@ def overview_kpis(person, visits, conditions, provider, care_site, payer_plan_pe
     ]
     out = parts[0]
     for p in parts[1:]:
-        out = out.crossJoin(p)
+        out = out.crossJoin(F.broadcast(p))
     return out
 
 
@@ -154,7 +154,7 @@ def delay_headlines(visit_delays: DataFrame, procedure_delays: DataFrame, drug_d
         share = delays.agg(F.round(100.0 * F.count_if(F.col("delay") <= within) / _count(), 1).alias("share_within"))
         bucket_mean = delay_buckets(delays, edges).agg(F.median("avg_days").alias("median_of_bucket_means"))
         med = exact_percentiles(delays.withColumn("_k", F.lit(1)), ["_k"], "delay", [0.5], ["median_days"]).drop("_k")
-        part = share.crossJoin(bucket_mean).crossJoin(med).select(
+        part = share.crossJoin(F.broadcast(bucket_mean)).crossJoin(F.broadcast(med)).select(
             F.lit(kind).alias("kind"), "share_within", "median_of_bucket_means",
             F.col("median_days").cast("double").alias("median_days"),
         )
@@ -280,7 +280,7 @@ def condition_cooccurrence(conditions: DataFrame, concept: DataFrame, years=None
     seeds = support.orderBy(F.desc("sup"), F.asc("name")).limit(seed_names).select("name")
     seed_top = top_pairs(seeds).orderBy(F.desc("patients"), "a", "b").limit(n)
     bound = seed_top.agg(F.when(_count() >= n, F.min("patients")).otherwise(F.lit(1)).alias("bound"))
-    frequent = support.crossJoin(bound).where(F.col("sup") >= F.col("bound")).select("name")
+    frequent = support.crossJoin(F.broadcast(bound)).where(F.col("sup") >= F.col("bound")).select("name")
     return top_pairs(frequent).orderBy(F.desc("patients"), F.asc("a"), F.asc("b")).limit(n)
 
 
@@ -326,7 +326,7 @@ def cost_summary(bills: DataFrame) -> DataFrame:
         F.avg(F.col("total_charge").cast("double")).alias("mean_charge"),
     )
     med = exact_percentiles(bills.withColumn("_k", F.lit(1)), ["_k"], "total_charge", [0.5], ["median_charge"]).drop("_k")
-    out = agg.crossJoin(med)
+    out = agg.crossJoin(F.broadcast(med))
     return out.select(
         "bills", "total_charged", "total_paid", "mean_charge", "median_charge",
         (100.0 * F.col("total_paid").cast("double") / F.col("total_charged").cast("double")).alias("paid_pct"),
@@ -502,7 +502,7 @@ def provider_volume(visits: DataFrame, provider: DataFrame, person: DataFrame, y
     )
     top = pp.orderBy(F.desc("patients"), F.desc("visits"), F.asc("provider_id")).limit(n)
     persons = person.agg(_count().alias("_persons"))
-    out = top.crossJoin(persons)
+    out = top.crossJoin(F.broadcast(persons))
     return out.select(
         "provider_id", "provider_name", "patients", "visits",
         F.round(F.col("visits") / F.col("patients"), 1).alias("visits_per_patient"),
@@ -514,7 +514,7 @@ def provider_concentration(visits: DataFrame, person: DataFrame, years=None, top
     pp = provider_patients(visits, years).orderBy(F.desc("patients"), F.asc("provider_id")).limit(top)
     s = pp.agg(F.coalesce(F.sum("patients"), F.lit(0)).cast("bigint").alias("top5_patients"))
     persons = person.agg(_count().alias("persons"))
-    out = s.crossJoin(persons)
+    out = s.crossJoin(F.broadcast(persons))
     return out.withColumn("share_pct", 100.0 * F.col("top5_patients") / F.col("persons"))
 
 

@@ -316,7 +316,7 @@ def billing_kpis(headers: DataFrame, lines: DataFrame) -> DataFrame:
         (100.0 * F.count_if(raw_opioid_flag("drug_name")) / F.count(F.lit(1))).alias("opioid_pct")
     )
     persons = derive_entity_keys(headers).agg(F.count_distinct("person_key").alias("persons"))
-    out = h.crossJoin(rx).crossJoin(persons)
+    out = h.crossJoin(F.broadcast(rx)).crossJoin(F.broadcast(persons))
     return out.select(
         "bills", "charged", "paid",
         (100.0 * F.col("paid").cast("double") / F.col("charged").cast("double")).alias("paid_pct"),
