@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from claimsmith.operators import cohort
-from claimsmith.operators.intervals import assign_eras
+from claimsmith.operators.intervals import merge_intervals
 from claimsmith.operators.keys import derive_entity_keys, repair_shifted_names
 from claimsmith.operators.numbering import dense_id_map, number_rows
 from claimsmith.operators.quality import audit_not_null, audit_references, audit_unique
@@ -192,35 +192,50 @@ def test_routing_and_standard_mapping(spark):
     assert m["M55"] == (40, 0)
 
 
-def _brute_eras(intervals, gap):
-    out, cur = [], None
-    for s, e in sorted(intervals):
-        if cur is None or s > cur[1] + gap:
-            cur = [s, e, 1]
+def _brute_eras(rows, gap, mode):
+    """Row-at-a-time statement of the era rule: rows (s, e, tie, v) of one
+    key in (s, e, tie) order; returns sorted (start, end, rows, sum of v)."""
+    out, cur, reach, last = [], None, None, None
+    for s, e, _, v in sorted(rows, key=lambda r: r[:3]):
+        prev = reach if mode == "reach" else last
+        if prev is None or s > prev + gap:
+            cur = [s, e, 0, 0]
             out.append(cur)
-        else:
-            cur[1], cur[2] = max(cur[1], e), cur[2] + 1
+        cur[1], cur[2], cur[3] = max(cur[1], e), cur[2] + 1, cur[3] + v
+        reach = e if reach is None else max(reach, e)
+        last = e
     return sorted(tuple(x) for x in out)
 
 
-def test_interval_merge_matches_brute_force_across_chunks(spark):
+def _era_rows(rnd, n, span, width, low_share):
+    rows = []
+    for i in range(n):
+        s = rnd.randrange(0, span)
+        # Some rows end before they start, as dirty fills do.
+        e = s - rnd.randrange(1, 60) if rnd.random() < low_share else s + rnd.randrange(0, width)
+        rows.append((s, e, i, rnd.randrange(0, 5)))
+    return rows
+
+
+def test_interval_merge_matches_brute_force(spark):
     rnd = random.Random(11)
-    rows, truth = [], {}
-    for key in range(6):
-        ivs = []
-        for i in range(120 if key == 0 else 15):
-            s = rnd.randrange(0, 900)
-            e = s + rnd.randrange(0, 40)
-            ivs.append((s, e))
-            rows.append((key, i, day(s), day(e)))
-        truth[key] = _brute_eras(ivs, 30)
-    df = spark.createDataFrame(rows, "k int, id int, s date, e date")
-    e = assign_eras(df, ["k"], "s", "e", 30, ["id"], chunk_days=7)
-    got = e.groupBy("k", "era").agg(F.min("s").alias("s"), F.max("e").alias("e"), F.count(F.lit(1)).alias("n")).collect()
-    by_key = {}
-    for r in got:
-        by_key.setdefault(r.k, []).append(((r.s - D0).days, (r.e - D0).days, r.n))
-    assert {k: sorted(v) for k, v in by_key.items()} == truth
+    data = {0: _era_rows(rnd, 400, 300, 40, 0.1)}  # hot key, many rows per start day
+    for key in range(1, 8):
+        data[key] = _era_rows(rnd, 15, 120, 30, 0.3 if key % 2 else 0.0)
+    data[8] = [(5, 1, 0, 1), (5, 2, 1, 1), (5, 3, 2, 1)]  # one day, every row ends early
+    data[9] = [(5, 9, 0, 1), (5, 9, 1, 2), (5, 9, 1, 2)]  # repeated rows
+    data[None] = [(0, 3, 0, 1), (2, 1, 1, 1), (50, 60, 2, 1)]
+    flat = [(k, t, day(s), day(e), v) for k, rows in data.items() for s, e, t, v in rows]
+    flat.append((1, 99, None, day(3), 1))  # no start: in no era
+    df = spark.createDataFrame(flat, "k int, id int, s date, e date, v int")
+    for mode in ("reach", "previous"):
+        for gap in (0, 1, 30):
+            got = merge_intervals(df, ["k"], "s", "e", gap, ["id"], mode=mode, sums=["v"]).collect()
+            by_key = {}
+            for r in got:
+                by_key.setdefault(r.k, []).append(((r.era_start - D0).days, (r.era_end - D0).days, r.rows, r.v))
+            want = {k: _brute_eras(rows, gap, mode) for k, rows in data.items()}
+            assert {k: sorted(v) for k, v in by_key.items()} == want, (mode, gap)
 
 
 def test_episodes_eras_and_pdc(spark):
@@ -243,11 +258,8 @@ def test_episodes_eras_and_pdc(spark):
 def test_dose_era_compares_with_previous_fill(spark):
     rows = [(1, 1, day(0), day(100)), (2, 1, day(10), day(20)), (3, 1, day(30), day(40))]
     df = spark.createDataFrame(rows, "id long, p long, s date, e date")
-    e = assign_eras(df, ["p"], "s", "e", 1, ["id"], mode="previous", chunk_days=15)
-    got = sorted(
-        ((r.s - D0).days, (r.e - D0).days)
-        for r in e.groupBy("era").agg(F.min("s").alias("s"), F.max("e").alias("e")).collect()
-    )
+    e = merge_intervals(df, ["p"], "s", "e", 1, ["id"], mode="previous")
+    got = sorted(((r.era_start - D0).days, (r.era_end - D0).days) for r in e.collect())
     assert got == [(0, 100), (30, 40)]
 
 
