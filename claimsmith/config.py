@@ -40,12 +40,18 @@ def partitions(spark: SparkSession) -> int:
 def materialize(df):
     """Store an intermediate once and cut its lineage.
 
-    With a shared checkpoint folder the rows are written there (reliable
-    checkpoint), so a lost executor never forces a rebuild from raw feeds.
-    Without one the rows are persisted in memory and on local disk.
+    With a shared checkpoint folder the rows are written there as Parquet
+    (a fresh sub-folder per call) and read back: the plan runs once, a lost
+    executor never forces a rebuild from raw feeds, and later reads prune
+    columns and push filters into the scan.  Without one the rows are
+    persisted in memory and on local disk.
     """
     from pyspark import StorageLevel
 
-    if shared_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    base = shared_dir(spark)
+    if base:
+        path = f"{base}/claimsmith-steps/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
