@@ -53,5 +53,5 @@ def materialize(df):
     if base:
         path = f"{base}/claimsmith-steps/{uuid.uuid4().hex}"
         df.write.parquet(path)
-        return spark.read.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
     return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsmith.plans import trends
-from claimsmith.sources.tables import read_headers, read_lines, read_table, read_vocabulary
+from claimsmith.sources.tables import drop_redelivered, read_headers, read_lines, read_table, read_vocabulary
 
 
 # ---------------------------------------------------------------- raw trends
@@ -719,7 +719,7 @@ def unpivot_code_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 def recover_shifted_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     from claimsmith.plans.cdm import recover_shifted_codes as recover
 
-    h = read_headers(spark, data_dir).dropDuplicates(["row_id"])
+    h = drop_redelivered(read_headers(spark, data_dir))
     c = read_vocabulary(spark, data_dir).concept
     parts = [recover(h, c, d).select("row_id", "bill_id", "domain", "code") for d in ("Condition", "Procedure", "Observation")]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
@@ -762,9 +762,9 @@ def route_codes_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     from claimsmith.operators.vocab import route_codes_by_domain as route
 
     c = read_vocabulary(spark, data_dir).concept
-    dx = diagnosis_slots(read_headers(spark, data_dir).dropDuplicates(["row_id"]), ["row_id"])
+    dx = diagnosis_slots(drop_redelivered(read_headers(spark, data_dir)), ["row_id"])
     dx = route(dx, c, ("ICD9CM", "ICD10CM")).select("row_id", "slot", "code", "domain_id")
-    lines = read_lines(spark, data_dir).dropDuplicates(["row_id"]).select(
+    lines = drop_redelivered(read_lines(spark, data_dir), ["hcpcs_line_procedure_billed"]).select(
         "row_id", F.lit("line").alias("slot"), F.col("hcpcs_line_procedure_billed").alias("code")
     ).where(F.col("code").isNotNull())
     lx = route(lines, c, ("CPT4", "HCPCS")).select("row_id", "slot", "code", "domain_id")

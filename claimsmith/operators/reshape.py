@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimsmith.functions.parse import midnight, parse_clock, parse_date
 from claimsmith.functions.sqltext import date_text
+from claimsmith.sources.tables import drop_redelivered
 
 DIAGNOSIS_SLOTS = ("first", "second", "third", "fourth", "fifth")
 INST_DIAGNOSIS_SLOTS = (
@@ -76,7 +77,7 @@ def procedure_slots(headers: DataFrame, keep=()) -> DataFrame:
 def unpivot_code_slots(headers: DataFrame) -> DataFrame:
     """Diagnosis and procedure slots of each distinct header row as rows of
     (row_id, bill_id, kind, slot, code)."""
-    h = headers.dropDuplicates(["row_id"])
+    h = drop_redelivered(headers)
     dx = diagnosis_slots(h, ["row_id", "bill_id"]).withColumn("kind", F.lit("diagnosis"))
     px = procedure_slots(h, ["row_id", "bill_id"]).withColumn("kind", F.lit("procedure"))
     cols = ["row_id", "bill_id", "kind", "slot", "code"]
@@ -102,7 +103,7 @@ def line_dates(lines_with_header: DataFrame) -> DataFrame:
 def resolve_service_dates(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Start and end date of every line that has a header of the same claim
     type, period and bill; a line meets each matching header row."""
-    h = headers.dropDuplicates(["row_id"]).select(
+    h = drop_redelivered(headers, ["claim_type", "period", "bill_id", "reporting_period_end_date"]).select(
         "claim_type", "period", "bill_id", parse_date("reporting_period_end_date").alias("period_end")
     )
     j = lines.join(h, ["claim_type", "period", "bill_id"])

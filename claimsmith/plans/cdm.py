@@ -36,7 +36,7 @@ from claimsmith.operators.reshape import (
     procedure_slots,
 )
 from claimsmith.functions.sqltext import REPAIRED_HEADERS, valid_npi
-from claimsmith.sources.tables import Vocabulary
+from claimsmith.sources.tables import Vocabulary, drop_redelivered
 
 
 def _by_claim_type(mapping: dict, col: str = "claim_type") -> F.Column:
@@ -64,7 +64,7 @@ class ClaimsModel:
     def headers(self) -> DataFrame:
         """Distinct header rows with repaired names, entity keys and the
         parsed fields every builder uses."""
-        h = with_entity_keys(self.raw_headers.dropDuplicates(["row_id"]))
+        h = with_entity_keys(drop_redelivered(self.raw_headers))
         return h.withColumns(
             {
                 "bill_key": bigint_text("bill_id"),
@@ -102,7 +102,7 @@ class ClaimsModel:
             "visit_occurrence_id", "type_concept_id",
         )
         one = _first_by(slim, ["claim_type", "period", "bill_id"], ["header_row_id"])
-        lines = self.raw_lines.dropDuplicates(["row_id"])
+        lines = drop_redelivered(self.raw_lines)
         j = line_dates(lines.join(one, ["claim_type", "period", "bill_id"]))
         j = j.withColumn("detail_key", md5_key("bill_id", "row_id"))
         ids = dense_id_map(j.select("detail_key"), "detail_key", "visit_detail_id").withColumnRenamed(

@@ -30,6 +30,20 @@ def as_text(df: DataFrame, columns) -> DataFrame:
     return df.select(*cols, *extra)
 
 
+def drop_redelivered(df: DataFrame, columns=None) -> DataFrame:
+    """Remove re-delivered copies of feed rows.
+
+    Rows of a header or line feed that share a ``row_id`` are exact copies,
+    so a whole-row ``distinct`` removes them: a hash aggregation, partial on
+    the map side, where a first-row-per-id choice would sort the wide rows
+    twice.  With ``columns`` only ``row_id`` and those columns are kept,
+    which narrows the shuffle to what the caller reads.
+    """
+    if columns is not None:
+        df = df.select("row_id", *[c for c in columns if c != "row_id"])
+    return df.distinct()
+
+
 def read_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_text(read_table(spark, data_dir, "bill_headers"), HEADER_COLUMNS)
 

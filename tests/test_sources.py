@@ -152,3 +152,20 @@ def test_stream_upsert_survives_restart_and_replay(spark):
     before = store.current_version(spark, root)
     apply_batch(root)(_lines(spark, [("a", "9")]), 0)
     assert store.current_version(spark, root) == before
+
+
+def test_drop_redelivered_keeps_one_copy_per_row_id(spark):
+    from claimsmith.sources.tables import drop_redelivered
+
+    rows = [
+        ("r1", "7", "a"), ("r1", "7", "a"), ("r1", "7", "a"),  # one row delivered three times
+        ("r2", "7", None), ("r2", "7", None),
+        ("r3", "8", "b"),
+        ("r4", "8", "b"),  # another row with the same values but its own id
+    ]
+    df = spark.createDataFrame(rows, "row_id string, bill_id string, code string")
+    got = sorted(tuple(r) for r in drop_redelivered(df).collect())
+    assert got == [("r1", "7", "a"), ("r2", "7", None), ("r3", "8", "b"), ("r4", "8", "b")]
+    narrow = drop_redelivered(df, ["bill_id"])
+    assert narrow.columns == ["row_id", "bill_id"]
+    assert sorted(tuple(r) for r in narrow.collect()) == [("r1", "7"), ("r2", "7"), ("r3", "8"), ("r4", "8")]
