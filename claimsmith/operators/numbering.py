@@ -53,36 +53,32 @@ def number_rows(
 
     Identical rows are first collapsed into (row, multiplicity) with map-side
     partial aggregation, so a group of copies holding a large share of the
-    table costs one row.  Distinct rows are hashed into buckets and numbered
-    by the running sum of multiplicities; each row's id range is then cut
-    into pieces of at most ``chunk`` ids, the pieces are spread over tasks,
-    and only then expanded back into rows.  Ids among copies of one row are
-    interchangeable, so the table is the same on every run.
+    table costs one row.  Each multiplicity is cut into pieces of at most
+    ``chunk`` copies, and pieces are hashed into buckets together with their
+    piece number, so the copies of a hot row spread over many buckets.
+    Pieces are numbered by the running sum of their sizes within a bucket
+    plus the bucket's offset, then expanded back into rows where they are.
+    Ids among copies of one row are interchangeable, so the table is the same
+    on every run.
     """
     nb = buckets or partitions(df.sparkSession)
     cols = list(df.columns)
     order_cols = list(order_cols or cols)
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
-    b = counted.withColumn("_b", F.pmod(F.xxhash64(*order_cols, *cols), F.lit(nb)))
-    w = Window.partitionBy("_b").orderBy(*[F.col(c).asc_nulls_first() for c in order_cols + cols])
-    local = b.withColumn("_end", F.sum("_m").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    totals = b.groupBy("_b").agg(F.sum("_m").alias("_n"))
+    pieces = counted.withColumn(
+        "_k", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_m") - 1) / chunk).cast("bigint")))
+    ).withColumn("_pm", F.least(F.lit(chunk).cast("bigint"), F.col("_m") - F.col("_k") * chunk))
+    b = pieces.withColumn("_b", F.pmod(F.xxhash64(*order_cols, *cols, "_k"), F.lit(nb)))
+    w = Window.partitionBy("_b").orderBy(*[F.col(c).asc_nulls_first() for c in order_cols + cols], "_k")
+    local = b.withColumn("_end", F.sum("_pm").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    totals = b.groupBy("_b").agg(F.sum("_pm").alias("_n"))
+    # At most one row per bucket, so a single-partition running sum is cheap.
     running = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_b", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_off"))
     ranged = local.join(F.broadcast(offsets), "_b").withColumn(
-        "_first", F.col("_off") + F.col("_end") - F.col("_m") + 1
-    )
-    pieces = ranged.withColumn(
-        "_k", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_m") - 1) / chunk).cast("bigint")))
-    )
-    pieces = pieces.withColumns(
-        {
-            "_lo": F.col("_first") + F.col("_k") * chunk,
-            "_hi": F.least(F.col("_first") + F.col("_m") - 1, F.col("_first") + (F.col("_k") + 1) * chunk - 1),
-        }
+        "_first", F.col("_off") + F.col("_end") - F.col("_pm") + 1
     )
-    spread = pieces.repartition(nb, "_lo")
-    out = spread.withColumn(id_col, F.explode(F.sequence("_lo", "_hi")))
+    out = ranged.withColumn(id_col, F.explode(F.sequence("_first", F.col("_first") + F.col("_pm") - 1)))
     return out.select(*cols, id_col)
 
 

@@ -94,9 +94,12 @@ def test_number_rows_is_one_to_n(spark):
 
 def test_number_rows_splits_a_hot_group_of_copies(spark):
     rows = [(1, "hot")] * 250 + [(i, None) for i in range(30)]
-    out = number_rows(spark.createDataFrame(rows, "a int, b string"), "id", buckets=4, chunk=40).collect()
+    df = spark.createDataFrame(rows, "a int, b string")
+    out = number_rows(df, "id", buckets=4, chunk=40).collect()
     assert sorted(r.id for r in out) == list(range(1, 281))
     assert sum(1 for r in out if r.b == "hot") == 250
+    again = number_rows(df.repartition(3), "id", buckets=4, chunk=40).collect()
+    assert sorted(map(tuple, again), key=lambda r: r[2]) == sorted(map(tuple, out), key=lambda r: r[2])
 
 
 def test_admission_clock_text(spark):
