@@ -475,6 +475,10 @@ def top_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _dash().top_carriers(model(spark, data_dir).payer_plan_period)
 
 
+def top_carriers_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _dash().top_carriers_by_year(model(spark, data_dir).payer_plan_period)
+
+
 def opioid_rate_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     m = model(spark, data_dir)
     return _dash().opioid_rate_by_year(m.drug_exposure, m.vocab.concept)

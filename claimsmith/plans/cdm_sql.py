@@ -443,6 +443,20 @@ TOP_CARRIERS_SQL = cdm_query(
     "WHERE plan_source_value IS NOT NULL AND trim(plan_source_value) <> '' GROUP BY 1 "
     "ORDER BY patients DESC, policies DESC, carrier LIMIT 15"
 )
+_NAMED_PLANS = (
+    "FROM ppp WHERE plan_source_value IS NOT NULL AND trim(plan_source_value) <> '' "
+    "AND payer_plan_period_start_date IS NOT NULL"
+)
+TOP_CARRIERS_BY_YEAR_SQL = cdm_query(
+    "SELECT c.year, carrier, patients, policies, round(100.0 * patients / persons, 1) AS share_pct FROM ("
+    "SELECT year(payer_plan_period_start_date) AS year, plan_source_value AS carrier, "
+    "count(DISTINCT person_id) AS patients, count(*) AS policies, "
+    "row_number() OVER (PARTITION BY year(payer_plan_period_start_date) "
+    "ORDER BY count(DISTINCT person_id) DESC, count(*) DESC, plan_source_value) AS rk "
+    + _NAMED_PLANS + " GROUP BY 1, 2) c JOIN ("
+    "SELECT year(payer_plan_period_start_date) AS year, count(DISTINCT person_id) AS persons "
+    + _NAMED_PLANS + " GROUP BY 1) t ON c.year = t.year WHERE rk <= 15"
+)
 INJURY_TO_FIRST_VISIT_SQL = cdm_query(
     "SELECT " + _bucket("delay", ((1, "0-1 days"), (7, "2-7 days"), (14, "8-14 days"), (30, "15-30 days"),
                                   (90, "1-3 months"), (365, "3-12 months"), (None, "1+ year")))
@@ -507,6 +521,7 @@ REFERENCE = {
     "top_states": TOP_STATES_SQL,
     "top_employers": TOP_EMPLOYERS_SQL,
     "top_carriers": TOP_CARRIERS_SQL,
+    "top_carriers_by_year": TOP_CARRIERS_BY_YEAR_SQL,
     "injury_to_first_visit": INJURY_TO_FIRST_VISIT_SQL,
     "cost_summary": COST_SUMMARY_SQL,
     "charge_distribution": CHARGE_DISTRIBUTION_SQL,

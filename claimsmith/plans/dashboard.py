@@ -9,7 +9,7 @@ are broken the same way on every run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsmith.config import materialize
@@ -447,6 +447,26 @@ def top_carriers(payer_plan_period: DataFrame, n: int = 15) -> DataFrame:
     return agg.orderBy(F.desc("patients"), F.desc("policies"), F.asc("carrier")).limit(n)
 
 
+def top_carriers_by_year(payer_plan_period: DataFrame, n: int = 15) -> DataFrame:
+    """Per start year of the plan periods, the ``n`` plans covering the most
+    distinct persons, with their policies and their share of all persons
+    covered by a named plan that year.  The ranking window runs over one row
+    per (year, plan), so its groups are bounded by the number of plans."""
+    p = payer_plan_period.where(~blank("plan_source_value") & F.col("payer_plan_period_start_date").isNotNull())
+    p = p.select(
+        F.year("payer_plan_period_start_date").alias("year"), F.col("plan_source_value").alias("carrier"), "person_id"
+    )
+    agg = p.groupBy("year", "carrier").agg(F.count_distinct("person_id").alias("patients"), _count().alias("policies"))
+    w = Window.partitionBy("year").orderBy(F.desc("patients"), F.desc("policies"), F.asc("carrier"))
+    top = agg.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= n)
+    persons = p.groupBy("year").agg(F.count_distinct("person_id").alias("_persons"))
+    out = top.join(persons, "year")
+    return out.select(
+        "year", "carrier", "patients", "policies",
+        F.round(100.0 * F.col("patients") / F.col("_persons"), 1).alias("share_pct"),
+    )
+
+
 # -------------------------------------------------------------- prescribing
 
 def opioid_concepts(concept: DataFrame) -> DataFrame:
