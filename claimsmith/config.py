@@ -8,11 +8,9 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names for checkpoints, if any."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if path:
-        return path.rstrip("/")
-    path = spark.sparkContext.getCheckpointDir()
+    """The shared folder for checkpoints, if any: the one set on the running
+    context, else the one named by the session's settings."""
+    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     return path.rstrip("/") if path else None
 
 
@@ -40,18 +38,13 @@ def partitions(spark: SparkSession) -> int:
 def materialize(df):
     """Store an intermediate once and cut its lineage.
 
-    With a shared checkpoint folder the rows are written there as Parquet
-    (a fresh sub-folder per call) and read back: the plan runs once, a lost
-    executor never forces a rebuild from raw feeds, and later reads prune
-    columns and push filters into the scan.  Without one the rows are
-    persisted in memory and on local disk.
+    The rows are written as Parquet (a fresh sub-folder per call) under the
+    shared checkpoint folder, else under the warehouse folder, and read back:
+    the plan runs once, a lost executor never forces a rebuild from raw
+    feeds, and later reads prune columns and push filters into the scan.
     """
-    from pyspark import StorageLevel
-
     spark = df.sparkSession
-    base = shared_dir(spark)
-    if base:
-        path = f"{base}/claimsmith-steps/{uuid.uuid4().hex}"
-        df.write.parquet(path)
-        return spark.read.schema(df.schema).parquet(path)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    base = shared_dir(spark) or spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    path = f"{base}/claimsmith-steps/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
