@@ -1,8 +1,8 @@
 """Gap-free numbering 1..N without a single-partition window.
 
-A global ``row_number()`` runs on one task.  Instead rows are split into
-ordered buckets, numbered inside each bucket in parallel, and shifted by the
-running total of the (tiny) per-bucket counts, which is broadcast.
+Rows are stored once with an id that counts up within each partition; the
+running total of the rows of earlier partitions, one number for each, is then
+added.
 """
 
 from __future__ import annotations
@@ -10,76 +10,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimsmith.config import partitions
+from claimsmith.config import materialize
 
+_ROW_BITS = 33  # monotonically_increasing_id holds the row in these, the partition above
 
-def _offsets(bucketed: DataFrame) -> DataFrame:
-    counts = bucketed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
-    # At most one row per bucket, so a single-partition running sum is cheap.
-    running = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    return counts.select("_b", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_off"))
 
+def number_rows(df: DataFrame, id_col: str) -> DataFrame:
+    """Add ``id_col`` numbering every row 1..N in the order the partitions
+    hold them.  Nothing is shuffled or sorted."""
+    stored = materialize(df.withColumn("_at", F.monotonically_increasing_id()))
+    part, row = F.shiftright("_at", _ROW_BITS), F.col("_at").bitwiseAND((1 << _ROW_BITS) - 1)
+    counts = stored.groupBy(part.alias("_part")).agg((F.max(row) + 1).alias("_n"))
+    # One row for each partition, so a single-partition running sum is cheap.
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    numbered = stored.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+    return numbered.select(*df.columns, (F.col("_before") + row + 1).cast("bigint").alias(id_col))
 
-def _number(bucketed: DataFrame, order_cols, id_col: str) -> DataFrame:
-    w = Window.partitionBy("_b").orderBy(*order_cols)
-    local = bucketed.withColumn("_r", F.row_number().over(w))
-    out = local.join(F.broadcast(_offsets(bucketed)), "_b")
-    return out.withColumn(id_col, (F.col("_off") + F.col("_r")).cast("bigint")).drop("_b", "_r", "_off")
 
-
-def dense_id_map(keys: DataFrame, key_col: str, id_col: str = "id", buckets: int | None = None) -> DataFrame:
-    """Map each distinct non-NULL key to 1..N in ascending key order.
-
-    Bucket boundaries are approximate quantiles of the keys (one small
-    aggregate), so buckets are balanced whatever the key distribution.
-    """
-    nb = buckets or partitions(keys.sparkSession)
-    k = keys.select(key_col).where(F.col(key_col).isNotNull()).distinct()
-    if nb <= 1:
-        b = k.withColumn("_b", F.lit(0))
-    else:
-        probs = F.array(*[F.lit(i / nb) for i in range(1, nb)])
-        cuts = k.agg(F.percentile_approx(key_col, probs, 10000).alias("_cuts"))
-        b = k.crossJoin(F.broadcast(cuts)).withColumn(
-            "_b", F.size(F.filter("_cuts", lambda x: x < F.col(key_col)))
-        ).drop("_cuts")
-    return _number(b, [F.col(key_col)], id_col).select(F.col(key_col).alias("source_id"), id_col)
-
-
-def number_rows(
-    df: DataFrame, id_col: str, order_cols=None, buckets: int | None = None, chunk: int = 100_000
-) -> DataFrame:
-    """Add ``id_col`` numbering every row 1..N, in an open but repeatable order.
-
-    Identical rows are first collapsed into (row, multiplicity) with map-side
-    partial aggregation, so a group of copies holding a large share of the
-    table costs one row.  Each multiplicity is cut into pieces of at most
-    ``chunk`` copies, and pieces are hashed into buckets together with their
-    piece number, so the copies of a hot row spread over many buckets.
-    Pieces are numbered by the running sum of their sizes within a bucket
-    plus the bucket's offset, then expanded back into rows where they are.
-    Ids among copies of one row are interchangeable, so the table is the same
-    on every run.
-    """
-    nb = buckets or partitions(df.sparkSession)
-    cols = list(df.columns)
-    order_cols = list(order_cols or cols)
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
-    pieces = counted.withColumn(
-        "_k", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_m") - 1) / chunk).cast("bigint")))
-    ).withColumn("_pm", F.least(F.lit(chunk).cast("bigint"), F.col("_m") - F.col("_k") * chunk))
-    b = pieces.withColumn("_b", F.pmod(F.xxhash64(*order_cols, *cols, "_k"), F.lit(nb)))
-    w = Window.partitionBy("_b").orderBy(*[F.col(c).asc_nulls_first() for c in order_cols + cols], "_k")
-    local = b.withColumn("_end", F.sum("_pm").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    totals = b.groupBy("_b").agg(F.sum("_pm").alias("_n"))
-    # At most one row per bucket, so a single-partition running sum is cheap.
-    running = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_b", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_off"))
-    ranged = local.join(F.broadcast(offsets), "_b").withColumn(
-        "_first", F.col("_off") + F.col("_end") - F.col("_pm") + 1
-    )
-    out = ranged.withColumn(id_col, F.explode(F.sequence("_first", F.col("_first") + F.col("_pm") - 1)))
-    return out.select(*cols, id_col)
+def dense_id_map(keys: DataFrame, key_col: str, id_col: str = "id") -> DataFrame:
+    """Map each distinct non-NULL key to 1..N in ascending key order."""
+    distinct = keys.select(F.col(key_col).alias("source_id")).where(F.col(key_col).isNotNull()).distinct()
+    return number_rows(distinct.repartitionByRange("source_id").sortWithinPartitions("source_id"), id_col)
 
 
 # Reference SQL (DuckDB): bill ids numbered 1..N in key order.

@@ -164,7 +164,7 @@ def cdm_tables(m: ClaimsModel) -> dict:
     spark = m.raw_headers.sparkSession
     return {
         "person": m.person,
-        "observation_period": number_rows(m.observation_period, "observation_period_id", ["person_id"]),
+        "observation_period": number_rows(m.observation_period, "observation_period_id"),
         "visit_occurrence": m.visit_occurrence,
         "visit_detail": m.visit_detail,
         "condition_occurrence": m.condition_occurrence,
@@ -180,12 +180,9 @@ def cdm_tables(m: ClaimsModel) -> dict:
         "payer_plan_period": m.payer_plan_period,
         "cost": m.cost,
         "drug_era": eras.numbered_drug_era(eras.continuous_use_episodes(exposures)),
-        "dose_era": number_rows(
-            eras.dose_era(m.drug_exposure, m.vocab), "dose_era_id",
-            ["person_id", "drug_concept_id", "unit_concept_id", "dose_value", "dose_era_start_date"],
-        ),
+        "dose_era": number_rows(eras.dose_era(m.drug_exposure, m.vocab), "dose_era_id"),
         "condition_era": eras.condition_era(m.condition_occurrence),
-        "specimen": number_rows(m.specimen, "specimen_id", ["measurement_id", "specimen_concept_id"]),
+        "specimen": number_rows(m.specimen, "specimen_id"),
         "fact_relationship": m.fact_relationship,
     }
 

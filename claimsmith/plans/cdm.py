@@ -333,7 +333,7 @@ class ClaimsModel:
             F.col("row_id").alias("_row_id"),
             F.col("slot").alias("_slot"),
         )
-        return materialize(number_rows(out, "condition_occurrence_id"))
+        return number_rows(out, "condition_occurrence_id")
 
     # ---------------------------------------------------------- procedures
 
@@ -400,7 +400,7 @@ class ClaimsModel:
             F.col("procedure_source_concept_id").cast("int").alias("procedure_source_concept_id"),
             "modifier_source_value",
         )
-        return materialize(number_rows(out, "procedure_occurrence_id"))
+        return number_rows(out, "procedure_occurrence_id")
 
     # ---------------------------------------------------------------- drugs
 
@@ -454,7 +454,7 @@ class ClaimsModel:
             F.col("drug_source_concept_id").cast("int").alias("drug_source_concept_id"),
             "route_source_value", "dose_unit_source_value",
         )
-        return materialize(number_rows(out, "drug_exposure_id"))
+        return number_rows(out, "drug_exposure_id")
 
     # -------------------------------------------------------------- devices
 
@@ -476,7 +476,7 @@ class ClaimsModel:
             F.col("code").alias("device_source_value"),
             F.col("device_source_concept_id").cast("int").alias("device_source_concept_id"),
         )
-        return materialize(number_rows(out, "device_exposure_id"))
+        return number_rows(out, "device_exposure_id")
 
     # ------------------------------------------------ measurement, observation
 
@@ -527,7 +527,7 @@ class ClaimsModel:
             F.col("code").alias("measurement_source_value"),
             F.col("measurement_source_concept_id").cast("int").alias("measurement_source_concept_id"),
         )
-        return materialize(number_rows(out, "measurement_id"))
+        return number_rows(out, "measurement_id")
 
     @cached_property
     def injury_date_observations(self) -> DataFrame:
@@ -591,7 +591,7 @@ class ClaimsModel:
                 F.lit(None).cast("int").alias("observation_source_concept_id"),
             )
             preset = p if preset is None else preset.unionByName(p)
-        return materialize(number_rows(coded.unionByName(preset), "observation_id"))
+        return number_rows(coded.unionByName(preset), "observation_id")
 
     # ----------------------------------------------------------------- cost
 

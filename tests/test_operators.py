@@ -82,23 +82,23 @@ def test_dense_ids_are_gap_free_in_key_order(spark):
     rnd = random.Random(3)
     vals = [rnd.randrange(-(2**40), 2**40) for _ in range(3000)]
     df = spark.createDataFrame([(v,) for v in vals], "k bigint")
-    got = sorted(map(tuple, dense_id_map(df, "k", buckets=16).collect()))
+    got = sorted(map(tuple, dense_id_map(df, "k").collect()))
     assert got == [(v, i + 1) for i, v in enumerate(sorted(set(vals)))]
 
 
 def test_number_rows_is_one_to_n(spark):
     df = spark.createDataFrame([(i % 7, "x") for i in range(200)], "a int, b string")
-    ids = sorted(r.id for r in number_rows(df, "id", buckets=5).collect())
+    ids = sorted(r.id for r in number_rows(df, "id").collect())
     assert ids == list(range(1, 201))
 
 
 def test_number_rows_splits_a_hot_group_of_copies(spark):
     rows = [(1, "hot")] * 250 + [(i, None) for i in range(30)]
     df = spark.createDataFrame(rows, "a int, b string")
-    out = number_rows(df, "id", buckets=4, chunk=40).collect()
+    out = number_rows(df, "id").collect()
     assert sorted(r.id for r in out) == list(range(1, 281))
     assert sum(1 for r in out if r.b == "hot") == 250
-    again = number_rows(df.repartition(3), "id", buckets=4, chunk=40).collect()
+    again = number_rows(df.repartition(3), "id").collect()
     assert sorted(map(tuple, again), key=lambda r: r[2]) == sorted(map(tuple, out), key=lambda r: r[2])
 
 
