@@ -10,6 +10,7 @@ equal blocks; what passes a short sketch's bound is checked on the shingles.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +22,7 @@ from claimsmith.config import materialize
 from claimsmith.llm.components import components
 from claimsmith.llm.hashing import Part, Prefixes, Words, mix, parts
 
-_SHORT = 16  # words of 64 bits in the short sketch
+_WIDE, _SHORT = 64, 16  # words of 64 bits in the sketches that bound a difference
 _BAND = 1.6  # largest size over smallest size in a band
 
 
@@ -76,13 +77,16 @@ def shingle_sets(docs: DataFrame, rule: Rule) -> DataFrame:
             for part in parts(batch["text"]):
                 hashes, ends = rule.sets(part)
                 n = np.diff(ends)
-                bit = (mix(hashes) % np.uint64(64 * _SHORT)).astype(np.int64) + np.repeat(np.arange(len(n)), n) * 64 * _SHORT
-                odd = (np.bincount(bit, minlength=len(n) * 64 * _SHORT) % 2).astype(np.uint8)
-                sketches.append(np.packbits(odd, bitorder="little").view("<i8"))
+                for at in range(0, len(n), 256):
+                    own = hashes[ends[at] : ends[min(at + 256, len(n))]]
+                    rows = np.repeat(np.arange(len(n[at : at + 256])), n[at : at + 256])
+                    bit = (mix(own) % np.uint64(64 * _WIDE)).astype(np.int64) + rows * 64 * _WIDE
+                    odd = (np.bincount(bit, minlength=len(n[at : at + 256]) * 64 * _WIDE) % 2).astype(np.uint8)
+                    sketches.append(np.packbits(odd, bitorder="little").view("<i8"))
                 sizes.append(n)
                 ids.append(_set_ids(hashes, ends))
             join = lambda x: np.concatenate(x) if x else np.zeros(0, np.int64)
-            offsets = pa.array(np.arange(0, _SHORT * len(batch) + 1, _SHORT, dtype=np.int32))
+            offsets = pa.array(np.arange(0, _WIDE * len(batch) + 1, _WIDE, dtype=np.int32))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["uid"], pa.array(join(sizes)), pa.array(join(ids)), pa.ListArray.from_arrays(offsets, pa.array(join(sketches)))],
                 ["doc_id", "uid", "size", "node", "sketch"],
@@ -179,10 +183,16 @@ def shared_blocks(docs: DataFrame, rule: Rule) -> DataFrame:
     return materialize(heads.select(columns).union(rows.where("node <> centre").select(columns)))
 
 
-def _apart(rule: Rule) -> Column:
-    """Whether the short sketches of ``a`` and ``b`` allow a link."""
-    differ = sum((F.bit_count(F.get("a_sketch", F.lit(i)).bitwiseXOR(F.get("b_sketch", F.lit(i)))) for i in range(_SHORT)), F.lit(0))
-    return (100 + rule.percent) * differ <= (100 - rule.percent) * (F.col("a_size") + F.col("b_size"))
+def _near(rule: Rule, words: int) -> Column:
+    """Whether the sketches of ``a`` and ``b`` allow a link."""
+    bits = [F.bit_count(F.get("a_sketch", F.lit(i)).bitwiseXOR(F.get("b_sketch", F.lit(i)))) for i in range(words)]
+    return (100 + rule.percent) * functools.reduce(Column.__add__, bits) <= (100 - rule.percent) * (F.col("a_size") + F.col("b_size"))
+
+
+def _folded(sketch: str) -> Column:
+    """A wide sketch laid over itself; it still bounds the difference."""
+    layers = lambda i: [F.get(sketch, F.lit(j)) for j in range(i, _WIDE, _SHORT)]
+    return F.array(*[functools.reduce(Column.bitwiseXOR, layers(i)) for i in range(_SHORT)])
 
 
 def check_pairs(pairs: DataFrame, texts: DataFrame, rule: Rule) -> DataFrame:
@@ -220,8 +230,14 @@ def link_sets(docs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
     known = sets.groupBy("node").agg(F.min(F.struct("uid", "size", "sketch")).alias("s")).select("node", "s.*")
     known = materialize(known.join(met.select("node").distinct(), "node", "left_semi"))
     sketch = lambda name: known.select(F.col("node").alias(name), F.col("size").alias(f"{name}_size"), F.col("sketch").alias(f"{name}_sketch"))
-    first = met.where("node <> centre").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
-    first = materialize(first.join(sketch("a"), "a").join(sketch("b"), "b").where(_apart(rule)).select("a", "b"))
+    size_fits = F.greatest("a_size", "b_size") * rule.percent <= F.least("a_size", "b_size") * 100
+
+    def promising(pairs: DataFrame) -> DataFrame:
+        fits = size_fits & _near(rule, _WIDE)
+        return pairs.join(sketch("a"), "a").join(sketch("b"), "b").where(fits).select("a", "b")
+
+    first = met.where("node <> centre").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
+    first = materialize(promising(first.distinct()))
     texts = docs.select(_uid(), "text").join(known.select("uid", "node"), "uid").groupBy("node").agg(F.first("text").alias("text"))
     texts = materialize(texts)
     links = check_pairs(first, texts, rule)
@@ -230,14 +246,12 @@ def link_sets(docs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
     group = F.coalesce("component", "node")
     placed = met.select("key", "node").join(joined, "node", "left").select("key", "node", group.alias("component"))
     open_keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
-    rest = placed.join(open_keys, "key", "left_semi").join(known.drop("uid"), "node")
+    rest = placed.join(open_keys, "key", "left_semi").join(known.select("node", "size", _folded("sketch").alias("sketch")), "node")
     rest = materialize(rest)
     side = lambda name: rest.select("key", *[F.col(c).alias(f"{name}_{c}") for c in ("node", "component", "size", "sketch")])
-    met_again = (F.col("a_node") < F.col("b_node")) & (F.col("a_component") != F.col("b_component")) & _apart(rule)
-    second = (
-        side("a").join(side("b"), "key").where(met_again).select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct()
-        .join(first, ["a", "b"], "left_anti")
-    )
+    met_again = (F.col("a_node") < F.col("b_node")) & (F.col("a_component") != F.col("b_component")) & size_fits & _near(rule, _SHORT)
+    second = side("a").join(side("b"), "key").where(met_again).select(F.col("a_node").alias("a"), F.col("b_node").alias("b"))
+    second = promising(second.distinct().join(first, ["a", "b"], "left_anti"))
     more = check_pairs(second, texts, rule)
     return components(joined.select("node", "component").union(more))
 
