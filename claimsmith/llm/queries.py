@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsmith.llm.bpe import digest_tokens
+from claimsmith.llm.languages import name_languages, train
 from claimsmith.llm.licences import find_licences
 from claimsmith.llm.mixing import plan_mix
 from claimsmith.llm.near_duplicates import group_near_duplicates
@@ -15,6 +16,7 @@ from claimsmith.llm.quality import judge_documents
 from claimsmith.llm.repeated_bytes import remove_repeated_bytes
 from claimsmith.llm.repeated_words import remove_repeated_words
 from claimsmith.llm.secrets import find_secrets
+from claimsmith.llm.similar_vectors import group_similar_vectors
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +66,14 @@ def tokenizer_file() -> str:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of each document and their decoded text, as digests."""
     return digest_tokens(documents(spark, data_dir), tokenizer_file())
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, by a network trained on three quarters of them."""
+    docs = documents(spark, data_dir)
+    return name_languages(docs, train(docs))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.9 or more."""
+    return group_similar_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"), 0.9)
