@@ -83,20 +83,11 @@ def billing_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------- CDM model
 
 def model(spark: SparkSession, data_dir: str):
-    """The CDM over one stored data folder, memoised per session and folder
-    so that one job's tables share their common steps."""
+    """The CDM over one stored data folder, built anew for every job so that
+    it always shows the data as stored now."""
     from claimsmith.plans.cdm import ClaimsModel
 
-    key = (id(spark), data_dir)
-    m = _MODELS.get(key)
-    if m is None:
-        m = ClaimsModel(read_headers(spark, data_dir), read_lines(spark, data_dir), read_vocabulary(spark, data_dir))
-        _MODELS.clear()
-        _MODELS[key] = m
-    return m
-
-
-_MODELS: dict = {}
+    return ClaimsModel(read_headers(spark, data_dir), read_lines(spark, data_dir), read_vocabulary(spark, data_dir))
 
 
 def _cols(df: DataFrame, columns: str) -> DataFrame:
@@ -599,7 +590,10 @@ def stream_upsert_line_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     from claimsmith.streaming.upsert import stream_upsert_lines
 
     root = _historical_store(spark, data_dir)
-    stream_upsert_lines(spark, data_dir.rstrip("/"), root, f"{root}/_stream_checkpoint", "line_updates.parquet")
+    table = f"{data_dir.rstrip('/')}/line_updates.parquet"
+    single = any(f.endswith("/line_updates.parquet") for f in spark.read.parquet(table).inputFiles())
+    source, files = (data_dir.rstrip("/"), "line_updates.parquet") if single else (table, "*.parquet")
+    stream_upsert_lines(spark, source, root, f"{root}/_stream_checkpoint", files, max_files_per_trigger=None)
     return read_version(spark, root).select("row_id", "bill_id", "total_amount_paid_per_line", "updated_at", "version")
 
 

@@ -7,29 +7,20 @@ from pyspark.sql import functions as F
 
 
 def exact_percentiles(
-    df: DataFrame, group_cols, value_col: str, probs, names, buckets: int = 512, accuracy: int = 10000,
-    in_memory_limit: int = 200_000,
+    df: DataFrame, group_cols, value_col: str, probs, names, buckets: int = 512, accuracy: int = 10000
 ) -> DataFrame:
     """Exact, linearly interpolated percentiles per group, without holding a
     group's values in one task.
 
-    Rows are first counted per (group, value).  When no group has more than
-    ``in_memory_limit`` distinct values (one small statistic, read on the
-    driver), a weighted ``percentile`` over those counts finishes the job in
-    one aggregation whose buffer is bounded by that limit.  Otherwise
-    approximate cut points per group split the distinct values into about
-    ``buckets`` ranges; exact per-range counts locate the range holding each
-    wanted rank, and only those ranges are ranked.  The cut points only steer
-    the search, so the answer is exact whatever their accuracy.
+    Rows are first counted per (group, value).  Approximate cut points per
+    group split the distinct values into about ``buckets`` ranges; exact
+    per-range counts locate the range holding each wanted rank, and only those
+    ranges are ranked.  The cut points only steer the search, so the answer is
+    exact whatever their accuracy.
     """
     g = list(group_cols)
     v = value_col
     counted = df.where(F.col(v).isNotNull()).groupBy(*g, v).agg(F.count(F.lit(1)).alias("_f"))
-    widest = counted.groupBy(*g).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0]
-    if widest is None or widest <= in_memory_limit:
-        pct = F.percentile(F.col(v).cast("double"), F.array(*[F.lit(float(p)) for p in probs]), F.col("_f"))
-        out = counted.groupBy(*g).agg(pct.alias("_pcts"))
-        return out.select(*g, *[F.col("_pcts")[i].alias(n) for i, n in enumerate(names)])
     cut_probs = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
     cuts = counted.groupBy(*g).agg(F.percentile_approx(v, cut_probs, accuracy).alias("_cuts"))
     b = counted.join(cuts, g).withColumn("_b", F.size(F.filter("_cuts", lambda x: x < F.col(v)))).drop("_cuts")

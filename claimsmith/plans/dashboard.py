@@ -151,10 +151,10 @@ def delay_headlines(visit_delays: DataFrame, procedure_delays: DataFrame, drug_d
         ("procedure", procedure_delays, 30, TREATMENT_DELAY_EDGES),
         ("drug", drug_delays, 30, TREATMENT_DELAY_EDGES),
     ):
-        share = delays.agg(F.round(100.0 * F.count_if(F.col("delay") <= within) / _count(), 1).alias("share_within"))
+        share = delays.agg(F.round(F.try_divide(100.0 * F.count_if(F.col("delay") <= within), _count().cast("double")), 1).alias("share_within"))
         bucket_mean = delay_buckets(delays, edges).agg(F.median("avg_days").alias("median_of_bucket_means"))
         med = exact_percentiles(delays.withColumn("_k", F.lit(1)), ["_k"], "delay", [0.5], ["median_days"]).drop("_k")
-        part = share.crossJoin(F.broadcast(bucket_mean)).crossJoin(F.broadcast(med)).select(
+        part = share.crossJoin(F.broadcast(bucket_mean)).join(F.broadcast(med), F.lit(True), "left").select(
             F.lit(kind).alias("kind"), "share_within", "median_of_bucket_means",
             F.col("median_days").cast("double").alias("median_days"),
         )
@@ -326,10 +326,10 @@ def cost_summary(bills: DataFrame) -> DataFrame:
         F.avg(F.col("total_charge").cast("double")).alias("mean_charge"),
     )
     med = exact_percentiles(bills.withColumn("_k", F.lit(1)), ["_k"], "total_charge", [0.5], ["median_charge"]).drop("_k")
-    out = agg.crossJoin(F.broadcast(med))
+    out = agg.join(F.broadcast(med), F.lit(True), "left")
     return out.select(
         "bills", "total_charged", "total_paid", "mean_charge", "median_charge",
-        (100.0 * F.col("total_paid").cast("double") / F.col("total_charged").cast("double")).alias("paid_pct"),
+        F.try_divide(100.0 * F.col("total_paid").cast("double"), F.col("total_charged").cast("double")).alias("paid_pct"),
     )
 
 
@@ -435,7 +435,7 @@ def procedure_cost_efficiency(procedures: DataFrame, concept: DataFrame, cost_li
     )
     return agg.select(
         "category", "lines", "mean_charge", "mean_paid",
-        F.round(100.0 * F.col("_paid").cast("double") / F.col("_charge").cast("double"), 1).alias("paid_rate"),
+        F.round(F.try_divide(100.0 * F.col("_paid").cast("double"), F.col("_charge").cast("double")), 1).alias("paid_rate"),
     )
 
 

@@ -230,7 +230,7 @@ def institutional_charge_stats(headers: DataFrame, years=DEFAULT_YEARS) -> DataF
     out = sums.join(q, "year")
     return out.select(
         "year", "bills", "q25", "median", "q75", "p95", "mean_charge", "charged", "paid",
-        (100.0 * F.col("paid").cast("double") / F.col("charged").cast("double")).alias("paid_pct"),
+        F.try_divide(100.0 * F.col("paid").cast("double"), F.col("charged").cast("double")).alias("paid_pct"),
     )
 
 
@@ -313,13 +313,13 @@ def billing_kpis(headers: DataFrame, lines: DataFrame) -> DataFrame:
         sum_decimal("paid").alias("paid"),
     )
     rx = lines.where(F.col("claim_type") == "pharmacy").agg(
-        (100.0 * F.count_if(raw_opioid_flag("drug_name")) / F.count(F.lit(1))).alias("opioid_pct")
+        F.try_divide(100.0 * F.count_if(raw_opioid_flag("drug_name")), F.count(F.lit(1)).cast("double")).alias("opioid_pct")
     )
     persons = derive_entity_keys(headers).agg(F.count_distinct("person_key").alias("persons"))
     out = h.crossJoin(F.broadcast(rx)).crossJoin(F.broadcast(persons))
     return out.select(
         "bills", "charged", "paid",
-        (100.0 * F.col("paid").cast("double") / F.col("charged").cast("double")).alias("paid_pct"),
+        F.try_divide(100.0 * F.col("paid").cast("double"), F.col("charged").cast("double")).alias("paid_pct"),
         "opioid_pct", "persons",
     )
 

@@ -37,17 +37,16 @@ def stream_upsert_lines(
     root: str,
     checkpoint: str,
     file_glob: str = "*.parquet",
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = 1,
     schema=LINE_SCHEMA,
 ):
     """Run the upsert stream over the Parquet files of ``source_dir`` that
-    match ``file_glob`` until all available files are applied, then stop."""
-    stream = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source_dir)
-    )
+    match ``file_glob`` until all available files are applied, then stop.
+    Without ``max_files_per_trigger`` they are applied as one delivery."""
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.parquet(source_dir)
     q = (
         stream.writeStream.foreachBatch(apply_batch(root))
         .option("checkpointLocation", checkpoint)
