@@ -50,6 +50,7 @@ class Layer:
         """Gradients of both weights from the errors of all states."""
         into, back = np.zeros_like(self.into), np.zeros_like(self.back)
         later = np.zeros((len(words), _HIDDEN), np.float32)
+        inputs = np.empty((words.shape[1], len(words), 3 * _HIDDEN), np.float32)
         for t in reversed(range(words.shape[1])):
             h, z, r, new, own = trace[t]
             d = errors[t] + later
@@ -57,10 +58,13 @@ class Layer:
             live = (words[:, t] > 0)[:, None]
             d_z = d * (new - h) * z * (1 - z) * live
             d_r = d_new * own * r * (1 - r)
-            np.add.at(into, words[:, t], np.concatenate((d_z, d_r, d_new), 1))
+            inputs[t] = np.concatenate((d_z, d_r, d_new), 1)
             gates = np.concatenate((d_z, d_r, d_new * r), 1)
             back += h.T @ gates
             later = d * (1 - z) + gates @ self.back.T
+        order = np.argsort(words.T, axis=None, kind="stable")
+        values, first = np.unique(words.T.ravel()[order], return_index=True)
+        into[values] = np.add.reduceat(inputs.reshape(-1, 3 * _HIDDEN)[order], first, axis=0)
         return [into, back]
 
 
