@@ -2,12 +2,13 @@
 
 Two gated recurrent layers read each word's bytes, one from either end, and
 label every byte with a chance for each language; a text gets the mean over all
-its bytes.  Equal words are read once for each batch.  The network is trained
-with numpy by backpropagation through time on a bounded sample of documents.
+its bytes.  A task reads equal words once.  The network is trained with numpy by
+backpropagation through time on a bounded sample of documents.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 _STEPS = 24  # bytes read in one go; longer words are cut
 _HIDDEN = 16
+_REMEMBERED = 200_000  # words whose chances a task holds before it starts anew
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -86,9 +88,15 @@ class Network:
         return chances, both, [one, two]
 
     def chances(self, words: np.ndarray) -> np.ndarray:
-        """Per word, the sum of its bytes' chances for each language."""
-        found = [(self._label(words[at : at + 4096])[0] * (words[at : at + 4096].T > 0)[:, :, None]).sum(axis=0) for at in range(0, len(words), 4096)]
-        return np.concatenate(found) if found else np.zeros((0, len(self.languages)), np.float32)
+        """Per word, the sum of its bytes' chances for each language.  Words of
+        like length are read together, no further than the longest of them."""
+        sums, lengths = np.zeros((len(words), len(self.languages)), np.float32), (words > 0).sum(axis=1)
+        order = np.argsort(lengths, kind="stable")
+        for at in range(0, len(words), 4096):
+            some = order[at : at + 4096]
+            own = words[some, : lengths[some[-1]]]
+            sums[some] = (self._label(own)[0] * (own.T > 0)[:, :, None]).sum(axis=0)
+        return sums
 
     def fit(self, words: np.ndarray, labels: np.ndarray, rounds: int, seed: int, batch: int = 512) -> None:
         """Adam on the mean cross-entropy of all bytes."""
@@ -157,17 +165,21 @@ def name_languages(docs: DataFrame, network: Network) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers: dict[bytes, int] = {}
+        sums = np.zeros((0, max(1, len(network.languages))))
         for batch in batches:
             for at in range(0, len(batch), 1024):
+                if len(numbers) > _REMEMBERED:
+                    numbers, sums = {}, sums[:0]
+                known = len(numbers)
                 some = batch.slice(at, 1024)
                 letters = some["letters"].to_numpy(zero_copy_only=False).astype(bool) & bool(network.languages)
                 texts = [t.encode().split() if t and l else [] for t, l in zip(some["text"].to_pylist(), letters.tolist())]
-                numbers: dict[bytes, int] = {}
                 at_word = np.array([numbers.setdefault(w, len(numbers)) for words in texts for w in words], np.int64)
-                rows, of = _pieces(list(numbers))
-                sums = np.zeros((len(numbers), max(1, len(network.languages))))
+                rows, of = _pieces(list(itertools.islice(numbers, known, None)))
+                sums = np.concatenate((sums, np.zeros((len(numbers) - known, sums.shape[1]))))
                 if len(rows):
-                    np.add.at(sums, of, network.chances(rows))
+                    np.add.at(sums, known + of, network.chances(rows))
                 total = np.concatenate((np.zeros((1, sums.shape[1])), np.cumsum(sums[at_word], axis=0)))
                 ends = np.cumsum([0] + [len(words) for words in texts])
                 own = total[ends[1:]] - total[ends[:-1]]
