@@ -102,10 +102,9 @@ def line_dates(lines_with_header: DataFrame) -> DataFrame:
 
 def resolve_service_dates(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Start and end date of every line that has a header of the same claim
-    type, period and bill; a line meets each matching header row."""
-    h = drop_redelivered(headers, ["claim_type", "period", "bill_id", "reporting_period_end_date"]).select(
-        "claim_type", "period", "bill_id", parse_date("reporting_period_end_date").alias("period_end")
-    )
+    type, period and bill; a line meets each matching header row, repeated
+    deliveries included."""
+    h = headers.select("claim_type", "period", "bill_id", parse_date("reporting_period_end_date").alias("period_end"))
     j = lines.join(h, ["claim_type", "period", "bill_id"])
     return line_dates(j).select("row_id", "bill_id", "claim_type", "start_date", "end_date")
 
@@ -168,10 +167,9 @@ SELECT row_id, bill_id, 'procedure' AS kind, slot, code FROM (
 """
 
 RESOLVE_SERVICE_DATES_SQL = f"""
-WITH h AS (SELECT DISTINCT claim_type, period, bill_id, row_id, reporting_period_end_date FROM bill_headers)
 SELECT l.row_id, l.bill_id, l.claim_type,
        coalesce({date_text('l.service_line_from_date')},
                 CASE WHEN l.claim_type = 'pharmacy' THEN {date_text('l.prescription_line_date')} END) AS start_date,
        coalesce({date_text('l.service_line_to_date')}, {date_text('h.reporting_period_end_date')}) AS end_date
-FROM bill_lines l JOIN h ON l.claim_type = h.claim_type AND l.period = h.period AND l.bill_id = h.bill_id
+FROM bill_lines l JOIN bill_headers h ON l.claim_type = h.claim_type AND l.period = h.period AND l.bill_id = h.bill_id
 """

@@ -95,7 +95,7 @@ _CDM = {
         stop_reason_source_value string; stop_reason_source_concept_id int""",
     "cost": """cost_id bigint U N; cost_event_id bigint; cost_domain_id string; cost_type_concept_id int;
         currency_concept_id int; total_charge decimal(18,2); total_cost decimal(18,2); total_paid decimal(18,2);
-        paid_by_payer decimal(18,2); paid_by_patient decimal(18,2) N; paid_patient_copay decimal(18,2) N;
+        paid_by_payer decimal(18,2) N; paid_by_patient decimal(18,2) N; paid_patient_copay decimal(18,2) N;
         paid_patient_coinsurance decimal(18,2) N; paid_patient_deductible decimal(18,2) N;
         paid_by_primary decimal(18,2); paid_ingredient_cost decimal(18,2); paid_dispensing_fee decimal(18,2);
         payer_plan_period_id bigint; amount_allowed decimal(18,2); revenue_code_concept_id int;
@@ -134,10 +134,12 @@ def _parse(spec: str):
 
 
 CDM_TABLES = {t: _parse(s) for t, s in _CDM.items()}
-# Required end dates fall back to the start date when the source has none.
-_END_FALLBACK = {
-    "visit_occurrence": ("visit_end_date", "visit_start_date"),
-    "payer_plan_period": ("payer_plan_period_end_date", "payer_plan_period_start_date"),
+# Required columns that bills may lack: their gaps are counted in the audit
+# and don't fail the run.
+MAY_LACK = {
+    ("visit_occurrence", "visit_end_date"),
+    ("payer_plan_period", "payer_plan_period_end_date"),
+    ("cost", "paid_by_payer"),
 }
 
 
@@ -145,9 +147,6 @@ def conform_cdm(df: DataFrame, table: str) -> DataFrame:
     """Select a table's declared columns in order and types; absent columns
     are NULL."""
     present = set(df.columns)
-    if table in _END_FALLBACK:
-        end, start = _END_FALLBACK[table]
-        df = df.withColumn(end, F.coalesce(end, start))
     return df.select(
         *[
             (F.col(c["name"]).cast(c["type"]) if c["name"] in present else F.lit(None).cast(c["type"])).alias(c["name"])
@@ -188,13 +187,14 @@ def cdm_tables(m: ClaimsModel) -> dict:
 
 
 def audit_declared(stored: dict) -> list:
-    """Run every declared unique and not-null test in one combined job: one
+    """Run the declared unique and not-null tests that may fail a run (all but
+    those of ``MAY_LACK``) in one combined job: one
     aggregate row per table (rows missing a required value; non-NULL and
     distinct counts of each unique column), gathered as one small result."""
     checks = []
     for name, cols in CDM_TABLES.items():
         t = stored[name]
-        required = [c["name"] for c in cols if c["required"]]
+        required = [c["name"] for c in cols if c["required"] and (name, c["name"]) not in MAY_LACK]
         unique = [c["name"] for c in cols if c["unique"]]
         missing = F.count_if(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required])) if required else F.lit(0)
         aggs = [missing.cast("bigint").alias("missing")]
@@ -220,7 +220,9 @@ class AuditFailure(RuntimeError):
 def materialize_cdm(spark: SparkSession, m: ClaimsModel, out_dir: str, fail_on_references: bool = False) -> DataFrame:
     """Rebuild and store all CDM tables in their declared schemas, replacing
     earlier output, then audit them.  A violated unique or not-null test
-    fails the run; reference violations are reported in ``_audit``.  Returns
+    fails the run; reference violations and gaps in the columns of
+    ``MAY_LACK`` are counted in ``_audit`` (``table_name``, ``column_name``,
+    ``test``, ``failures``).  Values are stored as built.  Returns
     (table_name, rows) of the stored tables."""
     tables = cdm_tables(m)
     for name, df in tables.items():
@@ -229,18 +231,23 @@ def materialize_cdm(spark: SparkSession, m: ClaimsModel, out_dir: str, fail_on_r
     problems = audit_declared(stored)
     if problems:
         raise AuditFailure("; ".join(problems))
-    refs = []
+    refs = [
+        stored[name].agg(F.count_if(F.col(column).isNull()).alias("failures")).select(
+            F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), F.lit("not_null").alias("test"), "failures"
+        )
+        for name, column in sorted(MAY_LACK)
+    ]
     for name, cols in CDM_TABLES.items():
         for c in cols:
             if c["ref"]:
                 parent = c["ref"]
                 bad = audit_references(stored[name], [c["name"]], stored[parent], [f"{parent}_id"])
-                refs.append(bad.agg(F.count(F.lit(1)).alias("orphans")).select(
-                    F.lit(name).alias("table_name"), F.lit(c["name"]).alias("column_name"), "orphans"
+                refs.append(bad.agg(F.count(F.lit(1)).alias("failures")).select(
+                    F.lit(name).alias("table_name"), F.lit(c["name"]).alias("column_name"), F.lit("reference").alias("test"), "failures"
                 ))
     audit = reduce(lambda a, b: a.unionByName(b), refs)
     audit.write.mode("overwrite").parquet(f"{out_dir}/_audit")
-    if fail_on_references and spark.read.parquet(f"{out_dir}/_audit").where("orphans > 0").limit(1).count():
+    if fail_on_references and spark.read.parquet(f"{out_dir}/_audit").where("test = 'reference' AND failures > 0").limit(1).count():
         raise AuditFailure("foreign keys without parent rows; see _audit")
     counts = [
         spark.read.parquet(f"{out_dir}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(

@@ -8,6 +8,7 @@ de-duplicated by feed row id first; re-delivered copies are identical.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
@@ -844,16 +845,14 @@ def merge_records_by_min(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(key).agg(*[F.min(c).alias(c) for c in df.columns if c != key])
 
 
-def canonical_site_name(c: str) -> F.Column:
-    """Rewrite a care-site name by the ordered, case-sensitive rules; two
-    rules carry over the name's trailing number."""
+def canonical_site_name(c: str, rules: Sequence[tuple[str, str]] = R.SITE_NAME_RULES) -> F.Column:
+    """Rewrite a care-site name by the first of the ordered (pattern,
+    replacement) ``rules`` that matches it; other names stay."""
     name = F.col(c)
-    expr = None
-    for pattern, canonical, keep_number in R.SITE_NAME_RULES:
-        value = F.concat(F.lit(canonical), F.regexp_extract(name, r"(\d+)$", 1)) if keep_number else F.lit(canonical)
-        cond = name.rlike(pattern)
-        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-    return expr.otherwise(name)
+    expr = name
+    for pattern, replacement in reversed(rules):
+        expr = F.when(name.rlike(pattern), F.regexp_replace(name, pattern, replacement)).otherwise(expr)
+    return expr
 
 
 def backfill_npi(providers: DataFrame, last="last_name", first="first_name", npi="npi") -> DataFrame:

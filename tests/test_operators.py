@@ -10,7 +10,7 @@ from claimsmith.operators.intervals import merge_intervals
 from claimsmith.operators.keys import derive_entity_keys, repair_shifted_names
 from claimsmith.operators.numbering import dense_id_map, number_rows
 from claimsmith.operators.quality import audit_not_null, audit_references, audit_unique
-from claimsmith.operators.reshape import admission_timestamps, diagnosis_slots
+from claimsmith.operators.reshape import admission_timestamps, diagnosis_slots, resolve_service_dates
 from claimsmith.operators.vocab import concept_map, route_codes_by_domain
 from claimsmith.plans import eras
 from claimsmith.plans.cdm import backfill_npi, canonical_site_name, recover_shifted_codes
@@ -166,9 +166,26 @@ def test_backfill_npi_by_name(spark):
 
 
 def test_site_name_rules(spark):
-    df = spark.createDataFrame([("HARRIS COUNTY ESD NO 48",), ("BTD JV",), ("Rehab 12",), ("REHAB 2112",)], "n string")
+    names = ["NYTEL THERAPY #12", "BAMI CLINIC OF THE GREATER VALLEY AREA", "OLKA PHARMACY, INC.", "Olka llc", "ROUTE 12", None]
+    df = spark.createDataFrame([(n,) for n in names], "n string")
     got = [r[0] for r in df.select(canonical_site_name("n")).collect()]
-    assert got == ["HARRIS COUNTY ESD 48", "BTDI JV LLP", "Rehab 12", "REHAB CENTER"]
+    assert got == ["NYTEL THERAPY", "BAMI CLINIC", "OLKA PHARMACY", "Olka llc", "ROUTE 12", None]
+    own = (("^ROUTE", "RT"), ("12$", "XII"))
+    assert [r[0] for r in df.select(canonical_site_name("n", own)).collect()][4] == "RT 12"
+
+
+def test_service_dates_meet_each_delivered_header(spark):
+    lines = spark.createDataFrame(
+        [("l1", "b1", "pharmacy", "p", None, None, "2020-01-05"), ("l2", "b2", "pharmacy", "p", "2020-01-01", None, None)],
+        "row_id string, bill_id string, claim_type string, period string, service_line_from_date string, "
+        "service_line_to_date string, prescription_line_date string",
+    )
+    headers = spark.createDataFrame(
+        [("h1", "b1", "pharmacy", "p", "2020-01-31")] * 2,
+        "row_id string, bill_id string, claim_type string, period string, reporting_period_end_date string",
+    )
+    got = [(r.row_id, str(r.start_date), str(r.end_date)) for r in resolve_service_dates(lines, headers).collect()]
+    assert got == [("l1", "2020-01-05", "2020-01-31")] * 2
 
 
 def test_routing_and_standard_mapping(spark):
