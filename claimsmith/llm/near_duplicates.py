@@ -21,9 +21,12 @@ from pyspark.sql import functions as F
 from claimsmith.config import materialize
 from claimsmith.llm.components import components
 from claimsmith.llm.hashing import Part, Prefixes, Words, mix, parts
+from claimsmith.llm.repeats import lists
 
 _WIDE, _SHORT = 64, 16  # words of 64 bits in the sketches that bound a difference
 _BAND = 1.6  # largest size over smallest size in a band
+_HEAD = pa.struct([("key", pa.int64()), ("many", pa.bool_())])
+_MET = pa.struct([("key", pa.int64()), ("centre", pa.int64())])
 
 
 class Rule:
@@ -68,33 +71,6 @@ def _set_ids(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return mix(total[ends[1:]] - total[ends[:-1]]).view(np.int64)
 
 
-def shingle_sets(docs: DataFrame, rule: Rule) -> DataFrame:
-    """Per row: the size and number of its shingle set, and a short sketch."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, ids, sketches = [], [], []
-            for part in parts(batch["text"]):
-                hashes, ends = rule.sets(part)
-                n = np.diff(ends)
-                for at in range(0, len(n), 256):
-                    own = hashes[ends[at] : ends[min(at + 256, len(n))]]
-                    rows = np.repeat(np.arange(len(n[at : at + 256])), n[at : at + 256])
-                    bit = (mix(own) % np.uint64(64 * _WIDE)).astype(np.int64) + rows * 64 * _WIDE
-                    odd = (np.bincount(bit, minlength=len(n[at : at + 256]) * 64 * _WIDE) % 2).astype(np.uint8)
-                    sketches.append(np.packbits(odd, bitorder="little").view("<i8"))
-                sizes.append(n)
-                ids.append(_set_ids(hashes, ends))
-            join = lambda x: np.concatenate(x) if x else np.zeros(0, np.int64)
-            offsets = pa.array(np.arange(0, _WIDE * len(batch) + 1, _WIDE, dtype=np.int32))
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["uid"], pa.array(join(sizes)), pa.array(join(ids)), pa.ListArray.from_arrays(offsets, pa.array(join(sketches)))],
-                ["doc_id", "uid", "size", "node", "sketch"],
-            )
-
-    return docs.select("doc_id", _uid(), "text").mapInArrow(run, "doc_id long, uid long, size long, node long, sketch array<long>")
-
-
 def _uid() -> Column:
     return F.xxhash64("doc_id", "text").alias("uid")
 
@@ -136,51 +112,89 @@ def _blocks(hashes: np.ndarray, ends: np.ndarray, rule: Rule) -> tuple[np.ndarra
     return np.concatenate(keys), np.concatenate(sets)
 
 
-def shared_blocks(docs: DataFrame, rule: Rule) -> DataFrame:
-    """Sets (``node``) with a block (``key``) that another set has too, and
-    the least set they meet there (``centre``).  What a batch holds more than
-    once meets there already, so a common block is shuffled once a batch."""
+def _sketches(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The wide sketch of each set, as rows of 64-bit words."""
+    n, found = np.diff(ends), [np.zeros((0, _WIDE), np.int64)]
+    for at in range(0, len(n), 256):
+        some = n[at : at + 256]
+        own = hashes[ends[at] : ends[at + len(some)]]
+        bit = (mix(own) % np.uint64(64 * _WIDE)).astype(np.int64) + np.repeat(np.arange(len(some)), some) * 64 * _WIDE
+        odd = (np.bincount(bit, minlength=len(some) * 64 * _WIDE) % 2).astype(np.uint8)
+        found.append(np.packbits(odd, bitorder="little").view("<i8").reshape(-1, _WIDE))
+    return np.concatenate(found)
+
+
+def _meetings(keys: np.ndarray, nodes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct pairs of a block key and a set in a batch, ordered by row:
+    key, row, the least set with that key, whether the pair's own set is that
+    one, and whether there are others."""
+    order = np.lexsort((nodes, keys))
+    keys, nodes, rows = keys[order], nodes[order], rows[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1])
+    keys, nodes, rows = keys[new], nodes[new], rows[new]
+    head = np.ones(len(keys), bool)
+    head[1:] = keys[1:] != keys[:-1]
+    first, group = np.flatnonzero(head), np.cumsum(head) - 1
+    many = np.diff(np.append(first, len(keys)))[group] > 1
+    by_row = np.argsort(rows, kind="stable")
+    return tuple(c[by_row] for c in (keys, rows, nodes[first][group], head, many))
+
+
+def shingle_sets(docs: DataFrame, rule: Rule) -> DataFrame:
+    """Per row: the size and number (``node``) of its shingle set, its sketch,
+    and the block keys to join it on; stored, so texts are hashed once.
+
+    What a batch holds more than once meets there already: only the least set
+    with a key is sent to others (``heads``), the rest name it (``met``).  So a
+    common block is shuffled once a batch.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
+            sizes, ids, sketches, found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros((0, _WIDE), np.int64)], []
             for part in parts(batch["text"]):
                 hashes, ends = rule.sets(part)
-                ids = _set_ids(hashes, ends)
-                _, one = np.unique(ids, return_index=True)
-                once = np.zeros(len(ids), bool)
-                once[one] = True
+                own = _set_ids(hashes, ends)
+                sizes.append(np.diff(ends))
+                ids.append(own)
+                sketches.append(_sketches(hashes, ends))
+                once = np.zeros(len(own), bool)
+                once[np.unique(own, return_index=True)[1]] = True
                 keys, sets = _blocks(hashes, ends, rule)
-                found.append((keys[once[sets]], ids[sets][once[sets]]))
-            if not found:
-                continue
-            keys, nodes = (np.concatenate(c) for c in zip(*found, strict=True))
-            order = np.lexsort((nodes, keys))
-            keys, nodes = keys[order], nodes[order]
-            new = np.ones(len(keys), bool)
-            new[1:] = (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1])
-            keys, nodes = keys[new], nodes[new]
-            head = np.ones(len(keys), bool)
-            head[1:] = keys[1:] != keys[:-1]
-            first = np.flatnonzero(head)
-            group = np.cumsum(head) - 1
-            many = np.diff(np.append(first, len(keys)))[group] > 1 if len(keys) else head
-            for at in range(0, len(keys), 1 << 17):
-                s = slice(at, at + (1 << 17))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[s].view(np.int64)), pa.array(nodes[s]), pa.array(nodes[first[group[s]]]), pa.array(many[s])],
-                    ["key", "node", "centre", "many"],
-                )
-
-    rows = docs.select("text").mapInArrow(run, "key long, node long, centre long, many boolean")
+                keys, sets = keys[once[sets]], sets[once[sets]]
+                found.append((keys, own[sets], sets + part.first))
+            size, node, sketch = (np.concatenate(c) for c in (sizes, ids, sketches))
+            keys, nodes, rows = (np.concatenate(c) for c in zip(*found, strict=True)) if found else (np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 2)
+            key, row, centre, head, many = _meetings(keys, nodes, rows)
+            ends_of = lambda mask: np.searchsorted(row[mask], np.arange(len(batch) + 1), "left")
+            whole = pa.RecordBatch.from_arrays(
+                [
+                    batch["doc_id"], batch["uid"], pa.array(size), pa.array(node),
+                    pa.ListArray.from_arrays(pa.array(np.arange(len(batch) + 1, dtype=np.int32) * _WIDE), pa.array(sketch.ravel())),
+                    lists(ends_of(head), _HEAD, [key[head], many[head]]),
+                    lists(ends_of(~head), _MET, [key[~head], centre[~head]]),
+                ],
+                ["doc_id", "uid", "size", "node", "sketch", "heads", "met"],
+            )
+            for at in range(0, len(whole), 512):
+                yield whole.slice(at, 512)
+
+    schema = "doc_id long, uid long, size long, node long, sketch array<long>, heads array<struct<key:long,many:boolean>>, met array<struct<key:long,centre:long>>"
+    return materialize(docs.select("doc_id", _uid(), "text").mapInArrow(run, schema))
+
+
+def shared_blocks(sets: DataFrame) -> DataFrame:
+    """Sets (``node``) with a block (``key``) that another set has too, and
+    the least set they meet there (``centre``)."""
     by_key = Window.partitionBy("key")
     heads = (
-        rows.where("node = centre")
+        sets.select("node", F.inline("heads"))
         .select("key", "node", "many", F.min("node").over(by_key).alias("centre"), F.max("node").over(by_key).alias("last"))
         .where("many or centre <> last")
     )
     columns = ["key", "node", "centre"]
-    return materialize(heads.select(columns).union(rows.where("node <> centre").select(columns)))
+    return materialize(heads.select(columns).union(sets.select("node", F.inline("met")).select(columns)))
 
 
 def _near(rule: Rule, words: int) -> Column:
@@ -203,12 +217,14 @@ def check_pairs(pairs: DataFrame, texts: DataFrame, rule: Rule) -> DataFrame:
             for at in range(0, len(batch), 256):
                 some = batch.slice(at, 256)
                 sides = []
-                for name in ("a_text", "b_text"):
+                for name in ("a", "b"):
+                    # Pairs with the same text stand together; it is hashed once.
+                    _, one, which = np.unique(some[name].to_numpy(), return_index=True, return_inverse=True)
                     own = []
-                    for part in parts(some[name]):
+                    for part in parts(some[f"{name}_text"].take(pa.array(one))):
                         hashes, ends = rule.sets(part)
                         own += [hashes[i:j] for i, j in zip(ends[:-1], ends[1:])]
-                    sides.append(own)
+                    sides.append([own[i] for i in which])
                 linked = []
                 for x, y in zip(*sides, strict=True):
                     both = len(np.intersect1d(x, y, assume_unique=True))
@@ -226,7 +242,7 @@ def link_sets(docs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
     Most then share a component, and pairs within one need no check; all other
     pairs that meet are checked too, so no link between components is missed.
     """
-    met = shared_blocks(docs, rule)
+    met = shared_blocks(sets)
     known = sets.groupBy("node").agg(F.min(F.struct("uid", "size", "sketch")).alias("s")).select("node", "s.*")
     known = materialize(known.join(met.select("node").distinct(), "node", "left_semi"))
     sketch = lambda name: known.select(F.col("node").alias(name), F.col("size").alias(f"{name}_size"), F.col("sketch").alias(f"{name}_sketch"))
@@ -270,7 +286,7 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     empty table gives an empty result.
     """
     rule = Rule(words, percent)
-    sets = materialize(shingle_sets(docs, rule))
+    sets = shingle_sets(docs, rule)
     joined = link_sets(docs, sets.where("size > 0"), rule)
     rows = sets.select("doc_id", "size", "node").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = rows.where("size > 0").groupBy("component").agg(F.min("doc_id").alias("name"))
