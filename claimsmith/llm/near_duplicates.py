@@ -289,7 +289,8 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     sets = shingle_sets(docs, rule)
     joined = link_sets(docs, sets.where("size > 0"), rule)
     rows = sets.select("doc_id", "size", "node").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    names = rows.where("size > 0").groupBy("component").agg(F.min("doc_id").alias("name"))
+    # Stored, so that the join below is a plain one, whose hot groups Spark splits.
+    names = materialize(rows.where("size > 0").groupBy("component").agg(F.min("doc_id").alias("name")))
     named = rows.join(names, "component", "left")
     own = F.when(F.col("size") == 0, F.col("doc_id")).otherwise(F.col("name"))
     return named.select("doc_id", F.col("size").alias("n_shingles"), own.alias("component_id"))
