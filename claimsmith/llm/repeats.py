@@ -160,7 +160,12 @@ def judge_runs(scanned: DataFrame, unit: Unit) -> DataFrame:
             F.concat("spans", F.coalesce(F.col("sure"), none.cast("array<struct<start:int,end:int>>"))).alias("spans"),
             F.coalesce("probes", none.cast("array<struct<key:long,first:int,last:int,lead:int,sure:boolean>>")).alias("probes"),
         )
-        .dropDuplicates(["uid", "uid2"])
+        # Equal rows share one text, but only the first of them has its probes.
+        .groupBy("uid", "uid2")
+        .agg(
+            F.array_distinct(F.flatten(F.collect_set(F.array_sort("spans")))).alias("spans"),
+            F.flatten(F.collect_set("probes")).alias("probes"),
+        )
     )
 
 

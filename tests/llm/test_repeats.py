@@ -68,3 +68,20 @@ def test_repeated_rows_and_empty_table(spark, operator):
     size = 100 if operator is remove_repeated_words else len(text)
     assert rows == [(0, 0), (0, size), (1, size), (1, size), (2, 0)]
     assert operator(docs.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("operator,length,words", [(remove_repeated_words, 35, True), (remove_repeated_bytes, 200, False)])
+def test_repeated_rows_meet_other_texts(spark, operator, length, words):
+    """Made-up documents: rows delivered three times, each with a passage that
+    stands in another document too."""
+    rng = random.Random(7)
+    draw = lambda n: [f"w{rng.randrange(10_000)}" for _ in range(n)]
+    rows = []
+    for i in range(30):
+        passage = draw(60)
+        rows += [(2 * i if i % 3 else None, " ".join(draw(20) + passage + draw(20)))] * 3
+        rows.append((2 * i + 1, " ".join(draw(30) + passage + draw(30))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(7)
+    got = Counter((r.doc_id, r.n_removed, r.kept_sha256) for r in operator(docs, length).collect())
+    want = Counter((doc_id, w[1], w[-1]) for (doc_id, _), w in zip(rows, brute_force([t for _, t in rows], length, words)))
+    assert got == want
