@@ -2,7 +2,8 @@
 
 Patterns find candidates in each text.  How many owners hold a value, counted
 over the whole corpus, separates an example that many have copied from a
-credential that belongs to one of them.
+credential that belongs to one of them.  Owners that hold it in the same
+surroundings have copied a passage, not the value, and count once.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ _KINDS = [
     ("hex", "[0-9a-f]{16,}", 0, 16),
     ("mixed", "[A-Za-z0-9+/_=-]{20,}", 0, 20),
 ]
+_NEAR = 30  # characters on either side that tell whether a passage was copied
 _SPAN = "struct<start:int,end:int,kind:int,value:bigint>"
 
 
@@ -60,20 +62,38 @@ def candidates(text: Column) -> Column:
     return F.get(F.transform(both, join), F.lit(0))
 
 
-def count_owners(spans: DataFrame) -> DataFrame:
-    """How many owners hold each value (``value``, ``owners``)."""
-    held = spans.select("value", F.col("owner")).distinct()
-    return held.groupBy("value").agg(F.count(F.lit(1)).alias("owners"))
+def _placed(text: Column, spans: Column) -> Column:
+    """The spans with a hash of what stands before and after each."""
+
+    def place(s: Column) -> Column:
+        size = F.least(s["start"], F.lit(_NEAR))
+        before = F.xxhash64(F.substring(text, s["start"] - size + 1, size))
+        after = F.xxhash64(F.substring(text, s["end"] + 1, F.lit(_NEAR)))
+        return F.struct(*[s[c].alias(c) for c in ("start", "end", "kind", "value")], before.alias("before"), after.alias("after"))
 
+    return F.transform(spans, place)
 
-def _judged(found: DataFrame, max_owners: int) -> DataFrame:
-    """Per ``row``, its spans with whether each is ``live``."""
+
+def count_owners(spans: DataFrame) -> DataFrame:
+    """How many owners hold each value (``value``, ``owners``), and how many
+    do so on their own (``apart``): those with the same text before or after
+    it count as one."""
+    sides = F.array(*[F.struct(F.lit(i).alias("side"), c.alias("near")) for i, c in enumerate((F.xxhash64("owner"), F.col("before"), F.col("after")))])
+    held = spans.select("value", F.xxhash64("owner").alias("owner"), F.inline(sides))
+    first = held.groupBy("value", "side", "near").agg(F.min("owner").alias("owner")).select("value", "side", "owner").distinct()
+    counts = first.groupBy("value", "side").agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy("value").agg(F.max(F.when(F.col("side") == 0, F.col("n"))).alias("owners"), F.min("n").alias("apart"))
+
+
+def _judged(found: DataFrame, sources: DataFrame, max_owners: int) -> DataFrame:
+    """Per ``row``, its spans with whether each is ``live``; ``sources`` holds
+    the source of every document."""
     spans = found.where(F.size("spans") > 0).select("row", "owner", F.inline("spans"))
-    return (
-        spans.join(count_owners(spans), "value")
-        .groupBy("row")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "kind", "end", (F.col("owners") <= max_owners).alias("live")))).alias("spans"))
-    )
+    total = sources.distinct().agg(F.count(F.lit(1)).alias("sources"))
+    few = F.greatest(F.lit(max_owners), F.floor(F.col("sources") / 10))
+    live = (F.col("owners") <= few) | ((F.col("apart") <= few) & (2 * F.col("owners") <= F.col("sources")))
+    owners = count_owners(spans).crossJoin(total).select("value", live.alias("live"))
+    return spans.join(owners, "value").groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "kind", "end", "live"))).alias("spans"))
 
 
 def _listed(spans: Column) -> Column:
@@ -86,22 +106,26 @@ def find_secrets(docs: DataFrame, max_owners: int = 2) -> DataFrame:
 
     ``spans`` lists them as kind:start:end in code points: assignments to a
     secret's name, access keys and hexadecimal strings wherever they occur,
-    and other mixed strings if at most ``max_owners`` sources hold them.
-    ``n_live`` counts the spans held by so few, ``n_example`` the rest.
+    and other mixed strings if they are live.  ``n_live`` counts the live
+    spans, ``n_example`` the rest.
+
+    A value is live if at most ``max_owners`` sources, or a tenth of all if
+    that is more, hold it on their own.  Sources that share the passage around
+    it count once, unless more than half of all sources hold the value.
 
     Returns a row for each row of ``docs`` (``doc_id``, ``text``, ``source``;
     other columns are ignored).  A null text is empty; a null source is an
     owner like any other; an empty table gives an empty result.
     """
     found = materialize(
-        docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col("source").alias("owner"), candidates(F.col("text")).alias("spans"))
+        docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col("source").alias("owner"), _placed(F.col("text"), candidates(F.col("text"))).alias("spans"))
     )
     spans = F.coalesce("spans", F.array().cast("array<struct<start:int,kind:int,end:int,live:boolean>>"))
     base = F.filter("spans", lambda s: s["kind"] < 3)
     count = lambda k: F.size(F.filter("spans", lambda s: s["kind"] == k)).cast("long")
     return (
         found.select("row", "doc_id")
-        .join(_judged(found, max_owners), "row", "left")
+        .join(_judged(found, found.select("owner"), max_owners), "row", "left")
         .select("doc_id", F.filter(spans, lambda s: (s["kind"] < 3) | s["live"]).alias("spans"))
         .select(
             "doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
@@ -113,11 +137,11 @@ def find_secrets(docs: DataFrame, max_owners: int = 2) -> DataFrame:
 
 def redact_secrets(docs: DataFrame, max_owners: int = 2, mask: str = "<secret>") -> DataFrame:
     """``docs`` with every live credential replaced by ``mask``; examples that
-    many sources hold stay.  Only texts with a candidate are moved."""
+    many sources hold stay (see ``find_secrets``).  Only texts with a candidate are moved."""
     named = docs.withColumn("_spans", candidates(F.col("text")))
     key = F.xxhash64("doc_id", "text", "source")
-    found = materialize(named.where(F.size("_spans") > 0).select(key.alias("row"), F.col("source").alias("owner"), F.col("_spans").alias("spans")).dropDuplicates(["row"]))
-    live = _judged(found, max_owners).select(F.col("row").alias("_row"), F.filter("spans", lambda s: s["live"]).alias("_live"))
+    found = materialize(named.where(F.size("_spans") > 0).select(key.alias("row"), F.col("source").alias("owner"), _placed(F.col("text"), F.col("_spans")).alias("spans")).dropDuplicates(["row"]))
+    live = _judged(found, docs.select("source"), max_owners).select(F.col("row").alias("_row"), F.filter("spans", lambda s: s["live"]).alias("_live"))
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
     def cut(state: Column, s: Column) -> Column:
