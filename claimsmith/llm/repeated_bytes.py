@@ -8,6 +8,10 @@ copy is enough, so few suffixes are left to sort.  They are merge-sorted in
 the tasks that hold their gram.  A comparison finds the common extension of
 two suffixes by binary search over prefix hashes, in eight steps instead of
 200; equal neighbours are compared byte by byte at the end.
+
+A gram in very many different surroundings, as at the edge of a passage that a
+large share of texts hold, would fill the memory of its task.  The windows
+around such grams are counted by their hashes instead, spread over all tasks.
 """
 
 from __future__ import annotations
@@ -20,9 +24,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsmith.llm.hashing import BYTE_VALUES, PART_BYTES, Part, Prefixes, parts
+from claimsmith.config import materialize
+from claimsmith.llm.hashing import BYTE_VALUES, PART_BYTES, Part, Prefixes, mix, parts
 from claimsmith.llm.repeats import Unit, attach_texts, find_runs, finish, identify, judge_runs, list_rows
 
+#: Stretches around one gram that a task sorts; more are counted by hash.
+SORTED_TOGETHER = 1000
+_OTHER_VALUES = mix(BYTE_VALUES + np.uint64(1))
+
 
 class ByteUnit(Unit):
     gram = 50
@@ -197,6 +206,48 @@ def sort_suffixes(pieces: DataFrame, length: int) -> DataFrame:
     return pieces.repartition("key").sortWithinPartitions("key").mapInArrow(run, "uid long, uid2 int, start int, end int")
 
 
+def count_windows(pieces: DataFrame, length: int) -> DataFrame:
+    """Finds the repeated windows among stretches by two hashes of each."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = pa.compute.binary_length(batch["bytes"]).to_numpy().astype(np.int64)
+            ends = np.cumsum(sizes)
+            at = 0
+            while at < len(batch):
+                done = int(ends[at] - sizes[at])
+                to = max(at + 1, int(np.searchsorted(ends, done + PART_BYTES, "right")))
+                data = np.frombuffer(b"".join(batch["bytes"].slice(at, to - at).to_pylist()), np.uint8)
+                counts = sizes[at:to] - length + 1
+                row = np.repeat(np.arange(at, to), counts)
+                step = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+                begin = (ends - sizes)[row] - done + step
+                one, two = (Prefixes(values[data]).run(begin, begin + length).view(np.int64) for values in (BYTE_VALUES, _OTHER_VALUES))
+                of = lambda name: batch[name].to_numpy(zero_copy_only=False)[row]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c) for c in (one, two, ~of("sure").astype(bool), of("uid"), of("uid2"), (of("first") + step).astype(np.int32))],
+                    ["one", "two", "open", "uid", "uid2", "start"],
+                )
+                at = to
+
+    windows = pieces.mapInArrow(run, "one long, two long, open boolean, uid long, uid2 int, start int")
+    twice = windows.groupBy("one", "two").count().where("count > 1").select("one", "two")
+    return windows.where("open").join(twice, ["one", "two"], "left_semi").select("uid", "uid2", "start", (F.col("start") + length).alias("end"))
+
+
+def find_repeated(held: DataFrame, unit: Unit) -> DataFrame:
+    """The repeated windows of all probes."""
+    keys = held.where("text is not null").select(F.explode("probes.key").alias("key"))
+    common = materialize(keys.groupBy("key").count().where(F.col("count") > SORTED_TOGETHER).select("key"))
+    pieces = stretches(held, unit)
+    if common.isEmpty():
+        return sort_suffixes(pieces, unit.length)
+    # At most one key for each SORTED_TOGETHER stretches, so a broadcast is small.
+    pieces = materialize(pieces.join(F.broadcast(common.withColumn("common", F.lit(True))), "key", "left"))
+    rare = pieces.where("common is null").drop("common")
+    return sort_suffixes(rare, unit.length).union(count_windows(pieces.where("common"), unit.length))
+
+
 def remove_repeated_bytes(docs: DataFrame, length: int = 200) -> DataFrame:
     """Each text without the bytes that lie in a repeated string.
 
@@ -214,7 +265,6 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200) -> DataFrame:
     scanned = find_runs(rows, unit)
     judged = judge_runs(scanned, unit)
     held = attach_texts(rows, judged, unit)
-    found = sort_suffixes(stretches(held, unit), length)
-    return finish(scanned, held, found, unit).select(
+    return finish(scanned, held, find_repeated(held, unit), unit).select(
         "doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", F.col("digest").alias("kept_sha256")
     )

@@ -163,7 +163,7 @@ def judge_runs(scanned: DataFrame, unit: Unit) -> DataFrame:
         # Equal rows share one text, but only the first of them has its probes.
         .groupBy("uid", "uid2")
         .agg(
-            F.array_distinct(F.flatten(F.collect_set(F.array_sort("spans")))).alias("spans"),
+            F.flatten(F.collect_set(F.sort_array("spans"))).alias("spans"),
             F.flatten(F.collect_set("probes")).alias("probes"),
         )
     )

@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from claimsmith.llm import repeated_bytes
 from claimsmith.llm.repeated_bytes import remove_repeated_bytes
 from claimsmith.llm.repeated_words import remove_repeated_words
 
@@ -85,3 +86,24 @@ def test_repeated_rows_meet_other_texts(spark, operator, length, words):
     got = Counter((r.doc_id, r.n_removed, r.kept_sha256) for r in operator(docs, length).collect())
     want = Counter((doc_id, w[1], w[-1]) for (doc_id, _), w in zip(rows, brute_force([t for _, t in rows], length, words)))
     assert got == want
+
+
+def test_common_passage_in_different_surroundings(spark, monkeypatch):
+    """No task sorts more stretches around one gram than it may; the result
+    is the same.  The documents are made up."""
+    rng = random.Random(9)
+    draw = lambda n: " ".join(f"w{rng.randrange(10_000)}" for _ in range(n))
+    passage, edges = draw(60), [draw(8) for _ in range(40)]
+    texts = [f"{draw(30)} {rng.choice(edges)} {passage} {rng.choice(edges)} {draw(30)}" for _ in range(300)]
+    sizes = []
+
+    def sort(pieces, length, plain=repeated_bytes.sort_suffixes):
+        sizes.extend(r["count"] for r in pieces.groupBy("key").count().collect())
+        return plain(pieces, length)
+
+    monkeypatch.setattr(repeated_bytes, "SORTED_TOGETHER", 20, raising=False)
+    monkeypatch.setattr(repeated_bytes, "sort_suffixes", sort)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = {r[0]: tuple(r[1:]) for r in remove_repeated_bytes(docs).collect()}
+    assert got == dict(enumerate(brute_force(texts, 200, False)))
+    assert max(sizes, default=0) <= 20
