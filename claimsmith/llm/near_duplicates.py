@@ -297,8 +297,14 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
 
 def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` without near duplicates: of each group the document with the
-    least doc_id stays; rows without a doc_id stay."""
-    groups = group_near_duplicates(docs, words, percent)
-    gone = groups.where("component_id < doc_id").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
+    """``docs`` without near duplicates: of each group one row stays, that with
+    the least doc_id; rows without a doc_id come last.  Texts without words
+    are in no group and stay."""
+    # Stored, so that a row has the same number whenever it is read.
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = group_near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), words, percent)
+    placed = materialize(groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    kept = placed.groupBy("component_id").agg(F.min(order)["_row"].alias("_row"))
+    gone = placed.select("_row").join(kept, "_row", "left_anti")
+    return rows.join(gone, "_row", "left_anti").select(docs.columns)

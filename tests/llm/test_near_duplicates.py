@@ -73,3 +73,13 @@ def test_odd_rows(spark):
     got = sorted((r.doc_id or 0, r.component_id or 0) for r in group_near_duplicates(docs).collect())
     assert got == [(0, 0), (0, 5), (1, 1), (5, 5), (5, 5), (7, 5)]
     assert group_near_duplicates(docs.limit(0)).collect() == []
+
+
+def test_one_row_of_each_group_stays(spark):
+    """Also of rows that share a doc_id or have none; another text with the
+    doc_id of a near copy stays."""
+    text, other = "a b c d e f g", "h i j k l m n"
+    rows = [(5, text), (5, text), (None, text), (7, text + " "), (None, None), (1, None), (9, other), (9, text), (None, "o p q"), (None, "o p q")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = sorted(map(tuple, keep_one_of_each(docs).collect()), key=str)
+    assert left == sorted([(5, text), (None, None), (1, None), (9, other), (None, "o p q")], key=str)
