@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsmith.llm.bpe import digest_tokens
+from claimsmith.llm.divergence import compare_sources
 from claimsmith.llm.languages import name_languages, train
 from claimsmith.llm.licences import find_licences
 from claimsmith.llm.mixing import plan_mix
@@ -77,3 +78,8 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings with a cosine of 0.9 or more."""
     return group_similar_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"), 0.9)
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and by which terms."""
+    return compare_sources(documents(spark, data_dir))
