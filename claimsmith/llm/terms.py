@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_HELD = 300_000
+_HELD = 500_000
 _AT_ONCE = 200_000
 
 
@@ -60,4 +60,5 @@ def count_terms(docs: DataFrame, pattern: bytes, groups: tuple[str, ...] = ()) -
     columns = [F.coalesce(c, F.lit("")).alias(c) for c in (*groups, "text")]
     schema = ", ".join([*(f"{g} string" for g in groups), "term string, n long, n_docs long"])
     parts = docs.select(*columns).mapInArrow(run, schema)
-    return parts.groupBy(*groups, "term").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"))
+    # Added up per task already: Spark would look for more to add up in vain.
+    return parts.repartition(*groups, "term").groupBy(*groups, "term").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"))
