@@ -135,12 +135,13 @@ def compare_sources(docs: DataFrame, least_docs: int = 10, top_terms: int = 10)
     for each pair of them, so they are few.
     """
     own = docs.select("text", *[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")])
-    counts = materialize(count_terms(own, TERM, ("lang", "source")))
-    by_lang = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("n_docs").alias("docs"))
-    kept = by_lang.where(F.col("docs") >= least_docs).drop("docs")
-    entries = materialize(counts.drop("n_docs").join(kept, ["lang", "term"]))
+    term = Window.partitionBy("lang", "term")
+    counts = count_terms(own, TERM, ("lang", "source"), ("lang",)).withColumns({
+        "lang_n": F.sum("n").over(term), "docs": F.sum("n_docs").over(term), "first": F.min("source").over(term) == F.col("source"),
+    })
+    entries = materialize(counts.where(F.col("docs") >= least_docs).drop("n_docs", "docs"))
 
-    langs = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("lang_n").alias("lang_total"))
+    langs = entries.groupBy("lang").agg(F.count_if("first").alias("terms"), F.sum("n").alias("lang_total"))
     totals = entries.groupBy("lang", "source").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("own_terms"))
     groups = own.select("lang", "source").distinct().join(langs, "lang", "left").join(totals, ["lang", "source"], "left").na.fill(0)
     place = F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1

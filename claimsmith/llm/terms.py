@@ -21,13 +21,14 @@ _HELD = 500_000
 _AT_ONCE = 200_000
 
 
-def count_terms(docs: DataFrame, pattern: bytes, groups: tuple[str, ...] = ()) -> DataFrame:
+def count_terms(docs: DataFrame, pattern: bytes, groups: tuple[str, ...] = (), near: tuple[str, ...] = ()) -> DataFrame:
     """How often each term occurs: ``groups``, ``term``, ``n`` occurrences and
     the number of rows that hold it, ``n_docs``.
 
     ``docs`` has ``text`` and the text columns ``groups``; null counts as
     empty.  ``pattern`` is matched on the UTF-8 bytes of the text in which A-Z
-    are lower-cased, and must match whole characters only.
+    are lower-cased, and must match whole characters only.  Rows with equal
+    ``term`` and ``near``, some of the groups, are in one partition.
     """
     match = re.compile(pattern)
 
@@ -61,4 +62,4 @@ def count_terms(docs: DataFrame, pattern: bytes, groups: tuple[str, ...] = ()) -
     schema = ", ".join([*(f"{g} string" for g in groups), "term string, n long, n_docs long"])
     parts = docs.select(*columns).mapInArrow(run, schema)
     # Added up per task already: Spark would look for more to add up in vain.
-    return parts.repartition(*groups, "term").groupBy(*groups, "term").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"))
+    return parts.repartition(*near, "term").groupBy(*groups, "term").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"))
