@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -46,5 +49,31 @@ def materialize(df):
     spark = df.sparkSession
     base = shared_dir(spark) or spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     path = f"{base}/claimsmith-steps/{uuid.uuid4().hex}"
+    for made in _kept_for_now():
+        made.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+_open = threading.local()
+
+
+def _kept_for_now() -> list[list[str]]:
+    if not hasattr(_open, "steps"):
+        _open.steps = []
+    return _open.steps
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Removes the intermediates that ``materialize`` stores inside the block
+    when the block ends.  Results must have been written by then."""
+    made: list[str] = []
+    _kept_for_now().append(made)
+    try:
+        yield
+    finally:
+        _kept_for_now().remove(made)
+        for path in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsmith.plans import trends
+from claimsmith.plans import reviews, trends, usage
+from claimsmith.sources.store import replace_table
 from claimsmith.sources.tables import drop_redelivered, read_headers, read_lines, read_table, read_vocabulary
 
 
@@ -82,12 +83,18 @@ def billing_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------- CDM model
 
-def model(spark: SparkSession, data_dir: str):
+def model(spark: SparkSession, data_dir: str, dense_ids: bool = True, shared_steps: bool = False):
     """The CDM over one stored data folder, built anew for every job so that
     it always shows the data as stored now."""
     from claimsmith.plans.cdm import ClaimsModel
 
-    return ClaimsModel(read_headers(spark, data_dir), read_lines(spark, data_dir), read_vocabulary(spark, data_dir))
+    feeds = read_headers(spark, data_dir), read_lines(spark, data_dir)
+    return ClaimsModel(*feeds, read_vocabulary(spark, data_dir), dense_ids, shared_steps)
+
+
+def facts(spark: SparkSession, data_dir: str):
+    """The same model for analyses, which need no ids and store no steps."""
+    return model(spark, data_dir, dense_ids=False)
 
 
 def _cols(df: DataFrame, columns: str) -> DataFrame:
@@ -96,7 +103,7 @@ def _cols(df: DataFrame, columns: str) -> DataFrame:
 
 def cdm_person(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cols(
-        model(spark, data_dir).person,
+        facts(spark, data_dir).person,
         "person_id, gender_concept_id, year_of_birth, month_of_birth, day_of_birth, birth_datetime, "
         "race_concept_id, ethnicity_concept_id, location_id, care_site_id, person_source_value, gender_source_value",
     )
@@ -104,17 +111,17 @@ def cdm_person(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdm_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cols(
-        model(spark, data_dir).location,
+        facts(spark, data_dir).location,
         "location_id, address_1, address_2, city, state, zip, country_concept_id, country_source_value",
     )
 
 
 def cdm_care_site(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model(spark, data_dir).care_site
+    return facts(spark, data_dir).care_site
 
 
 def cdm_provider(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model(spark, data_dir).provider
+    return facts(spark, data_dir).provider
 
 
 def cdm_visit_occurrence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,7 +199,7 @@ def injury_date_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def employer_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cols(
-        model(spark, data_dir).employer_observations,
+        facts(spark, data_dir).employer_observations,
         "row_id, person_id, observation_concept_id, observation_date, observation_type_concept_id, value_as_string",
     )
 
@@ -215,7 +222,7 @@ def cdm_cost_line(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdm_payer_plan_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cols(
-        model(spark, data_dir).payer_plan_period,
+        facts(spark, data_dir).payer_plan_period,
         "person_id, payer_plan_period_start_date, payer_plan_period_end_date, payer_source_value, "
         "plan_source_value, sponsor_source_value, family_source_value, stop_reason_source_value",
     )
@@ -223,7 +230,7 @@ def cdm_payer_plan_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdm_specimen(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cols(
-        model(spark, data_dir).specimen,
+        facts(spark, data_dir).specimen,
         "measurement_source_value, person_id, specimen_concept_id, specimen_type_concept_id, specimen_date",
     )
 
@@ -233,7 +240,7 @@ def cdm_fact_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cdm_observation_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model(spark, data_dir).observation_period
+    return model(spark, data_dir, dense_ids=False, shared_steps=True).observation_period
 
 
 # ----------------------------------------------------------------- eras
@@ -242,33 +249,32 @@ def cdm_condition_era(spark: SparkSession, data_dir: str) -> DataFrame:
     from claimsmith.plans import eras
 
     return _cols(
-        eras.condition_era(model(spark, data_dir).condition_occurrence),
+        eras.condition_era(facts(spark, data_dir).condition_occurrence),
         "person_id, condition_concept_id, condition_era_start_date, condition_era_end_date, condition_occurrence_count",
     )
 
 
-def _ingredient_exposures(spark, data_dir, variant):
+def _ingredient_exposures(m, variant):
     from claimsmith.plans import eras
 
-    m = model(spark, data_dir)
     return eras.ingredient_exposures(m.drug_exposure, m.vocab, variant)
 
 
 def ingredient_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _ingredient_exposures(spark, data_dir, "cdm")
+    return _ingredient_exposures(model(spark, data_dir), "cdm")
 
 
 def continuous_use_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     from claimsmith.plans import eras
 
-    return eras.continuous_use_episodes(_ingredient_exposures(spark, data_dir, "cdm"))
+    return eras.continuous_use_episodes(_ingredient_exposures(facts(spark, data_dir), "cdm"))
 
 
 def cdm_drug_era(spark: SparkSession, data_dir: str) -> DataFrame:
     from claimsmith.plans import eras
 
     return _cols(
-        eras.drug_era(eras.continuous_use_episodes(_ingredient_exposures(spark, data_dir, "cdm"))),
+        eras.drug_era(eras.continuous_use_episodes(_ingredient_exposures(facts(spark, data_dir), "cdm"))),
         "person_id, drug_concept_id, drug_era_start_date, drug_era_end_date, drug_exposure_count, gap_days",
     )
 
@@ -276,7 +282,7 @@ def cdm_drug_era(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdm_dose_era(spark: SparkSession, data_dir: str) -> DataFrame:
     from claimsmith.plans import eras
 
-    m = model(spark, data_dir)
+    m = facts(spark, data_dir)
     return eras.dose_era(m.drug_exposure, m.vocab)
 
 
@@ -284,7 +290,7 @@ def _pdc(spark, data_dir):
     from claimsmith.plans import eras
 
     return eras.proportion_of_days_covered(
-        eras.drug_era(eras.continuous_use_episodes(_ingredient_exposures(spark, data_dir, "adherence")))
+        eras.drug_era(eras.continuous_use_episodes(_ingredient_exposures(facts(spark, data_dir), "adherence")))
     )
 
 
@@ -324,59 +330,59 @@ def _dash():
 
 
 def visits_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _dash().visits_by_year(model(spark, data_dir).visit_occurrence)
+    return _dash().visits_by_year(facts(spark, data_dir).visit_occurrence)
 
 
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = model(spark, data_dir)
+    m = facts(spark, data_dir)
     return _dash().overview_kpis(
         m.person, m.visit_occurrence, m.condition_occurrence, m.provider, m.care_site, m.payer_plan_period
     )
 
 
 def gender_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _dash().gender_distribution(model(spark, data_dir).person)
+    return _dash().gender_distribution(facts(spark, data_dir).person)
 
 
 def birth_decades(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _dash().birth_decades(model(spark, data_dir).person)
+    return _dash().birth_decades(facts(spark, data_dir).person)
 
 
 def visit_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _dash().visit_utilization(model(spark, data_dir).visit_occurrence)
+    return _dash().visit_utilization(facts(spark, data_dir).visit_occurrence)
 
 
 def visit_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _dash().visit_seasonality(model(spark, data_dir).visit_occurrence)
+    return _dash().visit_seasonality(facts(spark, data_dir).visit_occurrence)
 
 
 def top_employers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _dash().top_employers(model(spark, data_dir).employer_observations)
+    return _dash().top_employers(facts(spark, data_dir).employer_observations)
 
 
 def injury_body_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = model(spark, data_dir)
+    m = facts(spark, data_dir)
     return _dash().injury_body_regions(m.condition_occurrence, m.vocab.concept)
 
 
 def injury_to_first_visit(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = model(spark, data_dir)
+    m = facts(spark, data_dir)
     return _dash().injury_to_first_visit(m.injury_date_observations, m.visit_occurrence)
 
 
 def injury_to_first_procedure(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = model(spark, data_dir)
+    m = facts(spark, data_dir)
     return _dash().injury_to_first_procedure(m.injury_date_observations, m.procedure_occurrence)
 
 
 def injury_to_first_prescription(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = model(spark, data_dir)
+    m = facts(spark, data_dir)
     return _dash().injury_to_first_prescription(m.injury_date_observations, m.drug_exposure)
 
 
 def delay_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _dash()
-    m = model(spark, data_dir)
+    m = facts(spark, data_dir)
     inj = m.injury_date_observations
     return d.delay_headlines(
         d.person_delays(inj, m.visit_occurrence, "visit_start_date"),
@@ -386,39 +392,39 @@ def delay_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def treatment_episode_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _dash().treatment_episode_length(model(spark, data_dir).visit_occurrence)
+    return _dash().treatment_episode_length(facts(spark, data_dir).visit_occurrence)
 
 
 def visit_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = model(spark, data_dir)
+    m = facts(spark, data_dir)
     return _dash().visit_types(m.visit_occurrence, m.vocab.concept)
 
 
 def visit_duration(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _dash().visit_duration(model(spark, data_dir).visit_occurrence)
+    return _dash().visit_duration(facts(spark, data_dir).visit_occurrence)
 
 
 def treatment_pathways(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = model(spark, data_dir)
+    m = facts(spark, data_dir)
     return _dash().treatment_pathways(m.procedure_occurrence, m.vocab.concept)
 
 
 def top_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = model(spark, data_dir)
+    m = facts(spark, data_dir)
     return _dash().top_diagnoses(m.condition_occurrence, m.vocab.concept)
 
 
 def icd_transition(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _dash().icd_transition(model(spark, data_dir).condition_occurrence)
+    return _dash().icd_transition(facts(spark, data_dir).condition_occurrence)
 
 
 def condition_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = model(spark, data_dir)
+    m = facts(spark, data_dir)
     return _dash().condition_cooccurrence(m.condition_occurrence, m.vocab.concept)
 
 
 def patient_complexity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _dash().patient_complexity(model(spark, data_dir).condition_occurrence)
+    return _dash().patient_complexity(facts(spark, data_dir).condition_occurrence)
 
 
 def treatment_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -427,7 +433,7 @@ def treatment_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _bill_costs(spark, data_dir):
-    m = model(spark, data_dir)
+    m = facts(spark, data_dir)
     return _dash().bill_costs(m.cost_bill, m.visit_occurrence)
 
 
@@ -448,72 +454,72 @@ def cost_by_year_and_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = model(spark, data_dir)
+    m = facts(spark, data_dir)
     return _dash().revenue_cycle(_dash().line_costs(m.cost_line, m.visit_detail))
 
 
 def employer_cost_burden(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = model(spark, data_dir)
+    m = facts(spark, data_dir)
     return _dash().employer_cost_burden(m.employer_observations, m.cost_bill, m.visit_occurrence)
 
 
 def procedure_cost_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = model(spark, data_dir)
+    m = facts(spark, data_dir)
     return _dash().procedure_cost_efficiency(m.procedure_occurrence, m.vocab.concept, m.cost_line)
 
 
 def top_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _dash().top_carriers(model(spark, data_dir).payer_plan_period)
+    return _dash().top_carriers(facts(spark, data_dir).payer_plan_period)
 
 
 def top_carriers_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _dash().top_carriers_by_year(model(spark, data_dir).payer_plan_period)
+    return _dash().top_carriers_by_year(facts(spark, data_dir).payer_plan_period)
 
 
 def opioid_rate_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = model(spark, data_dir)
+    m = facts(spark, data_dir)
     return _dash().opioid_rate_by_year(m.drug_exposure, m.vocab.concept)
 
 
 def opioid_escalation(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = model(spark, data_dir)
+    m = facts(spark, data_dir)
     return _dash().opioid_escalation(m.drug_exposure, m.vocab.concept)
 
 
 def opioid_era_duration(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = model(spark, data_dir)
+    m = facts(spark, data_dir)
     return _dash().opioid_era_duration(cdm_drug_era(spark, data_dir), m.vocab.concept)
 
 
 def provider_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = model(spark, data_dir)
+    m = facts(spark, data_dir)
     return _dash().provider_volume(m.visit_occurrence, m.provider, m.person)
 
 
 def provider_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = model(spark, data_dir)
+    m = facts(spark, data_dir)
     return _dash().provider_concentration(m.visit_occurrence, m.person)
 
 
 def provider_caseloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _dash().provider_caseloads(model(spark, data_dir).visit_occurrence)
+    return _dash().provider_caseloads(facts(spark, data_dir).visit_occurrence)
 
 
 def top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _dash().top_cities(model(spark, data_dir).location)
+    return _dash().top_cities(facts(spark, data_dir).location)
 
 
 def top_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _dash().top_states(model(spark, data_dir).location)
+    return _dash().top_states(facts(spark, data_dir).location)
 
 
 def facility_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = model(spark, data_dir)
+    m = facts(spark, data_dir)
     return _dash().facility_concentration(m.care_site, m.location)
 
 
 def facility_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = model(spark, data_dir)
+    m = facts(spark, data_dir)
     return _dash().facility_ratio(m.location, m.care_site)
 
 
@@ -827,25 +833,25 @@ def build_cdm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and store all 21 CDM tables, audit them, return row counts."""
     from claimsmith.plans.build import materialize_cdm
 
-    return materialize_cdm(spark, model(spark, data_dir), f"{_store(spark)}/cdm")
+    return materialize_cdm(spark, model(spark, data_dir, shared_steps=True), f"{_store(spark)}/cdm")
 
 
 def medication_adherence_report(spark: SparkSession, data_dir: str) -> DataFrame:
     from claimsmith.plans.build import medication_adherence
 
-    return medication_adherence(model(spark, data_dir), f"{_store(spark)}/adherence")
+    return medication_adherence(facts(spark, data_dir), f"{_store(spark)}/adherence")
 
 
 # ------------------------------------------------ further analyses
 
 def visit_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Years that have visits: the default year range of the analyses."""
-    return _dash().visit_years(model(spark, data_dir).visit_occurrence)
+    return _dash().visit_years(facts(spark, data_dir).visit_occurrence)
 
 
 def icd_version_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Diagnoses split into ICD-9 and ICD-10 by the form of the code."""
-    return _dash().icd_version_split(model(spark, data_dir).condition_occurrence)
+    return _dash().icd_version_split(facts(spark, data_dir).condition_occurrence)
 
 
 def cost_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -861,3 +867,99 @@ def charges_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
 def opioid_class_fills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly pharmacy fills and paid per class (Opioid or Other), long form."""
     return trends.opioid_class_long(read_lines(spark, data_dir))
+
+
+# ------------------------------------------------------------------ reviews
+
+def readmission_within_30_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reviews.readmissions(read_headers(spark, data_dir), 30)
+
+
+def payment_development(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reviews.payment_development(read_headers(spark, data_dir))
+
+
+def claim_reserves(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reviews.claim_reserves(reviews.payment_development(read_headers(spark, data_dir)))
+
+
+def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the delivery in ``line_updates`` changes in the historical lines."""
+    lines = read_lines(spark, data_dir).where(F.col("period") == "historical")
+    return reviews.delivery_changes(lines, read_lines(spark, data_dir, "line_updates"))
+
+
+def cost_by_body_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reviews.cost_by_body_region(read_headers(spark, data_dir), read_vocabulary(spark, data_dir))
+
+
+def drug_class_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reviews.drug_class_use(
+        read_headers(spark, data_dir), read_lines(spark, data_dir), read_vocabulary(spark, data_dir), flatten_drug_classes(spark, data_dir)
+    )
+
+
+def provider_cost_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reviews.provider_cost_index(read_headers(spark, data_dir), read_lines(spark, data_dir))
+
+
+def unmapped_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usage.unmapped_codes(facts(spark, data_dir))
+
+
+def concept_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usage.concept_usage(facts(spark, data_dir))
+
+
+def overlapping_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usage.overlapping_drugs(continuous_use_episodes(spark, data_dir), read_vocabulary(spark, data_dir).concept)
+
+
+# --------------------------------------------- whole jobs that store tables
+
+def _expanded_value_sets(spark, data_dir):
+    from claimsmith.sources import codesets
+
+    v = read_vocabulary(spark, data_dir)
+    return codesets.expand_value_sets(read_table(spark, data_dir, "value_set_docs"), v.concept, v.concept_ancestor)
+
+
+def expand_value_sets(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Store every code that each value set stands for, in place of an earlier
+    expansion under ``store_dir`` (default: a new folder), and return it."""
+    return replace_table(spark, f"{store_dir or _store(spark)}/value_set_codes", _expanded_value_sets(spark, data_dir))
+
+
+def value_set_cohorts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Store who was billed a code of each value set, from when to when."""
+    from claimsmith.sources import codesets
+
+    cohorts = codesets.value_set_cohorts(read_headers(spark, data_dir), read_lines(spark, data_dir), _expanded_value_sets(spark, data_dir))
+    return replace_table(spark, f"{store_dir or _store(spark)}/value_set_cohorts", cohorts)
+
+
+def load_random_cohort(spark: SparkSession, data_dir: str, n: int = 500, seed: int = 0, store_dir: str | None = None) -> DataFrame:
+    """Sample ``n`` patients and store their complete headers and lines, in
+    place of an earlier cohort; return how many of each every patient has."""
+    from claimsmith.operators import cohort
+
+    headers, lines = read_headers(spark, data_dir), read_lines(spark, data_dir)
+    sampled = cohort.sample_random_cohort(cohort.discover_patients(headers), n, seed)
+    own_headers, own_lines = cohort.extract_cohort(headers, lines, sampled)
+    root = store_dir or _store(spark)
+    own_headers = replace_table(spark, f"{root}/cohort_headers", own_headers)
+    own_lines = replace_table(spark, f"{root}/cohort_lines", own_lines)
+    return cohort.cohort_sizes(own_headers, own_lines)
+
+
+def dashboard_for_years(spark: SparkSession, data_dir: str, first: int = 2016, last: int = 2019) -> DataFrame:
+    from claimsmith.plans.build import dashboard_for_years as run
+
+    return run(facts(spark, data_dir), f"{_store(spark)}/dashboard", (first, last))
+
+
+def cdm_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the CDM tables and report every test declared for them."""
+    from claimsmith.plans.build import cdm_test_report as report
+
+    return report(spark, model(spark, data_dir, shared_steps=True), f"{_store(spark)}/cdm")

@@ -50,6 +50,16 @@ def extract_cohort(headers: DataFrame, lines: DataFrame, cohort: DataFrame):
     return h.select(*headers.columns), l.select(*lines.columns)
 
 
+def cohort_sizes(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per account of an extracted cohort its header rows, and the lines of its
+    bills, each once.  Lines are counted per bill before accounts come in."""
+    per_bill = headers.groupBy(F.col("patient_account_number").alias("account"), "bill_id").agg(F.count(F.lit(1)).alias("headers"))
+    billed = lines.groupBy("bill_id").agg(F.count(F.lit(1)).alias("lines"))
+    return per_bill.join(billed, "bill_id", "left").groupBy("account").agg(
+        F.sum("headers").alias("headers"), F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("lines")
+    )
+
+
 # Reference SQL (DuckDB) stating what the queries above return.
 DISCOVER_PATIENTS_SQL = """
 SELECT DISTINCT patient_account_number AS account FROM bill_headers

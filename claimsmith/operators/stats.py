@@ -6,65 +6,46 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_percentiles(
-    df: DataFrame, group_cols, value_col: str, probs, names, buckets: int = 512, accuracy: int = 10000
-) -> DataFrame:
-    """Exact, linearly interpolated percentiles per group, without holding a
-    group's values in one task.
+def exact_percentiles(df: DataFrame, group_cols, value_col: str, probs, names) -> DataFrame:
+    """Exact, linearly interpolated percentiles per group (of all rows, as one
+    row, without ``group_cols``); a group's values never meet in one task.
 
-    Rows are first counted per (group, value).  Approximate cut points per
-    group split the distinct values into about ``buckets`` ranges; exact
-    per-range counts locate the range holding each wanted rank, and only those
-    ranges are ranked.  The cut points only steer the search, so the answer is
-    exact whatever their accuracy.
+    Rows are counted per value.  A histogram of a few thousand ranges, each
+    0.4% wide, tells from exact counts which ranges hold the wanted ranks, and
+    only the values in those are put in order.
     """
-    g = list(group_cols)
-    v = value_col
-    counted = df.where(F.col(v).isNotNull()).groupBy(*g, v).agg(F.count(F.lit(1)).alias("_f"))
-    cut_probs = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
-    cuts = counted.groupBy(*g).agg(F.percentile_approx(v, cut_probs, accuracy).alias("_cuts"))
-    b = counted.join(cuts, g).withColumn("_b", F.size(F.filter("_cuts", lambda x: x < F.col(v)))).drop("_cuts")
-    counts = b.groupBy(*g, "_b").agg(F.sum("_f").alias("_bn"))
-    before = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.withColumns(
-        {
-            "_start": F.coalesce(F.sum("_bn").over(before), F.lit(0)),
-            "_n": F.sum("_bn").over(Window.partitionBy(*g)),
-        }
-    )
-    # Two ranks (0-based) per wanted percentile: floor and ceiling of (n - 1) p.
-    wanted = F.array(
-        *[
-            F.struct(F.lit(k).alias("k"), F.lit(float(p)).alias("p"), F.lit(side).alias("side"))
-            for k, p in enumerate(probs)
-            for side in (0, 1)
-        ]
-    )
-    ranks = (
-        counts.select(*g, "_n").distinct()
-        .select(*g, "_n", F.explode(wanted).alias("_w"))
-        .withColumn("_h", (F.col("_n") - 1) * F.col("_w.p"))
-        .withColumn("_rank", F.least(F.floor("_h") + F.col("_w.side"), F.col("_n") - 1).cast("bigint"))
-    )
-    located = ranks.join(counts.select(*g, "_b", "_start", "_bn"), g).where(
-        (F.col("_rank") >= F.col("_start")) & (F.col("_rank") < F.col("_start") + F.col("_bn"))
-    )
-    needed = located.select(*g, "_b").distinct()
-    inside = b.join(needed, [*g, "_b"], "left_semi")
-    w = Window.partitionBy(*g, "_b").orderBy(v).rowsBetween(Window.unboundedPreceding, 0)
-    inside = inside.withColumn("_cum", F.sum("_f").over(w)).join(counts.select(*g, "_b", "_start"), [*g, "_b"])
-    inside = inside.withColumns({"_hi": F.col("_start") + F.col("_cum"), "_lo": F.col("_start") + F.col("_cum") - F.col("_f")})
-    hits = located.join(inside.select(*g, "_b", v, "_lo", "_hi"), [*g, "_b"]).where(
-        (F.col("_rank") >= F.col("_lo")) & (F.col("_rank") < F.col("_hi"))
-    )
-    per = hits.groupBy(*g, F.col("_w.k").alias("_pk")).agg(
-        F.max(F.when(F.col("_w.side") == 0, F.col(v).cast("double"))).alias("_a"),
-        F.max(F.when(F.col("_w.side") == 1, F.col(v).cast("double"))).alias("_z"),
-        F.max(F.col("_h") - F.floor("_h")).alias("_frac"),
+    g, v = list(group_cols), value_col
+    as_double = F.col(v).cast("double")
+    # The logarithm never decreases, so ranges don't overlap.
+    piece = F.floor(F.signum(as_double) * F.log1p(F.abs(as_double)) * 256)
+    counted = df.where(F.col(v).isNotNull()).groupBy(*g, v).agg(F.count(F.lit(1)).alias("_f")).withColumn("_b", piece)
+    in_order = Window.partitionBy(*g).orderBy("_b")
+    histogram = counted.groupBy(*g, "_b").agg(F.sum("_f").alias("_bn")).withColumns({
+        "_start": F.sum("_bn").over(in_order) - F.col("_bn"), "_n": F.sum("_bn").over(Window.partitionBy(*g)),
+    })
+    # Two 0-based ranks per percentile: floor and ceiling of (n - 1) p.
+    ranks = []
+    for k, p in enumerate(probs):
+        h = (F.col("_n") - 1) * F.lit(float(p))
+        for up in (0, 1):
+            rank = F.least(F.floor(h) + up, F.col("_n") - 1).cast("bigint")
+            ranks.append(F.struct(F.lit(k).alias("k"), F.lit(up).alias("up"), rank.alias("rank"), (h - F.floor(h)).alias("part")))
+
+    def within(start, size):
+        return lambda r: (r["rank"] >= start) & (r["rank"] < start + size)
+
+    held = histogram.withColumn("_ranks", F.filter(F.array(*ranks), within(F.col("_start"), F.col("_bn"))))
+    held = held.where(F.size("_ranks") > 0).select(*g, "_b", "_start", "_ranks")
+    inside = counted.join(held, [*g, "_b"]).withColumn(
+        "_at", F.col("_start") + F.sum("_f").over(Window.partitionBy(*g, "_b").orderBy(v)) - F.col("_f")
     )
-    per = per.withColumn("_val", F.col("_a") + F.col("_frac") * (F.col("_z") - F.col("_a")))
-    out = per.groupBy(*g).agg(*[F.max(F.when(F.col("_pk") == k, F.col("_val"))).alias(n) for k, n in enumerate(names)])
-    return out
+    hits = inside.select(*g, as_double.alias("_v"), F.explode(F.filter("_ranks", within(F.col("_at"), F.col("_f")))).alias("_r"))
+    low, high, part = [], [], []
+    for k in range(len(names)):
+        low.append(F.max(F.when((F.col("_r.k") == k) & (F.col("_r.up") == 0), F.col("_v"))))
+        high.append(F.max(F.when((F.col("_r.k") == k) & (F.col("_r.up") == 1), F.col("_v"))))
+        part.append(F.max(F.when(F.col("_r.k") == k, F.col("_r.part"))))
+    return hits.groupBy(*g).agg(*[(a + f * (z - a)).alias(n) for a, z, f, n in zip(low, high, part, names)])
 
 
 def sum_decimal(c) -> F.Column:

@@ -7,9 +7,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsmith.operators.quality import audit_references
+from claimsmith.config import materialize, temporary_steps
+from claimsmith.operators.numbering import number_rows
+from claimsmith.plans import dashboard as D
 from claimsmith.plans import eras
 from claimsmith.plans.cdm import ClaimsModel
+from claimsmith.plans.declared import run_declared_tests
 
 # Declared CDM tables: column, type, and flags (U unique, N required,
 # ">table" foreign key to that table's id).  Keys are 64-bit, money exact.
@@ -98,7 +101,7 @@ _CDM = {
         paid_by_payer decimal(18,2) N; paid_by_patient decimal(18,2) N; paid_patient_copay decimal(18,2) N;
         paid_patient_coinsurance decimal(18,2) N; paid_patient_deductible decimal(18,2) N;
         paid_by_primary decimal(18,2); paid_ingredient_cost decimal(18,2); paid_dispensing_fee decimal(18,2);
-        payer_plan_period_id bigint; amount_allowed decimal(18,2); revenue_code_concept_id int;
+        payer_plan_period_id bigint >payer_plan_period; amount_allowed decimal(18,2); revenue_code_concept_id int;
         revenue_code_source_value string; drg_concept_id int; drg_source_value string""",
     "drug_era": """drug_era_id bigint U N; person_id bigint N >person; drug_concept_id bigint N;
         drug_era_start_date date N; drug_era_end_date date N; drug_exposure_count int; gap_days int""",
@@ -157,8 +160,6 @@ def conform_cdm(df: DataFrame, table: str) -> DataFrame:
 
 def cdm_tables(m: ClaimsModel) -> dict:
     """Every CDM table built from the model, keyed by table name."""
-    from claimsmith.operators.numbering import number_rows
-
     exposures = eras.ingredient_exposures(m.drug_exposure, m.vocab, "cdm")
     spark = m.raw_headers.sparkSession
     return {
@@ -180,84 +181,128 @@ def cdm_tables(m: ClaimsModel) -> dict:
         "cost": m.cost,
         "drug_era": eras.numbered_drug_era(eras.continuous_use_episodes(exposures)),
         "dose_era": number_rows(eras.dose_era(m.drug_exposure, m.vocab), "dose_era_id"),
-        "condition_era": eras.condition_era(m.condition_occurrence),
+        "condition_era": number_rows(eras.condition_era(m.condition_occurrence), "condition_era_id"),
         "specimen": number_rows(m.specimen, "specimen_id"),
         "fact_relationship": m.fact_relationship,
     }
 
 
 def audit_declared(stored: dict) -> list:
-    """Run the declared unique and not-null tests that may fail a run (all but
-    those of ``MAY_LACK``) in one combined job: one
-    aggregate row per table (rows missing a required value; non-NULL and
-    distinct counts of each unique column), gathered as one small result."""
-    checks = []
-    for name, cols in CDM_TABLES.items():
-        t = stored[name]
-        required = [c["name"] for c in cols if c["required"] and (name, c["name"]) not in MAY_LACK]
-        unique = [c["name"] for c in cols if c["unique"]]
-        missing = F.count_if(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required])) if required else F.lit(0)
-        aggs = [missing.cast("bigint").alias("missing")]
-        dupes = F.lit(0).cast("bigint")
-        for u in unique:
-            dupes = dupes + (F.count(u) - F.count_distinct(u))
-        aggs.append(dupes.cast("bigint").alias("dupes"))
-        checks.append(t.agg(*aggs).select(F.lit(name).alias("table_name"), "missing", "dupes"))
-    found = reduce(lambda a, b: a.unionByName(b), checks).where("missing > 0 OR dupes > 0").collect()
-    out = []
-    for r in found:
-        if r.dupes:
-            out.append(f"{r.table_name}: {r.dupes} repeated values in a unique column")
-        if r.missing:
-            out.append(f"{r.table_name}: {r.missing} rows missing a required value")
-    return out
+    """What is wrong with the stored tables by the declared unique and
+    not-null tests that may fail a run: all but those of ``MAY_LACK``."""
+    return _problems(run_declared_tests(stored, CDM_TABLES))
+
+
+def _problems(results: DataFrame) -> list:
+    said = {"unique": "repeated values in a unique column", "not_null": "rows missing a required value"}
+    failed = results.where(F.col("test").isin(*said) & (F.col("failing_rows") > 0)).collect()
+    return [f"{r.table_name}: {r.failing_rows} {said[r.test]}" for r in failed if (r.table_name, r.column_name) not in MAY_LACK]
 
 
 class AuditFailure(RuntimeError):
     """A declared unique or not-null test failed on a stored CDM table."""
 
 
-def materialize_cdm(spark: SparkSession, m: ClaimsModel, out_dir: str, fail_on_references: bool = False) -> DataFrame:
-    """Rebuild and store all CDM tables in their declared schemas, replacing
-    earlier output, then audit them.  A violated unique or not-null test
-    fails the run; reference violations and gaps in the columns of
-    ``MAY_LACK`` are counted in ``_audit`` (``table_name``, ``column_name``,
-    ``test``, ``failures``).  Values are stored as built.  Returns
-    (table_name, rows) of the stored tables."""
+def store_cdm(spark: SparkSession, m: ClaimsModel, out_dir: str) -> dict:
+    """Builds all CDM tables in their declared schemas and stores them,
+    replacing earlier output; returns the stored tables by name."""
     tables = cdm_tables(m)
     for name, df in tables.items():
         conform_cdm(df, name).write.mode("overwrite").parquet(f"{out_dir}/{name}")
-    stored = {name: spark.read.parquet(f"{out_dir}/{name}") for name in tables}
-    problems = audit_declared(stored)
+    return {name: spark.read.parquet(f"{out_dir}/{name}") for name in tables}
+
+
+def materialize_cdm(spark: SparkSession, m: ClaimsModel, out_dir: str, fail_on_references: bool = False) -> DataFrame:
+    """Rebuild and store all CDM tables, then run their declared tests, whose
+    results are stored in ``_audit``.  A violated unique or not-null test fails
+    the run; lost references and gaps in the columns of ``MAY_LACK`` don't.
+    Values are stored as built.  Returns (table_name, rows) of the stored
+    tables."""
+    stored = store_cdm(spark, m, out_dir)
+    run_declared_tests(stored, CDM_TABLES).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/_audit")
+    results = spark.read.parquet(f"{out_dir}/_audit")
+    problems = _problems(results)
     if problems:
         raise AuditFailure("; ".join(problems))
-    refs = [
-        stored[name].agg(F.count_if(F.col(column).isNull()).alias("failures")).select(
-            F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), F.lit("not_null").alias("test"), "failures"
-        )
-        for name, column in sorted(MAY_LACK)
-    ]
-    for name, cols in CDM_TABLES.items():
-        for c in cols:
-            if c["ref"]:
-                parent = c["ref"]
-                bad = audit_references(stored[name], [c["name"]], stored[parent], [f"{parent}_id"])
-                refs.append(bad.agg(F.count(F.lit(1)).alias("failures")).select(
-                    F.lit(name).alias("table_name"), F.lit(c["name"]).alias("column_name"), F.lit("reference").alias("test"), "failures"
-                ))
-    audit = reduce(lambda a, b: a.unionByName(b), refs)
-    audit.write.mode("overwrite").parquet(f"{out_dir}/_audit")
-    if fail_on_references and spark.read.parquet(f"{out_dir}/_audit").where("test = 'reference' AND failures > 0").limit(1).count():
+    if fail_on_references and not results.where("test = 'relationships' AND failing_rows > 0").isEmpty():
         raise AuditFailure("foreign keys without parent rows; see _audit")
-    counts = [
-        spark.read.parquet(f"{out_dir}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table_name"), "rows"
-        )
-        for name in tables
-    ]
+    counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows") for name, df in stored.items()]
     return reduce(lambda a, b: a.unionByName(b), counts)
 
 
+def cdm_test_report(spark: SparkSession, m: ClaimsModel, out_dir: str) -> DataFrame:
+    """Builds the CDM tables and reports each declared test, passed or failed."""
+    return run_declared_tests(store_cdm(spark, m, out_dir), CDM_TABLES)
+
+
+# Analyses that take a range of years; the first column of each is its label
+# and the second its main figure.
+def _ranged_analyses(m: ClaimsModel, years) -> dict:
+    visits = materialize(m.visit_occurrence.select(
+        "visit_occurrence_id", "person_id", "visit_concept_id", "visit_start_date", "visit_end_date", "provider_id"))
+    conditions = materialize(m.condition_occurrence.select(
+        "person_id", "condition_concept_id", "condition_start_date", "condition_source_value"))
+    procedures = materialize(m.procedure_occurrence.select("person_id", "procedure_concept_id", "procedure_date", "visit_detail_id"))
+    drugs = materialize(m.drug_exposure.select("person_id", "drug_concept_id", "drug_exposure_start_date"))
+    injuries = materialize(m.injury_date_observations.groupBy("person_id").agg(F.min("observation_date").alias("observation_date")))
+    bills = materialize(D.bill_costs(m.cost_bill, visits, years).select("total_charge", "total_paid", "claim_type_label", "visit_start_date"))
+    costs = materialize(m.cost_line.select(
+        "cost_event_id", "cost_type_concept_id", "total_charge", "total_paid", "amount_allowed", "paid_by_payer"))
+    details = m.visit_detail.select("visit_detail_id", "person_id", "visit_detail_start_date")
+    concept = m.vocab.concept
+    return {
+        "visits_by_year": D.visits_by_year(visits, years),
+        "visit_seasonality": D.visit_seasonality(visits, years),
+        "visit_types": D.visit_types(visits, concept, years),
+        "visit_duration": D.visit_duration(visits, years),
+        "injury_body_regions": D.injury_body_regions(conditions, concept, years),
+        "injury_to_first_visit": D.injury_to_first_visit(injuries, visits, years),
+        "injury_to_first_procedure": D.injury_to_first_procedure(injuries, procedures, years),
+        "injury_to_first_prescription": D.injury_to_first_prescription(injuries, drugs, years),
+        "treatment_episode_length": D.treatment_episode_length(visits, years),
+        "charge_distribution": D.charge_distribution(bills),
+        "cost_by_claim_type": D.cost_by_claim_type(bills),
+        "revenue_cycle": D.revenue_cycle(D.line_costs(costs, details, years)),
+        "procedure_cost_efficiency": D.procedure_cost_efficiency(procedures, concept, costs, years),
+        "opioid_rate_by_year": D.opioid_rate_by_year(drugs, concept, years),
+        "opioid_escalation": D.opioid_escalation(drugs, concept, years),
+        "provider_caseloads": D.provider_caseloads(visits, years),
+        "top_diagnoses": D.top_diagnoses(conditions, concept, years),
+        "icd_transition": D.icd_transition(conditions, years),
+        "treatment_pathways": D.treatment_pathways(procedures, concept, years),
+        "condition_cooccurrence": D.condition_cooccurrence(conditions, concept, years),
+        "cost_summary": D.cost_summary(bills),
+        "cost_by_year_and_type": D.cost_by_year_and_type(bills),
+    }
+
+
+#: Analyses without a main figure for each row; they are stored only.
+TABLES_ONLY = ("top_diagnoses", "icd_transition", "treatment_pathways", "condition_cooccurrence", "cost_summary", "cost_by_year_and_type")
+
+
+def dashboard_for_years(m: ClaimsModel, out_dir: str, years: tuple[int, int]) -> DataFrame:
+    """Run the year-ranged analyses for one range of years, store each result
+    under ``out_dir`` by its name, and return their main figures together:
+    ``analysis``, ``label`` and ``value``.
+
+    The facts they share are derived from the bills once and stored while the
+    analyses run; they are removed at the end.
+    """
+    spark, figures = m.raw_headers.sparkSession, []
+    with temporary_steps(spark):
+        for name, result in _ranged_analyses(m, years).items():
+            result.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+            stored = spark.read.schema(result.schema).parquet(f"{out_dir}/{name}")
+            if name not in TABLES_ONLY:
+                label, value = stored.columns[:2]
+                text = F.col(label).cast("string")
+                figures.append(stored.select(
+                    F.lit(name).alias("analysis"), (F.coalesce(text, F.lit("All")) if name == "revenue_cycle" else text).alias("label"),
+                    F.col(value).cast("bigint").alias("value"),
+                ))
+    return reduce(DataFrame.unionByName, figures)
+
+
 def medication_adherence(m: ClaimsModel, out_dir: str | None = None, threshold: float = 80.0) -> DataFrame:
     """From raw pharmacy fills to per-person, per-ingredient adherence:
     exposures, adherence-variant ingredient fills, episodes, eras and PDC.

@@ -52,12 +52,36 @@ def _first_by(df: DataFrame, keys, order) -> DataFrame:
 
 
 class ClaimsModel:
-    """The CDM built from one set of raw feeds and one vocabulary."""
+    """The CDM built from one set of raw feeds and one vocabulary.
 
-    def __init__(self, headers: DataFrame, lines: DataFrame, vocab: Vocabulary):
+    Stored tables need gap-free ids, which take a pass over the data of their
+    own.  Analyses don't show ids: with ``dense_ids=False`` visits and visit
+    details are known by the keys that the ids stand for, and other facts have
+    no id.
+
+    By default nothing but the id maps is stored on the way to a table, so its
+    plan reads only the columns it needs.  ``shared_steps=True`` is for jobs
+    that build most tables: keyed headers and joined lines are then stored once,
+    in full width, for all of them.
+    """
+
+    def __init__(self, headers: DataFrame, lines: DataFrame, vocab: Vocabulary, dense_ids: bool = True, shared_steps: bool = False):
         self.raw_headers = headers
         self.raw_lines = lines
         self.vocab = vocab
+        self.dense_ids = dense_ids
+        self.shared_steps = shared_steps
+
+    def _once(self, feed: DataFrame) -> DataFrame:
+        """Feed rows without re-delivered copies.  Choosing a row for each row
+        id lets Spark leave out columns that nothing reads."""
+        return drop_redelivered(feed) if self.shared_steps else feed.dropDuplicates(["row_id"])
+
+    def _numbered(self, facts: DataFrame, name: str) -> DataFrame:
+        return number_rows(facts, name) if self.dense_ids else facts.withColumn(name, F.lit(None).cast("bigint"))
+
+    def _shared(self, df: DataFrame) -> DataFrame:
+        return materialize(df) if self.shared_steps else df
 
     # ------------------------------------------------------------ shared steps
 
@@ -65,7 +89,7 @@ class ClaimsModel:
     def headers(self) -> DataFrame:
         """Distinct header rows with repaired names, entity keys and the
         parsed fields every builder uses."""
-        h = with_entity_keys(drop_redelivered(self.raw_headers))
+        h = with_entity_keys(self._once(self.raw_headers))
         return h.withColumns(
             {
                 "bill_key": bigint_text("bill_id"),
@@ -84,8 +108,10 @@ class ClaimsModel:
 
     @cached_property
     def keyed_headers(self) -> DataFrame:
-        """Distinct header rows with their bill's visit id (stored once)."""
-        return materialize(self.headers.join(self.visit_ids, "bill_key", "left"))
+        """Distinct header rows with their bill's visit id."""
+        if not self.dense_ids:
+            return self._shared(self.headers.withColumn("visit_occurrence_id", F.col("bill_key")))
+        return self._shared(self.headers.join(self.visit_ids, "bill_key", "left"))
 
     @cached_property
     def line_base(self) -> DataFrame:
@@ -103,13 +129,15 @@ class ClaimsModel:
             "visit_occurrence_id", "type_concept_id",
         )
         one = _first_by(slim, ["claim_type", "period", "bill_id"], ["header_row_id"])
-        lines = drop_redelivered(self.raw_lines)
+        lines = self._once(self.raw_lines)
         j = line_dates(lines.join(one, ["claim_type", "period", "bill_id"]))
         j = j.withColumn("detail_key", md5_key("bill_id", "row_id"))
+        if not self.dense_ids:
+            return self._shared(j.withColumn("visit_detail_id", F.col("detail_key")))
         ids = dense_id_map(j.select("detail_key"), "detail_key", "visit_detail_id").withColumnRenamed(
             "source_id", "detail_key"
         )
-        return materialize(j.join(ids, "detail_key"))
+        return self._shared(j.join(ids, "detail_key"))
 
     def concept_map(self, domain: str, **kw) -> DataFrame:
         return V.concept_map(self.vocab.concept, self.vocab.concept_relationship, domain, **kw)
@@ -281,7 +309,7 @@ class ClaimsModel:
             F.col("visit_source_concept_id").cast("int").alias("visit_source_concept_id"),
             "claim_type", "row_id", "bill_key",
         )
-        return materialize(out.where(F.col("visit_start_date").isNotNull()))
+        return self._shared(out.where(F.col("visit_start_date").isNotNull()))
 
     @cached_property
     def visit_detail(self) -> DataFrame:
@@ -334,7 +362,7 @@ class ClaimsModel:
             F.col("row_id").alias("_row_id"),
             F.col("slot").alias("_slot"),
         )
-        return number_rows(out, "condition_occurrence_id")
+        return self._numbered(out, "condition_occurrence_id")
 
     # ---------------------------------------------------------- procedures
 
@@ -401,7 +429,7 @@ class ClaimsModel:
             F.col("procedure_source_concept_id").cast("int").alias("procedure_source_concept_id"),
             "modifier_source_value",
         )
-        return number_rows(out, "procedure_occurrence_id")
+        return self._numbered(out, "procedure_occurrence_id")
 
     # ---------------------------------------------------------------- drugs
 
@@ -455,7 +483,7 @@ class ClaimsModel:
             F.col("drug_source_concept_id").cast("int").alias("drug_source_concept_id"),
             "route_source_value", "dose_unit_source_value",
         )
-        return number_rows(out, "drug_exposure_id")
+        return self._numbered(out, "drug_exposure_id")
 
     # -------------------------------------------------------------- devices
 
@@ -477,7 +505,7 @@ class ClaimsModel:
             F.col("code").alias("device_source_value"),
             F.col("device_source_concept_id").cast("int").alias("device_source_concept_id"),
         )
-        return number_rows(out, "device_exposure_id")
+        return self._numbered(out, "device_exposure_id")
 
     # ------------------------------------------------ measurement, observation
 
@@ -528,7 +556,7 @@ class ClaimsModel:
             F.col("code").alias("measurement_source_value"),
             F.col("measurement_source_concept_id").cast("int").alias("measurement_source_concept_id"),
         )
-        return number_rows(out, "measurement_id")
+        return self._numbered(out, "measurement_id")
 
     @cached_property
     def injury_date_observations(self) -> DataFrame:
@@ -592,7 +620,7 @@ class ClaimsModel:
                 F.lit(None).cast("int").alias("observation_source_concept_id"),
             )
             preset = p if preset is None else preset.unionByName(p)
-        return number_rows(coded.unionByName(preset), "observation_id")
+        return self._numbered(coded.unionByName(preset), "observation_id")
 
     # ----------------------------------------------------------------- cost
 
@@ -680,7 +708,7 @@ class ClaimsModel:
 
     @cached_property
     def cost(self) -> DataFrame:
-        return number_rows(self.cost_bill.unionByName(self.cost_line), "cost_id")
+        return self._numbered(self.cost_bill.unionByName(self.cost_line), "cost_id")
 
     # ------------------------------------------------------------ payer plans
 
@@ -714,7 +742,7 @@ class ClaimsModel:
             F.lit(0).alias("stop_reason_concept_id"),
             F.col("b.stop").alias("stop_reason_source_value"),
         )
-        return number_rows(out, "payer_plan_period_id")
+        return self._numbered(out, "payer_plan_period_id")
 
     # ---------------------------------------------------------------- specimen
 

@@ -153,8 +153,8 @@ def delay_headlines(visit_delays: DataFrame, procedure_delays: DataFrame, drug_d
     ):
         share = delays.agg(F.round(F.try_divide(100.0 * F.count_if(F.col("delay") <= within), _count().cast("double")), 1).alias("share_within"))
         bucket_mean = delay_buckets(delays, edges).agg(F.median("avg_days").alias("median_of_bucket_means"))
-        med = exact_percentiles(delays.withColumn("_k", F.lit(1)), ["_k"], "delay", [0.5], ["median_days"]).drop("_k")
-        part = share.crossJoin(F.broadcast(bucket_mean)).join(F.broadcast(med), F.lit(True), "left").select(
+        med = exact_percentiles(delays, [], "delay", [0.5], ["median_days"])
+        part = share.crossJoin(F.broadcast(bucket_mean)).crossJoin(F.broadcast(med)).select(
             F.lit(kind).alias("kind"), "share_within", "median_of_bucket_means",
             F.col("median_days").cast("double").alias("median_days"),
         )
@@ -257,31 +257,29 @@ def icd_version_split(conditions: DataFrame, years=None) -> DataFrame:
 def condition_cooccurrence(conditions: DataFrame, concept: DataFrame, years=None, n: int = 12, seed_names: int = 64) -> DataFrame:
     """Top pairs of standard condition names seen in the same person.
 
-    Exact without pairing every name of every person: the pair counts among
-    the ``seed_names`` most common names give a lower bound L on the n-th best
-    pair count; a pair reaching L needs both names in at least L persons, so
-    only such names are paired.
+    Each person's names are stored once, as a sorted list.  Pairs come out of
+    the lists themselves and are counted where they are made, so no person is
+    joined with itself.  Lists are pruned first: the pairs among the
+    ``seed_names`` most common names give a bound that the n-th best pair
+    reaches at least, and a name in fewer persons than that is in no such pair.
     """
-    pn = materialize(
+    lists = materialize(
         conditions.where(year_in("condition_start_date", years) & (F.col("condition_concept_id") != 0))
         .join(_names(concept, "condition_concept_id", "name"), "condition_concept_id")
-        .select("person_id", "name")
-        .distinct()
+        .groupBy("person_id").agg(F.array_sort(F.collect_set("name")).alias("names"))
     )
-    support = pn.groupBy("name").agg(_count().alias("sup"))
+    support = lists.select(F.explode("names").alias("name")).groupBy("name").agg(_count().alias("persons"))
 
-    def top_pairs(names: DataFrame) -> DataFrame:
-        x = pn.join(names, "name", "left_semi")
-        a = x.select("person_id", F.col("name").alias("a"))
-        b = x.select("person_id", F.col("name").alias("b"))
-        pairs = a.join(b, "person_id").where(F.col("a") < F.col("b"))
-        return pairs.groupBy("a", "b").agg(_count().alias("patients"))
+    def best_pairs(frequent: DataFrame) -> DataFrame:
+        kept = frequent.agg(F.collect_set("name").alias("kept"))
+        own = lists.crossJoin(F.broadcast(kept)).select(F.array_sort(F.array_intersect("names", "kept")).alias("names"))
+        later = F.transform("names", lambda a, i: F.struct(a.alias("a"), F.slice("names", i + 2, F.size("names")).alias("rest")))
+        pairs = own.where(F.size("names") > 1).select(F.explode(later).alias("p")).select("p.a", F.explode("p.rest").alias("b"))
+        return pairs.groupBy("a", "b").agg(_count().alias("patients")).orderBy(F.desc("patients"), F.asc("a"), F.asc("b")).limit(n)
 
-    seeds = support.orderBy(F.desc("sup"), F.asc("name")).limit(seed_names).select("name")
-    seed_top = top_pairs(seeds).orderBy(F.desc("patients"), "a", "b").limit(n)
-    bound = seed_top.agg(F.when(_count() >= n, F.min("patients")).otherwise(F.lit(1)).alias("bound"))
-    frequent = support.crossJoin(F.broadcast(bound)).where(F.col("sup") >= F.col("bound")).select("name")
-    return top_pairs(frequent).orderBy(F.desc("patients"), F.asc("a"), F.asc("b")).limit(n)
+    seeds = best_pairs(support.orderBy(F.desc("persons"), F.asc("name")).limit(seed_names))
+    bound = seeds.agg(F.when(_count() >= n, F.min("patients")).otherwise(F.lit(1)).alias("bound"))
+    return best_pairs(support.crossJoin(F.broadcast(bound)).where(F.col("persons") >= F.col("bound")))
 
 
 COMPLEXITY_EDGES = ((1, "1"), (5, "2-5"), (15, "6-15"), (50, "16-50"), (None, "50+"))
@@ -325,8 +323,7 @@ def cost_summary(bills: DataFrame) -> DataFrame:
         sum_decimal("total_paid").alias("total_paid"),
         F.avg(F.col("total_charge").cast("double")).alias("mean_charge"),
     )
-    med = exact_percentiles(bills.withColumn("_k", F.lit(1)), ["_k"], "total_charge", [0.5], ["median_charge"]).drop("_k")
-    out = agg.join(F.broadcast(med), F.lit(True), "left")
+    out = agg.crossJoin(F.broadcast(exact_percentiles(bills, [], "total_charge", [0.5], ["median_charge"])))
     return out.select(
         "bills", "total_charged", "total_paid", "mean_charge", "median_charge",
         F.try_divide(100.0 * F.col("total_paid").cast("double"), F.col("total_charged").cast("double")).alias("paid_pct"),

@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from claimsmith.config import materialize
+from claimsmith.functions.parse import parse_date
 from claimsmith.functions.rules import CODE_SYSTEM_NAMES, UNKNOWN_SYSTEM
+from claimsmith.operators.keys import person_key
+from claimsmith.operators.reshape import INST_DIAGNOSIS_SLOTS, diagnosis_slots
 
 
 def _s(*names) -> StructType:
@@ -160,24 +163,92 @@ def value_set_references(docs: DataFrame) -> DataFrame:
     return refs.join(known, "target", "left_semi").distinct()
 
 
-def resolve_nested_value_sets(docs: DataFrame, roots: DataFrame | None = None, max_depth: int = 10) -> DataFrame:
-    """Every set reachable from the roots within ``max_depth`` references,
-    once, at its shallowest depth, with the lowest referring set one level up
-    as parent.  The loop runs a fixed number of levels (bounded by depth, not
-    by data); cycles end because reached sets are never revisited."""
-    edges = value_set_references(docs)
-    if roots is None:
-        roots = docs.select("oid")
-    roots = roots.select("oid").join(docs.select("oid"), "oid", "left_semi").distinct()
-    reached = roots.select("oid", F.lit(None).cast("string").alias("parent_oid"), F.lit(0).alias("depth"))
-    frontier = reached.select("oid")
+def reach_value_sets(docs: DataFrame, roots: DataFrame, max_depth: int = 10) -> DataFrame:
+    """Sets reachable from each start: ``start``, ``oid``, ``parent_oid``, ``depth``.
+
+    ``roots`` holds pairs (``start``, ``oid``); a start may have several sets.
+    All starts advance together, a level of references at a time: what a level
+    finds is stored, and the search ends when a level finds nothing new or at
+    ``max_depth``.  A set appears once per start, at its least depth, with the
+    lowest oid among the sets one level up that refer to it.  Cycles end, as
+    sets already reached are never entered again.
+    """
+    edges = materialize(value_set_references(docs))
+    known = roots.join(docs.select("oid"), "oid", "left_semi").select("start", "oid").distinct()
+    level = materialize(known.select("start", "oid", F.lit(None).cast("string").alias("parent_oid"), F.lit(0).alias("depth")))
+    reached = level
     for depth in range(1, max_depth + 1):
-        step = frontier.join(edges, "oid").select(F.col("target").alias("next"), F.col("oid").alias("parent_oid"))
-        step = step.join(reached.select(F.col("oid").alias("next")), "next", "left_anti")
-        new = step.groupBy(F.col("next").alias("oid")).agg(F.min("parent_oid").alias("parent_oid")).withColumn(
-            "depth", F.lit(depth)
-        )
-        new = materialize(new)
-        reached = materialize(reached.unionByName(new))
-        frontier = new.select("oid")
+        step = level.select("start", "oid").join(edges, "oid").groupBy("start", F.col("target").alias("found")).agg(
+            F.min("oid").alias("parent_oid")
+        ).withColumnRenamed("found", "oid")
+        new = step.join(reached.select("start", "oid"), ["start", "oid"], "left_anti")
+        level = materialize(new.select("start", "oid", "parent_oid", F.lit(depth).alias("depth")))
+        if level.isEmpty():
+            break
+        reached = reached.unionByName(level)
     return reached
+
+
+def resolve_nested_value_sets(docs: DataFrame, roots: DataFrame | None = None, max_depth: int = 10) -> DataFrame:
+    """Every set reachable from the ``roots`` (``oid``; default: all sets)
+    taken together, once, with its depth and the set that reached it."""
+    one_start = (docs if roots is None else roots).select(F.lit(0).alias("start"), "oid")
+    return reach_value_sets(docs, one_start, max_depth).drop("start")
+
+
+def value_set_codes(docs: DataFrame, concept: DataFrame, ancestor: DataFrame) -> DataFrame:
+    """The codes that each set holds itself: those listed, and descendants
+    named by its filters.  ``oid``, ``value_set_name``, ``system``, ``code``,
+    ``display``; equal rows once, missing text empty."""
+    listed = _includes(docs).select(
+        "oid", "value_set_name", system_name(F.col("inc.system")).alias("system"), F.explode("inc.concept").alias("c")
+    ).select("oid", "value_set_name", "system", *[F.coalesce(f"c.{x}", F.lit("")).alias(x) for x in ("code", "display")])
+    named = expand_descendant_filters(docs, concept, ancestor)
+    named = named.withColumns({c: F.coalesce(c, F.lit("")) for c in ("system", "code")})
+    return listed.unionByName(named).distinct()
+
+
+def expand_value_sets(docs: DataFrame, concept: DataFrame, ancestor: DataFrame, max_depth: int = 10) -> DataFrame:
+    """Every code that each set stands for, its own and those of the sets it
+    refers to, with the set that holds the code, that set's parent and depth."""
+    reached = reach_value_sets(docs, docs.select(F.col("oid").alias("start"), "oid"), max_depth)
+    return reached.withColumnRenamed("start", "root_oid").join(value_set_codes(docs, concept, ancestor), "oid").select(
+        "root_oid", "oid", "parent_oid", "depth", "value_set_name", "system", "code", "display"
+    )
+
+
+#: Code systems that diagnoses and billed lines are compared with.
+DIAGNOSIS_SYSTEMS, LINE_SYSTEMS = ("ICD10CM", "ICD9CM"), ("CPT", "HCPCS")
+
+
+def value_set_cohorts(headers: DataFrame, lines: DataFrame, codes: DataFrame) -> DataFrame:
+    """Who was billed a code of each set, from when to when.
+
+    ``codes`` is the result of ``expand_value_sets``.  A bill matches a set by
+    one of its diagnoses or by a procedure code of its lines.  Codes are matched
+    with bills before sets come in: each bill keeps its distinct codes only, so
+    repeated rows and common codes are small by the time a code fans out to the
+    sets that hold it.
+    """
+    short = F.when(F.col("system").isin(*DIAGNOSIS_SYSTEMS, *LINE_SYSTEMS), F.col("system")).otherwise(system_name(F.col("system")))
+    kind = F.when(short.isin(*DIAGNOSIS_SYSTEMS), "diagnosis").when(short.isin(*LINE_SYSTEMS), "line")
+    members = codes.select(F.col("root_oid").alias("set_oid"), kind.alias("kind"), "code").where("kind IS NOT NULL").distinct()
+    wanted = members.select("kind", "code").distinct()
+
+    bill = ["claim_type", "period", "bill_id"]
+    bills = headers.select(
+        *bill, person_key().alias("person_id"), parse_date("service_bill_from_date").alias("day"),
+        *[c for _, c in INST_DIAGNOSIS_SLOTS],
+    )
+    diagnoses = diagnosis_slots(bills, [*bill, "person_id", "day"]).select(
+        "person_id", "bill_id", "day", F.lit("diagnosis").alias("kind"), "code"
+    ).join(wanted, ["kind", "code"], "left_semi")
+    billed = lines.select(*bill, F.lit("line").alias("kind"), F.col("hcpcs_line_procedure_billed").alias("code"))
+    billed = billed.join(wanted, ["kind", "code"], "left_semi").distinct()
+    services = billed.join(bills.select(*bill, "person_id", "day").distinct(), bill).select("person_id", "bill_id", "day", "kind", "code")
+    found = diagnoses.unionByName(services).groupBy("person_id", "bill_id", "kind", "code").agg(
+        F.min("day").alias("first"), F.max("day").alias("last")
+    )
+    return found.join(members, ["kind", "code"]).groupBy(F.col("set_oid").alias("oid"), "person_id").agg(
+        F.min("first").alias("cohort_start_date"), F.max("last").alias("cohort_end_date"), F.count_distinct("bill_id").alias("bills")
+    )

@@ -57,3 +57,9 @@ def commit_version(spark: SparkSession, root: str, df: DataFrame, batch_id: int
     record = f"{root}/{_LOG}/c-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(record)
     return f"{root}/{name}"
+
+
+def replace_table(spark: SparkSession, root: str, df: DataFrame) -> DataFrame:
+    """Store ``df`` as the current version of the table at ``root`` and read it
+    back; readers see the earlier version until the new one is complete."""
+    return spark.read.schema(df.schema).parquet(commit_version(spark, root, df))

@@ -22,12 +22,9 @@ def as_text(df: DataFrame, columns) -> DataFrame:
     """Every expected column as text, absent ones padded with NULL; extra
     columns are kept (as text) after the expected ones."""
     present = set(df.columns)
-    cols = [
-        (F.col(c).cast("string") if c in present else F.lit(None).cast("string")).alias(c)
-        for c in columns
-    ]
-    extra = [F.col(c).cast("string").alias(c) for c in df.columns if c not in set(columns)]
-    return df.select(*cols, *extra)
+    own = [f"CAST({f'`{c}`' if c in present else 'NULL'} AS STRING) AS `{c}`" for c in columns]
+    extra = [f"CAST(`{c}` AS STRING) AS `{c}`" for c in df.columns if c not in set(columns)]
+    return df.selectExpr(*own, *extra)
 
 
 def drop_redelivered(df: DataFrame, columns=None) -> DataFrame:
@@ -55,12 +52,9 @@ def read_lines(spark: SparkSession, data_dir: str, name: str = "bill_lines") ->
 def conform(df: DataFrame, schema) -> DataFrame:
     """Select and cast to a declared schema (lenient casts)."""
     present = set(df.columns)
-    return df.select(
-        *[
-            (F.col(f.name).try_cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
-            for f in schema.fields
-        ]
-    )
+    return df.selectExpr(*[
+        f"TRY_CAST({f'`{f.name}`' if f.name in present else 'NULL'} AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields
+    ])
 
 
 @dataclass(frozen=True)

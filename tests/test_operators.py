@@ -301,7 +301,7 @@ def test_exact_percentiles_match_linear_interpolation(spark):
     rows += [("small", float(v)) for v in (5, 1, 3)] + [("one", 7.0), ("ties", 2.0), ("ties", 2.0), ("nul", None)]
     df = spark.createDataFrame(rows, "g string, v double")
     probs = [0.25, 0.5, 0.75, 0.95]
-    out = exact_percentiles(df, ["g"], "v", probs, ["a", "b", "c", "d"], buckets=7)
+    out = exact_percentiles(df, ["g"], "v", probs, ["a", "b", "c", "d"])
     got = {r.g: (r.a, r.b, r.c, r.d) for r in out.collect()}
     for g in ("hot", "small", "one", "ties"):
         vals = [v for k, v in rows if k == g and v is not None]
