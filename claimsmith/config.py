@@ -45,16 +45,31 @@ def materialize(df):
     shared checkpoint folder, else under the warehouse folder, and read back:
     the plan runs once, a lost executor never forces a rebuild from raw
     feeds, and later reads prune columns and push filters into the scan.
+    Shuffle files go as soon as the rows are written.
     """
     spark = df.sparkSession
     base = shared_dir(spark) or spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     path = f"{base}/claimsmith-steps/{uuid.uuid4().hex}"
     for made in _kept_for_now():
         made.append(path)
-    df.write.parquet(path)
+    with _shuffles_dropped(spark):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def _shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Has Spark remove a query's shuffle files when it ends, not when the
+    driver happens to collect its garbage."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, "false")
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 _open = threading.local()
 
 
