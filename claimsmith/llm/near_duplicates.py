@@ -24,6 +24,7 @@ from claimsmith.llm.hashing import Part, Prefixes, Words, mix, parts
 from claimsmith.llm.repeats import lists
 
 _WIDE, _SHORT = 64, 16  # words of 64 bits in the sketches that bound a difference
+_CENTRES = 4  # sets of a block that all others are compared with in a turn
 _BAND = 1.6  # largest size over smallest size in a band
 _HEAD = pa.struct([("key", pa.int64()), ("many", pa.bool_())])
 _MET = pa.struct([("key", pa.int64()), ("centre", pa.int64())])
@@ -235,41 +236,62 @@ def check_pairs(pairs: DataFrame, texts: DataFrame, rule: Rule) -> DataFrame:
     return materialize(pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "a_text", "b_text").mapInArrow(run, "a long, b long"))
 
 
+def _apart(placed: DataFrame) -> tuple[DataFrame, int, int]:
+    """The blocks in which components still meet, how many pairs of their sets
+    are in different components, and how many sets they hold."""
+    sizes = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
+    keys = sizes.groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same"), F.count(F.lit(1)).alias("parts"))
+    keys = materialize(keys.where("parts > 1"))
+    pairs, rows = keys.agg(F.sum((F.col("n") * F.col("n") - F.col("same")) / 2), F.sum("n")).first()
+    return keys.select("key"), int(pairs or 0), int(rows or 0)
+
+
 def link_sets(docs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
     """``node`` and ``component`` of all sets that are linked to another.
 
-    Sets that meet in a block are first checked against the least of them.
-    Most then share a component, and pairs within one need no check; all other
-    pairs that meet are checked too, so no link between components is missed.
+    Sets that meet in a block are checked against one of them, its centre, and
+    pairs within a component need no check.  In a large group of copies that
+    differ in many places, a centre is linked to few, so other centres take
+    turns while that joins components.  Pairs of sets that meet and are still
+    in different components are then checked one by one, so no link between
+    components is missed.
     """
     met = shared_blocks(sets)
     known = sets.groupBy("node").agg(F.min(F.struct("uid", "size", "sketch")).alias("s")).select("node", "s.*")
     known = materialize(known.join(met.select("node").distinct(), "node", "left_semi"))
+    texts = docs.select(_uid(), "text").join(known.select("uid", "node"), "uid").groupBy("node").agg(F.first("text").alias("text"))
+    texts = materialize(texts)
     sketch = lambda name: known.select(F.col("node").alias(name), F.col("size").alias(f"{name}_size"), F.col("sketch").alias(f"{name}_sketch"))
     size_fits = F.greatest("a_size", "b_size") * rule.percent <= F.least("a_size", "b_size") * 100
 
-    def promising(pairs: DataFrame) -> DataFrame:
+    def linked(pairs: DataFrame) -> DataFrame:
+        """Of pairs in any order, those that are similar enough."""
+        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         fits = size_fits & _near(rule, _WIDE)
-        return pairs.join(sketch("a"), "a").join(sketch("b"), "b").where(fits).select("a", "b")
-
-    first = met.where("node <> centre").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
-    first = materialize(promising(first.distinct()))
-    texts = docs.select(_uid(), "text").join(known.select("uid", "node"), "uid").groupBy("node").agg(F.first("text").alias("text"))
-    texts = materialize(texts)
-    links = check_pairs(first, texts, rule)
-    joined = components(links)
-
-    group = F.coalesce("component", "node")
-    placed = met.select("key", "node").join(joined, "node", "left").select("key", "node", group.alias("component"))
-    open_keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
-    rest = placed.join(open_keys, "key", "left_semi").join(known.select("node", "size", _folded("sketch").alias("sketch")), "node")
-    rest = materialize(rest)
+        pairs = materialize(pairs.join(sketch("a"), "a").join(sketch("b"), "b").where(fits).select("a", "b"))
+        return check_pairs(pairs, texts, rule)
+
+    joined = components(linked(met.where("node <> centre").select(F.col("node").alias("a"), F.col("centre").alias("b"))))
+    placed, turn, before = met.select("key", "node"), 0, None
+    while True:
+        placed = placed.select("key", "node").join(joined, "node", "left")
+        placed = materialize(placed.select("key", "node", F.coalesce("component", "node").alias("component")))
+        open_keys, pairs, rows = _apart(placed)
+        placed = materialize(placed.join(open_keys, "key", "left_semi"))
+        if pairs <= _CENTRES * rows or before is not None and pairs > 0.8 * before:
+            break
+        turn, before = turn + 1, pairs
+        draws = [F.min_by(F.struct("node", "component"), F.xxhash64(F.lit(turn * _CENTRES + i), "node")) for i in range(_CENTRES)]
+        centres = placed.groupBy("key").agg(F.array_distinct(F.array(*draws)).alias("centres"))
+        centres = materialize(centres.select("key", F.explode("centres").alias("centre")))
+        tries = placed.join(centres, "key").where("component <> centre.component").select(F.col("node").alias("a"), F.col("centre.node").alias("b"))
+        joined = components(joined.select("node", "component").union(linked(tries)))
+
+    rest = materialize(placed.join(known.select("node", "size", _folded("sketch").alias("sketch")), "node"))
     side = lambda name: rest.select("key", *[F.col(c).alias(f"{name}_{c}") for c in ("node", "component", "size", "sketch")])
     met_again = (F.col("a_node") < F.col("b_node")) & (F.col("a_component") != F.col("b_component")) & size_fits & _near(rule, _SHORT)
-    second = side("a").join(side("b"), "key").where(met_again).select(F.col("a_node").alias("a"), F.col("b_node").alias("b"))
-    second = promising(second.distinct().join(first, ["a", "b"], "left_anti"))
-    more = check_pairs(second, texts, rule)
-    return components(joined.select("node", "component").union(more))
+    last = side("a").join(side("b"), "key").where(met_again).select(F.col("a_node").alias("a"), F.col("b_node").alias("b"))
+    return components(joined.select("node", "component").union(linked(last)))
 
 
 def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

@@ -83,3 +83,26 @@ def test_one_row_of_each_group_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     left = sorted(map(tuple, keep_one_of_each(docs).collect()), key=str)
     assert left == sorted([(5, text), (None, None), (1, None), (9, other), (None, "o p q")], key=str)
+
+
+def test_few_pairs_of_a_large_loose_group_are_checked(spark, monkeypatch):
+    """Copies with many edits: each is linked to some of the others only."""
+    from claimsmith.llm import near_duplicates
+
+    rng = random.Random(4)
+    base = [f"w{i}" for i in range(140)]
+    texts = []
+    for _ in range(500):
+        own = list(base)
+        for _ in range(rng.choice([1, 2, 3, 4, 5])):
+            own[rng.randrange(140)] = f"x{rng.randrange(10**6)}"
+        texts.append(" ".join(own))
+    sets = [shingles(t, 4) for t in texts]
+    similar = lambda a, b: 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])
+    want = groups(range(500), [(a, b) for a in range(500) for b in range(a) if similar(a, b)])
+    checked, check = [], near_duplicates.check_pairs
+    monkeypatch.setattr(near_duplicates, "check_pairs", lambda pairs, *a: checked.append(pairs.count()) or check(pairs, *a))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6)
+    got = {r.doc_id: r.component_id for r in near_duplicates.group_near_duplicates(docs, 4, 85).collect()}
+    assert got == want
+    assert sum(checked) < 30 * 500, checked
