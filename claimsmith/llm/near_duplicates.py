@@ -198,9 +198,9 @@ def shared_blocks(sets: DataFrame) -> DataFrame:
     return materialize(heads.select(columns).union(sets.select("node", F.inline("met")).select(columns)))
 
 
-def _near(rule: Rule, words: int) -> Column:
+def _near(rule: Rule, words: int, sketch: str = "sketch") -> Column:
     """Whether the sketches of ``a`` and ``b`` allow a link."""
-    bits = [F.bit_count(F.get("a_sketch", F.lit(i)).bitwiseXOR(F.get("b_sketch", F.lit(i)))) for i in range(words)]
+    bits = [F.bit_count(F.get(f"a_{sketch}", F.lit(i)).bitwiseXOR(F.get(f"b_{sketch}", F.lit(i)))) for i in range(words)]
     return (100 + rule.percent) * functools.reduce(Column.__add__, bits) <= (100 - rule.percent) * (F.col("a_size") + F.col("b_size"))
 
 
@@ -287,9 +287,13 @@ def link_sets(docs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
         tries = placed.join(centres, "key").where("component <> centre.component").select(F.col("node").alias("a"), F.col("centre.node").alias("b"))
         joined = components(joined.select("node", "component").union(linked(tries)))
 
-    rest = materialize(placed.join(known.select("node", "size", _folded("sketch").alias("sketch")), "node"))
-    side = lambda name: rest.select("key", *[F.col(c).alias(f"{name}_{c}") for c in ("node", "component", "size", "sketch")])
-    met_again = (F.col("a_node") < F.col("b_node")) & (F.col("a_component") != F.col("b_component")) & size_fits & _near(rule, _SHORT)
+    # A short sketch says nothing about a large set, whose bits are evenly mixed.
+    large = lambda size: F.col(size) > 32 * _SHORT
+    columns = known.select("node", "size", _folded("sketch").alias("sketch"), F.when(large("size"), F.col("sketch")).alias("wide"))
+    rest = materialize(placed.join(columns, "node"))
+    side = lambda name: rest.select("key", *[F.col(c).alias(f"{name}_{c}") for c in ("node", "component", "size", "sketch", "wide")])
+    near = _near(rule, _SHORT) & F.when(large("a_size") & large("b_size"), _near(rule, _WIDE, "wide")).otherwise(True)
+    met_again = (F.col("a_node") < F.col("b_node")) & (F.col("a_component") != F.col("b_component")) & size_fits & near
     last = side("a").join(side("b"), "key").where(met_again).select(F.col("a_node").alias("a"), F.col("b_node").alias("b"))
     return components(joined.select("node", "component").union(linked(last)))
 
