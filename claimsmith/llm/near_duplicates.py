@@ -198,10 +198,15 @@ def shared_blocks(sets: DataFrame) -> DataFrame:
     return materialize(heads.select(columns).union(sets.select("node", F.inline("met")).select(columns)))
 
 
-def _near(rule: Rule, words: int, sketch: str = "sketch") -> Column:
+def _allows(rule: Rule, bits: Column) -> Column:
+    """Whether ``a`` and ``b`` may be linked if their sketches differ in so many bits."""
+    return (100 + rule.percent) * bits <= (100 - rule.percent) * (F.col("a_size") + F.col("b_size"))
+
+
+def _near(rule: Rule, words: int) -> Column:
     """Whether the sketches of ``a`` and ``b`` allow a link."""
-    bits = [F.bit_count(F.get(f"a_{sketch}", F.lit(i)).bitwiseXOR(F.get(f"b_{sketch}", F.lit(i)))) for i in range(words)]
-    return (100 + rule.percent) * functools.reduce(Column.__add__, bits) <= (100 - rule.percent) * (F.col("a_size") + F.col("b_size"))
+    bits = [F.bit_count(F.get("a_sketch", F.lit(i)).bitwiseXOR(F.get("b_sketch", F.lit(i)))) for i in range(words)]
+    return _allows(rule, functools.reduce(Column.__add__, bits))
 
 
 def _folded(sketch: str) -> Column:
@@ -292,7 +297,9 @@ def link_sets(docs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
     columns = known.select("node", "size", _folded("sketch").alias("sketch"), F.when(large("size"), F.col("sketch")).alias("wide"))
     rest = materialize(placed.join(columns, "node"))
     side = lambda name: rest.select("key", *[F.col(c).alias(f"{name}_{c}") for c in ("node", "component", "size", "sketch", "wide")])
-    near = _near(rule, _SHORT) & F.when(large("a_size") & large("b_size"), _near(rule, _WIDE, "wide")).otherwise(True)
+    # As a loop, since Spark compiles the condition of this join, with all words written out, too badly.
+    differing = F.aggregate(F.zip_with("a_wide", "b_wide", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    near = _near(rule, _SHORT) & F.when(large("a_size") & large("b_size"), _allows(rule, differing)).otherwise(True)
     met_again = (F.col("a_node") < F.col("b_node")) & (F.col("a_component") != F.col("b_component")) & size_fits & near
     last = side("a").join(side("b"), "key").where(met_again).select(F.col("a_node").alias("a"), F.col("b_node").alias("b"))
     return components(joined.select("node", "component").union(linked(last)))
