@@ -24,7 +24,7 @@ from claimsmith.llm.hashing import Part, Prefixes, Words, mix, parts
 from claimsmith.llm.repeats import lists
 
 _WIDE, _SHORT = 64, 16  # words of 64 bits in the sketches that bound a difference
-_CENTRES = 4  # sets of a block that all others are compared with in a turn
+_CENTRES = 8  # sets of a block that all others are compared with in a turn
 _BAND = 1.6  # largest size over smallest size in a band
 _HEAD = pa.struct([("key", pa.int64()), ("many", pa.bool_())])
 _MET = pa.struct([("key", pa.int64()), ("centre", pa.int64())])
@@ -282,7 +282,7 @@ def link_sets(docs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
         placed = placed.select("key", "node").join(joined, "node", "left")
         placed = materialize(placed.select("key", "node", F.coalesce("component", "node").alias("component")))
         open_keys, pairs, rows = _apart(placed)
-        placed = materialize(placed.join(open_keys, "key", "left_semi"))
+        placed = placed.join(open_keys, "key", "left_semi")
         if pairs <= _CENTRES * rows or before is not None and pairs > 0.8 * before:
             break
         turn, before = turn + 1, pairs
