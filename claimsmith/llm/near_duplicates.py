@@ -24,7 +24,7 @@ from claimsmith.llm.hashing import Part, Prefixes, Words, mix, parts
 from claimsmith.llm.repeats import lists
 
 _WIDE, _SHORT = 64, 16  # words of 64 bits in the sketches that bound a difference
-_CENTRES = 8  # sets of a block that all others are compared with in a turn
+_CENTRES = 4  # sets of a block that all others are compared with in a turn
 _BAND = 1.6  # largest size over smallest size in a band
 _HEAD = pa.struct([("key", pa.int64()), ("many", pa.bool_())])
 _MET = pa.struct([("key", pa.int64()), ("centre", pa.int64())])
@@ -282,7 +282,7 @@ def link_sets(docs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
         placed = placed.select("key", "node").join(joined, "node", "left")
         placed = materialize(placed.select("key", "node", F.coalesce("component", "node").alias("component")))
         open_keys, pairs, rows = _apart(placed)
-        placed = placed.join(open_keys, "key", "left_semi")
+        placed = materialize(placed.join(open_keys, "key", "left_semi"))
         if pairs <= _CENTRES * rows or before is not None and pairs > 0.8 * before:
             break
         turn, before = turn + 1, pairs
@@ -293,15 +293,21 @@ def link_sets(docs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
         joined = components(joined.select("node", "component").union(linked(tries)))
 
     # A short sketch says nothing about a large set, whose bits are evenly mixed.
-    large = lambda size: F.col(size) > 32 * _SHORT
-    columns = known.select("node", "size", _folded("sketch").alias("sketch"), F.when(large("size"), F.col("sketch")).alias("wide"))
+    # Pairs of large sets get a join of their own: the loop over wide sketches
+    # keeps Spark from compiling the join that has it in its condition.
+    size = F.col("size") > 32 * _SHORT
+    columns = known.select("node", "size", size.alias("large"), _folded("sketch").alias("sketch"), F.when(size, F.col("sketch")).alias("wide"))
     rest = materialize(placed.join(columns, "node"))
-    side = lambda name: rest.select("key", *[F.col(c).alias(f"{name}_{c}") for c in ("node", "component", "size", "sketch", "wide")])
-    # As a loop, since Spark compiles the condition of this join, with all words written out, too badly.
+    met_again = (F.col("a_node") < F.col("b_node")) & (F.col("a_component") != F.col("b_component")) & size_fits & _near(rule, _SHORT)
     differing = F.aggregate(F.zip_with("a_wide", "b_wide", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
-    near = _near(rule, _SHORT) & F.when(large("a_size") & large("b_size"), _allows(rule, differing)).otherwise(True)
-    met_again = (F.col("a_node") < F.col("b_node")) & (F.col("a_component") != F.col("b_component")) & size_fits & near
-    last = side("a").join(side("b"), "key").where(met_again).select(F.col("a_node").alias("a"), F.col("b_node").alias("b"))
+
+    def meeting(rows: DataFrame, fits: Column, names: list[str]) -> DataFrame:
+        side = lambda name: rows.select("key", *[F.col(c).alias(f"{name}_{c}") for c in names])
+        return side("a").join(side("b"), "key").where(met_again & fits).select(F.col("a_node").alias("a"), F.col("b_node").alias("b"))
+
+    names = ["node", "component", "size", "sketch"]
+    last = meeting(rest, ~(F.col("a_large") & F.col("b_large")), [*names, "large"])
+    last = last.union(meeting(rest.where("large"), _allows(rule, differing), [*names, "wide"]))
     return components(joined.select("node", "component").union(linked(last)))
 
 
