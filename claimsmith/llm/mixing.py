@@ -78,8 +78,12 @@ def plan_mix(docs: DataFrame, seed: int = 7) -> DataFrame:
 
 def mix_documents(docs: DataFrame, seed: int = 7) -> DataFrame:
     """The mix itself: every document as many times as it is taken, with the
-    columns of ``docs``."""
+    columns of ``docs``, which may have any name.
+
+    A null text has size 0 and follows its source's rate; null is a source of
+    its own; repeated rows are drawn alike; an empty table gives an empty one.
+    """
     targets = set_targets(docs.select("source", _size(F.col("text")).alias("size")).groupBy("source").agg(F.sum("size").alias("source_size")))
-    rows = docs.select("source", F.xxhash64("doc_id", "text").alias("draw"), F.struct(*docs.columns).alias("doc"))
+    rows = docs.select("source", F.xxhash64("doc_id", "text").alias("draw"), F.struct("*").alias("doc"))
     drawn = _with_target(rows, targets).withColumn("copies", _copies(seed)).where("copies > 0")
     return drawn.select("doc", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))).select("doc.*")

@@ -338,12 +338,13 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
 def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` without near duplicates: of each group one row stays, that with
     the least doc_id; rows without a doc_id come last.  Texts without words
-    are in no group and stay."""
+    are in no group and stay.  Other columns are kept and may have any name; an
+    empty table gives an empty one."""
     # Stored, so that a row has the same number whenever it is read.
-    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
-    groups = group_near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), words, percent)
-    placed = materialize(groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row"))
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    kept = placed.groupBy("component_id").agg(F.min(order)["_row"].alias("_row"))
-    gone = placed.select("_row").join(kept, "_row", "left_anti")
-    return rows.join(gone, "_row", "left_anti").select(docs.columns)
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")))
+    groups = group_near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"), words, percent)
+    placed = materialize(groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "doc.doc_id"), "row"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    kept = placed.groupBy("component_id").agg(F.min(order)["row"].alias("row"))
+    gone = placed.select("row").join(kept, "row", "left_anti")
+    return rows.join(gone, "row", "left_anti").select("doc.*")

@@ -151,8 +151,15 @@ def judge_documents(docs: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass the rules and come from trusted hosts, with
-    all their columns.  Texts are measured twice rather than moved."""
+    all their columns.  Texts are measured twice rather than moved.
+
+    A null or blank text fails, so its row goes; rows without a source form a
+    host of their own; repeated rows stay or go together; an empty table gives
+    an empty one; other columns may have any name.  Texts are measured whole,
+    however long.
+    """
     failed = measure(F.col("text"))["failed"]
     hosts = judge_hosts(docs.select(F.col("source").alias("host"), failed.alias("failed")))
-    bad = hosts.where(~F.col("trusted")).select(F.col("host").alias("_bad_host"))
-    return docs.where(~failed).join(bad, F.col("source").eqNullSafe(F.col("_bad_host")), "left_anti")
+    bad = hosts.where(~F.col("trusted")).select(F.col("host").alias("bad_host"))
+    good = docs.where(~failed).select(F.col("source").alias("host"), F.struct("*").alias("doc"))
+    return good.join(bad, F.col("host").eqNullSafe(F.col("bad_host")), "left_anti").select("doc.*")

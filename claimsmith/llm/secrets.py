@@ -137,19 +137,24 @@ def find_secrets(docs: DataFrame, max_owners: int = 2) -> DataFrame:
 
 def redact_secrets(docs: DataFrame, max_owners: int = 2, mask: str = "<secret>") -> DataFrame:
     """``docs`` with every live credential replaced by ``mask``; examples that
-    many sources hold stay (see ``find_secrets``).  Only texts with a candidate are moved."""
-    named = docs.withColumn("_spans", candidates(F.col("text")))
-    key = F.xxhash64("doc_id", "text", "source")
-    found = materialize(named.where(F.size("_spans") > 0).select(key.alias("row"), F.col("source").alias("owner"), _placed(F.col("text"), F.col("_spans")).alias("spans")).dropDuplicates(["row"]))
-    live = _judged(found, docs.select("source"), max_owners).select(F.col("row").alias("_row"), F.filter("spans", lambda s: s["live"]).alias("_live"))
+    many sources hold stay (see ``find_secrets``).  Only texts with a candidate are moved.
+
+    A null text stays null; a null source is an owner like any other; repeated
+    rows are masked alike; an empty table gives an empty one; other columns are
+    kept and may have any name.
+    """
+    named = docs.select(F.struct("*").alias("doc"), candidates(F.col("text")).alias("spans"))
+    text, source = F.col("doc.text"), F.col("doc.source")
+    holding = named.where(F.size("spans") > 0).select(F.xxhash64("doc.doc_id", text, source).alias("row"), "doc", "spans")
+    found = materialize(holding.select("row", source.alias("owner"), _placed(text, F.col("spans")).alias("spans")).dropDuplicates(["row"]))
+    live = _judged(found, docs.select("source"), max_owners).select("row", F.filter("spans", lambda s: s["live"]).alias("live"))
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
     def cut(state: Column, s: Column) -> Column:
-        between = F.substring(F.col("text"), state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
+        between = F.substring(text, state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
         masked = F.when(s["start"] >= state["at"], F.concat(state["out"], between, F.lit(mask))).otherwise(state["out"])
         return F.struct(F.greatest(state["at"], s["end"]).alias("at"), masked.alias("out"))
 
-    rest = lambda s: F.concat(s["out"], F.substring(F.col("text"), s["at"] + 1, F.length("text")))
-    text = F.aggregate("_live", start, cut, rest)
-    changed = named.where(F.size("_spans") > 0).withColumn("_row", key).join(live, "_row").withColumn("text", text)
-    return named.where(F.size("_spans") == 0).select(docs.columns).unionByName(changed.select(docs.columns))
+    rest = lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text)))
+    masked = holding.select("row", "doc").join(live, "row").select(F.col("doc").withField("text", F.aggregate("live", start, cut, rest)).alias("doc"))
+    return named.where(F.size("spans") == 0).select("doc").union(masked).select("doc.*")
