@@ -311,6 +311,13 @@ def link_sets(docs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
     return components(joined.select("node", "component").union(linked(last)))
 
 
+def _placed_rows(docs: DataFrame, rule: Rule) -> DataFrame:
+    """Per row its ``doc_id``, ``uid``, set ``size`` and ``component``."""
+    sets = shingle_sets(docs, rule)
+    joined = link_sets(docs, sets.where("size > 0"), rule)
+    return sets.select("doc_id", "uid", "size", "node").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
 def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The group of near duplicates that every document belongs to.
 
@@ -324,10 +331,7 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     no links; rows with a null doc_id take part but never name a group.  An
     empty table gives an empty result.
     """
-    rule = Rule(words, percent)
-    sets = shingle_sets(docs, rule)
-    joined = link_sets(docs, sets.where("size > 0"), rule)
-    rows = sets.select("doc_id", "size", "node").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    rows = _placed_rows(docs, Rule(words, percent))
     # Stored, so that the join below is a plain one, whose hot groups Spark splits.
     names = materialize(rows.where("size > 0").groupBy("component").agg(F.min("doc_id").alias("name")))
     named = rows.join(names, "component", "left")
@@ -337,14 +341,21 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
 def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` without near duplicates: of each group one row stays, that with
-    the least doc_id; rows without a doc_id come last.  Texts without words
-    are in no group and stay.  Other columns are kept and may have any name; an
-    empty table gives an empty one."""
-    # Stored, so that a row has the same number whenever it is read.
-    rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")))
-    groups = group_near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"), words, percent)
-    placed = materialize(groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "doc.doc_id"), "row"))
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
-    kept = placed.groupBy("component_id").agg(F.min(order)["row"].alias("row"))
-    gone = placed.select("row").join(kept, "row", "left_anti")
-    return rows.join(gone, "row", "left_anti").select("doc.*")
+    the least doc_id; rows without a doc_id come last, and of rows that share
+    doc_id and text any one may stay.  Texts without words are in no group and
+    stay.  Other columns are kept and may have any name; an empty table gives
+    an empty one.
+
+    Rows are told apart by a hash of doc_id and text, so no copy of the
+    documents is stored.
+    """
+    rows = _placed_rows(docs, Rule(words, percent)).where("size > 0")
+    rows = materialize(rows.groupBy("component", "doc_id", "uid").agg(F.count(F.lit(1)).alias("n")))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "uid", "n"))
+    kept = materialize(rows.groupBy("component").agg(first.alias("row")).select("row.uid", "row.n"))
+    repeated = kept.where("n > 1").select("uid")
+    gone = materialize(rows.select("uid").join(kept, "uid", "left_anti").union(repeated))
+    keyed = docs.select(_uid(), F.struct("*").alias("doc"))
+    single = keyed.join(gone, "uid", "left_anti")
+    one_of_many = keyed.join(repeated, "uid", "left_semi").dropDuplicates(["uid"])
+    return single.union(one_of_many).select("doc.*")
