@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsmith.plans import reviews, trends, usage
+from claimsmith.plans import checks, reviews, trends, usage
 from claimsmith.sources.store import replace_table
 from claimsmith.sources.tables import drop_redelivered, read_headers, read_lines, read_table, read_vocabulary
 
@@ -963,3 +963,27 @@ def cdm_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     from claimsmith.plans.build import cdm_test_report as report
 
     return report(spark, model(spark, data_dir, shared_steps=True), f"{_store(spark)}/cdm")
+
+
+def link_persons(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Store which person keys are the same injured worker, so that a history
+    survives moves and differently written details."""
+    return replace_table(spark, f"{store_dir or _store(spark)}/workers", checks.link_persons(read_headers(spark, data_dir)))
+
+
+def duplicate_payments(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Services paid on more than one bill; their lines are stored for review."""
+    headers = read_headers(spark, data_dir)
+    services, suspected = checks.duplicate_payments(headers, read_lines(spark, data_dir), checks.link_persons(headers))
+    replace_table(spark, f"{store_dir or _store(spark)}/suspected_payments", suspected)
+    return services
+
+
+def quarantine_claims(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Store all bills and lines with their faults, those set aside in a
+    partition of their own, and list each fault."""
+    root, by = store_dir or _store(spark), ("set_aside",)
+    headers, lines = read_headers(spark, data_dir), read_lines(spark, data_dir)
+    bills = replace_table(spark, f"{root}/checked_headers", checks.check_headers(headers), by)
+    services = replace_table(spark, f"{root}/checked_lines", checks.check_lines(lines, headers), by)
+    return checks.list_faults(bills, "bill_headers").union(checks.list_faults(services, "bill_lines"))

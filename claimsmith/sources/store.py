@@ -49,17 +49,23 @@ def read_version(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def commit_version(spark: SparkSession, root: str, df: DataFrame, batch_id: int | None = None) -> str:
-    """Write ``df`` as a new version and make it current; returns its path."""
+def commit_version(spark: SparkSession, root: str, df: DataFrame, batch_id: int | None = None, partition_by: tuple[str, ...] = ()) -> str:
+    """Write ``df`` as a new version and make it current; returns its path.
+
+    A commit outside a stream keeps the last stream batch on record, so that
+    batch is still recognised if it is replayed later.
+    """
+    if batch_id is None:
+        batch_id = last_batch(spark, root)
     name = f"v-{uuid.uuid4().hex}"
-    df.write.parquet(f"{root}/{name}")
+    df.write.partitionBy(*partition_by).parquet(f"{root}/{name}")
     text = name if batch_id is None else f"{name},{batch_id}"
     record = f"{root}/{_LOG}/c-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(record)
     return f"{root}/{name}"
 
 
-def replace_table(spark: SparkSession, root: str, df: DataFrame) -> DataFrame:
+def replace_table(spark: SparkSession, root: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Store ``df`` as the current version of the table at ``root`` and read it
     back; readers see the earlier version until the new one is complete."""
-    return spark.read.schema(df.schema).parquet(commit_version(spark, root, df))
+    return spark.read.schema(df.schema).parquet(commit_version(spark, root, df, partition_by=partition_by))
