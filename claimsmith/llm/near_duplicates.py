@@ -6,6 +6,11 @@ differ in shingles.  A sketch is cut into one block more than two linked
 documents of that size may differ by, so they agree in at least one block
 (pigeonhole).  Documents of a size band use the same cut and are joined on
 equal blocks; what passes a short sketch's bound is checked on the shingles.
+
+Each document is joined on its rarest blocks only.  If two documents may differ
+in d blocks, the first d + 1 of each, in an order that is the same for all, have
+one in common.  Which shingles are common is estimated from some of the texts:
+any order finds every link, a good one brings fewer documents together in vain.
 """
 
 from __future__ import annotations
@@ -18,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimsmith.config import materialize
+from claimsmith.config import materialize, temporary_steps
 from claimsmith.operators.graph import components
 from claimsmith.llm.hashing import Part, Prefixes, Words, mix, parts
 from claimsmith.llm.repeats import lists
@@ -26,6 +31,8 @@ from claimsmith.llm.repeats import lists
 _WIDE, _SHORT = 64, 16  # words of 64 bits in the sketches that bound a difference
 _CENTRES = 4  # sets of a block that all others are compared with in a turn
 _BAND = 1.6  # largest size over smallest size in a band
+_SAMPLE, _SAMPLE_CHARS = 4000, 10_000  # texts that tell common shingles, and what is read of each
+_SLOTS = 1 << 22  # counters of shingles in these texts
 _HEAD = pa.struct([("key", pa.int64()), ("many", pa.bool_())])
 _MET = pa.struct([("key", pa.int64()), ("centre", pa.int64())])
 
@@ -76,22 +83,41 @@ def _uid() -> Column:
     return F.xxhash64("doc_id", "text").alias("uid")
 
 
-def _blocks(hashes: np.ndarray, ends: np.ndarray, rule: Rule) -> tuple[np.ndarray, np.ndarray]:
+def common_shingles(docs: DataFrame, rule: Rule) -> np.ndarray:
+    """How often shingles occur in a sample of the texts, up to 254 times, by
+    the remainder of their hash; a few megabytes whatever the input."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in parts(batch["text"]):
+                yield pa.RecordBatch.from_arrays([pa.array((rule.sets(part)[0] % np.uint64(_SLOTS)).astype(np.int32))], ["slot"])
+
+    share = min(1.0, _SAMPLE / max(1, docs.count()))
+    texts = docs.select(F.left("text", F.lit(_SAMPLE_CHARS)).alias("text")).sample(share, seed=1)
+    counted = texts.mapInArrow(run, "slot int").groupBy("slot").agg(F.least(F.count(F.lit(1)), F.lit(254)).alias("n")).where("n > 1").toArrow()
+    found = np.zeros(_SLOTS, np.uint8)
+    found[counted["slot"].to_numpy()] = counted["n"].to_numpy()
+    return found
+
+
+def _blocks(hashes: np.ndarray, ends: np.ndarray, rule: Rule, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the sketch blocks that each set is joined on, and their sets.
 
     A set takes part in its own band and in the one below if it holds linked
-    sets.  Blocks with fewer than two shingles tell little: they are left out
-    wherever enough others remain for the pigeonhole.
+    sets.  It sends one block more than it may differ in from any set it can be
+    linked to there: first those with a rare shingle, then those with several,
+    and empty ones last.
     """
     sizes = np.diff(ends)
     tops = rule.bands(int(sizes.max(initial=1)))
     own = np.searchsorted(tops, sizes)
     lowest = np.searchsorted(tops, -(-sizes * rule.percent // 100))
+    seen = common[hashes % np.uint64(_SLOTS)]
     keys, sets = [], []
     for below in range(int((own - lowest).max(initial=0)) + 1):
         taking = np.flatnonzero((own - below >= lowest) & (sizes > 0))
         band = own[taking] - below
-        apart = tops[band] * (100 - rule.percent) // rule.percent
+        apart = rule.most_apart(tops[band])
         blocks = apart + 1 + (apart + 1) // 8
         first = np.cumsum(blocks) - blocks
         counts = sizes[taking]
@@ -104,11 +130,16 @@ def _blocks(hashes: np.ndarray, ends: np.ndarray, rule: Rule) -> tuple[np.ndarra
         upto = np.cumsum(held)
         value = total[upto] ^ total[upto - held]
         of = np.repeat(np.arange(len(taking)), blocks)
-        place = (np.arange(len(of)) - first[of]).astype(np.uint64)
-        heavy = held >= 2
-        enough = np.bincount(of, heavy, len(taking)) > apart
-        sent = heavy | ~enough[of]
-        keys.append(mix(value ^ mix((place << np.uint64(8)) + band[of].astype(np.uint64) + np.uint64(1)))[sent])
+        place = np.arange(len(of)) - first[of]
+        key = mix(value ^ mix((place.astype(np.uint64) << np.uint64(8)) + band[of].astype(np.uint64) + np.uint64(1)))
+        rarest = np.full(len(of), 255, np.uint64)
+        if len(h):
+            rarest[held > 0] = np.minimum.reduceat(seen[token][order], (upto - held)[held > 0])
+        rank = (rarest << np.uint64(56)) | ((held < 2).astype(np.uint64) << np.uint64(55)) | (key >> np.uint64(9))
+        # In a band below, the other set is the smaller one and no larger than the band's top.
+        differ = rule.most_apart(counts) if not below else (100 - rule.percent) * (counts + tops[band]) // (100 + rule.percent)
+        sent = np.lexsort((rank, of))[place <= np.minimum(differ, apart)[of]]
+        keys.append(key[sent])
         sets.append(taking[of[sent]])
     return np.concatenate(keys), np.concatenate(sets)
 
@@ -150,6 +181,7 @@ def shingle_sets(docs: DataFrame, rule: Rule) -> DataFrame:
     with a key is sent to others (``heads``), the rest name it (``met``).  So a
     common block is shuffled once a batch.
     """
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, rule))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,7 +194,7 @@ def shingle_sets(docs: DataFrame, rule: Rule) -> DataFrame:
                 sketches.append(_sketches(hashes, ends))
                 once = np.zeros(len(own), bool)
                 once[np.unique(own, return_index=True)[1]] = True
-                keys, sets = _blocks(hashes, ends, rule)
+                keys, sets = _blocks(hashes, ends, rule, common.value)
                 keys, sets = keys[once[sets]], sets[once[sets]]
                 found.append((keys, own[sets], sets + part.first))
             size, node, sketch = (np.concatenate(c) for c in (sizes, ids, sketches))
@@ -195,7 +227,7 @@ def shared_blocks(sets: DataFrame) -> DataFrame:
         .where("many or centre <> last")
     )
     columns = ["key", "node", "centre"]
-    return materialize(heads.select(columns).union(sets.select("node", F.inline("met")).select(columns)))
+    return heads.select(columns).union(sets.select("node", F.inline("met")).select(columns))
 
 
 def _allows(rule: Rule, bits: Column) -> Column:
@@ -251,8 +283,9 @@ def _apart(placed: DataFrame) -> tuple[DataFrame, int, int]:
     return keys.select("key"), int(pairs or 0), int(rows or 0)
 
 
-def link_sets(docs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
-    """``node`` and ``component`` of all sets that are linked to another.
+def link_sets(docs: DataFrame, met: DataFrame, known: DataFrame, rule: Rule) -> DataFrame:
+    """``node`` and ``component`` of all sets that are linked to another, from
+    the blocks they share (``met``) and their sizes and sketches (``known``).
 
     Sets that meet in a block are checked against one of them, its centre, and
     pairs within a component need no check.  In a large group of copies that
@@ -261,11 +294,6 @@ def link_sets(docs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
     in different components are then checked one by one, so no link between
     components is missed.
     """
-    met = shared_blocks(sets)
-    known = sets.groupBy("node").agg(F.min(F.struct("uid", "size", "sketch")).alias("s")).select("node", "s.*")
-    known = materialize(known.join(met.select("node").distinct(), "node", "left_semi"))
-    texts = docs.select(_uid(), "text").join(known.select("uid", "node"), "uid").groupBy("node").agg(F.first("text").alias("text"))
-    texts = materialize(texts)
     sketch = lambda name: known.select(F.col("node").alias(name), F.col("size").alias(f"{name}_size"), F.col("sketch").alias(f"{name}_sketch"))
     size_fits = F.greatest("a_size", "b_size") * rule.percent <= F.least("a_size", "b_size") * 100
 
@@ -274,7 +302,9 @@ def link_sets(docs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         fits = size_fits & _near(rule, _WIDE)
         pairs = materialize(pairs.join(sketch("a"), "a").join(sketch("b"), "b").where(fits).select("a", "b"))
-        return check_pairs(pairs, texts, rule)
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        texts = docs.select(_uid(), "text").join(known.select("uid", "node").join(wanted, "node"), "uid")
+        return check_pairs(pairs, materialize(texts.groupBy("node").agg(F.first("text").alias("text"))), rule)
 
     joined = components(linked(met.where("node <> centre").select(F.col("node").alias("a"), F.col("centre").alias("b"))))
     placed, turn, before = met.select("key", "node"), 0, None
@@ -312,10 +342,20 @@ def link_sets(docs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
 
 
 def _placed_rows(docs: DataFrame, rule: Rule) -> DataFrame:
-    """Per row its ``doc_id``, ``uid``, set ``size`` and ``component``."""
-    sets = shingle_sets(docs, rule)
-    joined = link_sets(docs, sets.where("size > 0"), rule)
-    return sets.select("doc_id", "uid", "size", "node").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    """Per row its ``doc_id``, ``uid``, set ``size`` and ``component``; what is
+    stored on the way goes as soon as it has been used."""
+    spark = docs.sparkSession
+    with temporary_steps(spark) as keep:
+        with temporary_steps(spark) as keep_for_links:
+            sets = shingle_sets(docs, rule)
+            rows = keep_for_links(sets.select("doc_id", "uid", "size", "node"))
+            sets = sets.where("size > 0")
+            met = keep_for_links(shared_blocks(sets))
+            known = sets.join(met.select("node").distinct(), "node", "left_semi")
+            known = known.groupBy("node").agg(F.min(F.struct("uid", "size", "sketch")).alias("s"))
+            known = keep_for_links(known.select("node", "s.*"))
+        joined = link_sets(docs, met, known, rule)
+        return keep(rows.join(joined, "node", "left").select("doc_id", "uid", "size", F.coalesce("component", "node").alias("component")))
 
 
 def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

@@ -1,11 +1,13 @@
 """Groups of near duplicates and components against brute force."""
 
 import random
+from pathlib import Path
 
+import numpy as np
 import pytest
 
 from claimsmith.operators.graph import components
-from claimsmith.llm.near_duplicates import group_near_duplicates, keep_one_of_each
+from claimsmith.llm.near_duplicates import Rule, _blocks, group_near_duplicates, keep_one_of_each
 
 
 def groups(nodes, links):
@@ -106,3 +108,29 @@ def test_few_pairs_of_a_large_loose_group_are_checked(spark, monkeypatch):
     got = {r.doc_id: r.component_id for r in near_duplicates.group_near_duplicates(docs, 4, 85).collect()}
     assert got == want
     assert sum(checked) < 30 * 500, checked
+
+
+def test_steps_go_when_used(spark):
+    """Only what tells the rows to keep stays stored, not sketches and blocks."""
+    from claimsmith.config import shared_dir
+
+    steps = Path(shared_dir(spark).removeprefix("file:")) / "claimsmith-steps"
+    before = set(steps.glob("*"))
+    docs = spark.createDataFrame([(i, f"a b c d e f g {i % 3}") for i in range(9)], "doc_id long, text string")
+    left = keep_one_of_each(docs, 1, 80)
+    stored = [spark.read.parquet(str(p)).columns for p in set(steps.glob("*")) - before]
+    assert len(stored) <= 4 and not any({"text", "sketch", "key"} & set(names) for names in stored)
+    assert left.count() == 3
+
+
+def test_sets_meet_in_rare_blocks():
+    """A set of 100 shingles may differ in 25 from a linked one, so 26 blocks
+    are enough in its band; those with nothing but common shingles come last."""
+    rule, rng = Rule(5, 80), np.random.default_rng(1)
+    shared, own = rng.integers(0, 2**63, 20, np.uint64), rng.integers(0, 2**63, (2, 80), np.uint64)
+    common = np.zeros(1 << 22, np.uint8)
+    common[shared % np.uint64(1 << 22)] = 200
+    hashes = np.concatenate([np.sort(np.concatenate((shared, o))) for o in own])
+    keys, sets = _blocks(hashes, np.array([0, 100, 200]), rule, common)
+    assert np.bincount(sets).max() <= 2 * 26
+    assert not set(keys[sets == 0]) & set(keys[sets == 1])
