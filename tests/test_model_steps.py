@@ -3,7 +3,7 @@
 from claimsmith.plans import dashboard
 from claimsmith.plans.cdm import ClaimsModel
 
-from .test_reviews import day, headers
+from .test_reviews import day, headers, lines
 
 
 def test_bill_costs_join_nothing(spark):
@@ -13,3 +13,13 @@ def test_bill_costs_join_nothing(spark):
     costs = dashboard.bill_costs(ClaimsModel(rows, None, None, dense_ids=False).bill_visits)
     assert "Join" not in costs._jdf.queryExecution().optimizedPlan().toString()
     assert [(float(r.total_charge), float(r.total_paid)) for r in costs.collect()] == [(10.0, 4.0)]
+
+
+def test_shared_lines_hold_what_tables_need(spark):
+    """Re-delivered copies go, and detail ids follow the keys without a gap."""
+    bills = headers(spark, [{"claim_type": "professional", "period": "historical"}] * 3)
+    billed = lines(spark, [{"bill_id": str(i % 3), "procedure_description": "made up"} for i in range(20)])
+    m = ClaimsModel(bills.union(bills), billed.union(billed), None, shared_steps=True)
+    rows = sorted(m.line_base.collect(), key=lambda r: r.detail_key)
+    assert [r.visit_detail_id for r in rows] == list(range(1, 21))
+    assert "procedure_description" not in m.line_base.columns
