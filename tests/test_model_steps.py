@@ -1,5 +1,6 @@
 """What the claims model joins, stores and numbers on the way to its tables."""
 
+from claimsmith import jobs
 from claimsmith.plans import dashboard
 from claimsmith.plans.cdm import ClaimsModel
 
@@ -23,3 +24,10 @@ def test_shared_lines_hold_what_tables_need(spark):
     rows = sorted(m.line_base.collect(), key=lambda r: r.detail_key)
     assert [r.visit_detail_id for r in rows] == list(range(1, 21))
     assert "procedure_description" not in m.line_base.columns
+
+
+def test_facts_are_numbered_without_id_maps(spark, sf001):
+    m = jobs.model(spark, sf001, dense_ids=False, number_facts=True)
+    ids = [r[0] for r in m.condition_occurrence.select("condition_occurrence_id").collect()]
+    assert sorted(ids) == list(range(1, len(ids) + 1))
+    assert m.keyed_headers.where("visit_occurrence_id <> bill_key").isEmpty()
