@@ -1,7 +1,7 @@
 """What the claims model joins, stores and numbers on the way to its tables."""
 
 from claimsmith import jobs
-from claimsmith.plans import dashboard
+from claimsmith.plans import build, dashboard
 from claimsmith.plans.cdm import ClaimsModel
 
 from .test_reviews import day, headers, lines
@@ -31,3 +31,8 @@ def test_facts_are_numbered_without_id_maps(spark, sf001):
     ids = [r[0] for r in m.condition_occurrence.select("condition_occurrence_id").collect()]
     assert sorted(ids) == list(range(1, len(ids) + 1))
     assert m.keyed_headers.where("visit_occurrence_id <> bill_key").isEmpty()
+
+
+def test_dashboard_shares_its_steps(spark, sf001, monkeypatch):
+    monkeypatch.setattr(build, "dashboard_for_years", lambda model, *rest: model)
+    assert jobs.dashboard_for_years(spark, sf001).shared_steps
