@@ -30,6 +30,7 @@ from claimsmith.llm.repeats import lists
 
 _WIDE, _SHORT = 64, 16  # words of 64 bits in the sketches that bound a difference
 _CENTRES = 4  # sets of a block that all others are compared with in a turn
+_CROWD = 16  # pairs that are compared inside a block in the time that one takes in a turn, which moves it
 _BAND = 1.6  # largest size over smallest size in a band
 _SAMPLE, _SAMPLE_CHARS = 4000, 10_000  # texts that tell common shingles, and what is read of each
 _SLOTS = 1 << 22  # counters of shingles in these texts
@@ -273,14 +274,12 @@ def check_pairs(pairs: DataFrame, texts: DataFrame, rule: Rule) -> DataFrame:
     return materialize(pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "a_text", "b_text").mapInArrow(run, "a long, b long"))
 
 
-def _apart(placed: DataFrame) -> tuple[DataFrame, int, int]:
-    """The blocks in which components still meet, how many pairs of their sets
-    are in different components, and how many sets they hold."""
+def _apart(placed: DataFrame) -> DataFrame:
+    """The blocks in which components still meet, how many sets they hold
+    (``n``), and how many pairs of these are in different components."""
     sizes = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
     keys = sizes.groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same"), F.count(F.lit(1)).alias("parts"))
-    keys = materialize(keys.where("parts > 1"))
-    pairs, rows = keys.agg(F.sum((F.col("n") * F.col("n") - F.col("same")) / 2), F.sum("n")).first()
-    return keys.select("key"), int(pairs or 0), int(rows or 0)
+    return materialize(keys.where("parts > 1").select("key", "n", ((F.col("n") * F.col("n") - F.col("same")) / 2).cast("long").alias("pairs")))
 
 
 def link_sets(docs: DataFrame, met: DataFrame, known: DataFrame, rule: Rule) -> DataFrame:
@@ -290,9 +289,9 @@ def link_sets(docs: DataFrame, met: DataFrame, known: DataFrame, rule: Rule) ->
     Sets that meet in a block are checked against one of them, its centre, and
     pairs within a component need no check.  In a large group of copies that
     differ in many places, a centre is linked to few, so other centres take
-    turns while that joins components.  Pairs of sets that meet and are still
-    in different components are then checked one by one, so no link between
-    components is missed.
+    turns in crowded blocks while that joins components.  Pairs of sets that
+    meet and are still in different components are then checked one by one, so
+    no link between components is missed.
     """
     sketch = lambda name: known.select(F.col("node").alias(name), F.col("size").alias(f"{name}_size"), F.col("sketch").alias(f"{name}_sketch"))
     size_fits = F.greatest("a_size", "b_size") * rule.percent <= F.least("a_size", "b_size") * 100
@@ -307,20 +306,23 @@ def link_sets(docs: DataFrame, met: DataFrame, known: DataFrame, rule: Rule) ->
         return check_pairs(pairs, materialize(texts.groupBy("node").agg(F.first("text").alias("text"))), rule)
 
     joined = components(linked(met.where("node <> centre").select(F.col("node").alias("a"), F.col("centre").alias("b"))))
-    placed, turn, before = met.select("key", "node"), 0, None
+    turn, before = 0, None
     while True:
-        placed = placed.select("key", "node").join(joined, "node", "left")
+        placed = met.select("key", "node").join(joined, "node", "left")
         placed = materialize(placed.select("key", "node", F.coalesce("component", "node").alias("component")))
-        open_keys, pairs, rows = _apart(placed)
-        placed = materialize(placed.join(open_keys, "key", "left_semi"))
-        if pairs <= _CENTRES * rows or before is not None and pairs > 0.8 * before:
+        open_keys = _apart(placed)
+        crowded = open_keys.where(F.col("pairs") > _CROWD * _CENTRES * F.col("n")).select("key", "pairs")
+        pairs = crowded.agg(F.sum("pairs")).first()[0] or 0
+        if not pairs or before is not None and pairs > 0.8 * before:
             break
         turn, before = turn + 1, pairs
+        inside = placed.join(crowded.select("key"), "key")
         draws = [F.min_by(F.struct("node", "component"), F.xxhash64(F.lit(turn * _CENTRES + i), "node")) for i in range(_CENTRES)]
-        centres = placed.groupBy("key").agg(F.array_distinct(F.array(*draws)).alias("centres"))
+        centres = inside.groupBy("key").agg(F.array_distinct(F.array(*draws)).alias("centres"))
         centres = materialize(centres.select("key", F.explode("centres").alias("centre")))
         tries = placed.join(centres, "key").where("component <> centre.component").select(F.col("node").alias("a"), F.col("centre.node").alias("b"))
         joined = components(joined.select("node", "component").union(linked(tries)))
+    placed = placed.join(open_keys.select("key"), "key", "left_semi")
 
     # A short sketch says nothing about a large set, whose bits are evenly mixed.
     # Pairs of large sets get a join of their own: the loop over wide sketches

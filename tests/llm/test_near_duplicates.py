@@ -6,6 +6,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from claimsmith.llm import near_duplicates
 from claimsmith.operators.graph import components
 from claimsmith.llm.near_duplicates import Rule, _blocks, group_near_duplicates, keep_one_of_each
 
@@ -134,3 +135,21 @@ def test_sets_meet_in_rare_blocks():
     keys, sets = _blocks(hashes, np.array([0, 100, 200]), rule, common)
     assert np.bincount(sets).max() <= 2 * 26
     assert not set(keys[sets == 0]) & set(keys[sets == 1])
+
+
+def test_only_crowded_blocks_take_turns(spark, monkeypatch):
+    """Small groups of loose copies are compared where they meet: components
+    are searched before and after that, and not for turns of other centres."""
+    rng, searches = random.Random(5), []
+    monkeypatch.setattr(near_duplicates, "components", lambda links: searches.append(1) or components(links))
+    rows = []
+    for group in range(4):
+        words = [f"w{group}x{i}" for i in range(200)]
+        for copy in range(20):
+            own = list(words)
+            for i in rng.sample(range(200), 12):
+                own[i] = f"v{group}x{copy}x{i}"
+            rows.append((len(rows), " ".join(own)))
+    got = group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).collect()
+    assert sorted(r.component_id for r in got) == list(range(80))
+    assert len(searches) == 2
