@@ -36,3 +36,16 @@ def test_facts_are_numbered_without_id_maps(spark, sf001):
 def test_dashboard_shares_its_steps(spark, sf001, monkeypatch):
     monkeypatch.setattr(build, "dashboard_for_years", lambda model, *rest: model)
     assert jobs.dashboard_for_years(spark, sf001).shared_steps
+
+
+def test_linked_facts_need_no_line_ids(spark):
+    """A line's pointer links its procedure to a diagnosis of its bill, once
+    however often the line was delivered; lines aren't numbered for it."""
+    bill = {"claim_type": "professional", "period": "historical", "first_icd_9cm_or_icd_10cm": "A1", "second_icd_9cm_or_icd_10cm": "B2"}
+    billed = [{"bill_id": "0", "claim_type": "professional", "period": "historical", "hcpcs_line_procedure_billed": "P", "first_diagnosis_pointer": p} for p in ("2", "A", None)]
+    rows = lines(spark, billed)
+    m = ClaimsModel(headers(spark, [bill]), rows.union(rows), None, dense_ids=False)
+    m.procedure_occurrence = spark.createDataFrame([(0, "P", 7), (0, "Q", 8)], "visit_occurrence_id long, procedure_source_value string, procedure_occurrence_id long")
+    m.condition_occurrence = spark.createDataFrame([(0, "A1", 5), (0, "B2", 6)], "visit_occurrence_id long, condition_source_value string, condition_occurrence_id long")
+    assert sorted((r.fact_id_1, r.fact_id_2) for r in m.fact_relationship.collect()) == [(6, 7), (7, 6)]
+    assert "line_base" not in vars(m)
