@@ -34,6 +34,7 @@ _CROWD = 16  # pairs that are compared inside a block in the time that one takes
 _BAND = 1.6  # largest size over smallest size in a band
 _SAMPLE, _SAMPLE_CHARS = 4000, 10_000  # texts that tell common shingles, and what is read of each
 _SLOTS = 1 << 22  # counters of shingles in these texts
+_MARKS = 1 << 19  # rows of 64 bits that tell which hashes a table may hold
 _HEAD = pa.struct([("key", pa.int64()), ("many", pa.bool_())])
 _MET = pa.struct([("key", pa.int64()), ("centre", pa.int64())])
 
@@ -84,6 +85,19 @@ def _uid() -> Column:
     return F.xxhash64("doc_id", "text").alias("uid")
 
 
+def may_be_in(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """``rows`` with the column ``maybe``: false if their hash in ``column`` is
+    surely not in that column of ``wanted``.
+
+    A join with few of many wide rows then shuffles hardly more than these.  The
+    hashes are sent to all tasks as bits, a few megabytes however many there are.
+    """
+    row, bit = F.pmod(F.shiftright(column, 6), F.lit(_MARKS)), F.col(column).bitwiseAND(63).cast("int")
+    marks = wanted.groupBy(row.alias("_row")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_marks"))
+    found = rows.withColumn("_row", row).join(F.broadcast(marks), "_row", "left")
+    return found.withColumn("maybe", F.coalesce(F.getbit("_marks", bit) == 1, F.lit(False))).drop("_row", "_marks")
+
+
 def common_shingles(docs: DataFrame, rule: Rule) -> np.ndarray:
     """How often shingles occur in a sample of the texts, up to 254 times, by
     the remainder of their hash; a few megabytes whatever the input."""
@@ -293,16 +307,18 @@ def link_sets(docs: DataFrame, met: DataFrame, known: DataFrame, rule: Rule) ->
     meet and are still in different components are then checked one by one, so
     no link between components is missed.
     """
-    sketch = lambda name: known.select(F.col("node").alias(name), F.col("size").alias(f"{name}_size"), F.col("sketch").alias(f"{name}_sketch"))
     size_fits = F.greatest("a_size", "b_size") * rule.percent <= F.least("a_size", "b_size") * 100
 
     def linked(pairs: DataFrame) -> DataFrame:
         """Of pairs in any order, those that are similar enough."""
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        pairs = materialize(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        nodes = lambda pairs: pairs.select(F.explode(F.array("a", "b")).alias("node"))
+        compared = may_be_in(known, "node", nodes(pairs)).where("maybe")
+        sketch = lambda name: compared.select(F.col("node").alias(name), F.col("size").alias(f"{name}_size"), F.col("sketch").alias(f"{name}_sketch"))
         fits = size_fits & _near(rule, _WIDE)
         pairs = materialize(pairs.join(sketch("a"), "a").join(sketch("b"), "b").where(fits).select("a", "b"))
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        texts = docs.select(_uid(), "text").join(known.select("uid", "node").join(wanted, "node"), "uid")
+        wanted = materialize(known.select("uid", "node").join(nodes(pairs).distinct(), "node"))
+        texts = may_be_in(docs.select(_uid(), "text"), "uid", wanted).where("maybe").join(wanted, "uid")
         return check_pairs(pairs, materialize(texts.groupBy("node").agg(F.first("text").alias("text"))), rule)
 
     joined = components(linked(met.where("node <> centre").select(F.col("node").alias("a"), F.col("centre").alias("b"))))
@@ -397,7 +413,8 @@ def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     kept = materialize(rows.groupBy("component").agg(first.alias("row")).select("row.uid", "row.n"))
     repeated = kept.where("n > 1").select("uid")
     gone = materialize(rows.select("uid").join(kept, "uid", "left_anti").union(repeated))
-    keyed = docs.select(_uid(), F.struct("*").alias("doc"))
-    single = keyed.join(gone, "uid", "left_anti")
-    one_of_many = keyed.join(repeated, "uid", "left_semi").dropDuplicates(["uid"])
+    keyed = may_be_in(docs.select(_uid(), F.struct("*").alias("doc")), "uid", gone)
+    unsure = keyed.where("maybe")
+    single = keyed.where("NOT maybe").union(unsure.join(gone, "uid", "left_anti"))
+    one_of_many = unsure.join(repeated, "uid", "left_semi").dropDuplicates(["uid"])
     return single.union(one_of_many).select("doc.*")

@@ -5,10 +5,11 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql.functions import spark_partition_id
 
 from claimsmith.llm import near_duplicates
 from claimsmith.operators.graph import components
-from claimsmith.llm.near_duplicates import Rule, _blocks, group_near_duplicates, keep_one_of_each
+from claimsmith.llm.near_duplicates import Rule, _blocks, group_near_duplicates, keep_one_of_each, may_be_in
 
 
 def groups(nodes, links):
@@ -153,3 +154,28 @@ def test_only_crowded_blocks_take_turns(spark, monkeypatch):
     got = group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).collect()
     assert sorted(r.component_id for r in got) == list(range(80))
     assert len(searches) == 2
+
+
+def test_only_rows_that_may_match_are_left_to_join(spark):
+    rows = spark.range(20_000).selectExpr("id", "xxhash64(id) AS uid")
+    wanted = rows.where("id % 100 = 0").select("uid")
+    found = may_be_in(rows, "uid", wanted)
+    assert found.columns == ["id", "uid", "maybe"]
+    assert found.count() == 20_000
+    ids = {r.id for r in found.where("maybe").select("id").collect()}
+    assert ids >= set(range(0, 20_000, 100))
+    assert len(ids) < 250
+    assert not may_be_in(rows, "uid", wanted.limit(0)).where("maybe").count()
+
+
+def test_rows_of_no_group_are_not_shuffled(spark):
+    docs = spark.createDataFrame([(i, " ".join(f"w{i // 2 if i < 4 else i}x{j}" for j in range(30))) for i in range(40)], "doc_id long, text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = keep_one_of_each(docs.coalesce(1)).withColumn("part", spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted(r.doc_id for r in kept) == [0, 2, *range(4, 40)]
+    # They stay in the one partition that they were in.
+    assert len({r.part for r in kept if r.doc_id >= 4}) == 1
