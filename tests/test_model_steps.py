@@ -49,3 +49,14 @@ def test_linked_facts_need_no_line_ids(spark):
     m.condition_occurrence = spark.createDataFrame([(0, "A1", 5), (0, "B2", 6)], "visit_occurrence_id long, condition_source_value string, condition_occurrence_id long")
     assert sorted((r.fact_id_1, r.fact_id_2) for r in m.fact_relationship.collect()) == [(6, 7), (7, 6)]
     assert "line_base" not in vars(m)
+
+
+def test_shared_lines_leave_out_what_only_joins_them(spark):
+    billed = lines(spark, [{"bill_id": "0", "first_diagnosis_pointer": "1"}])
+    m = ClaimsModel(headers(spark, [{}]), billed, None, shared_steps=True)
+    assert not {"period", "bill_id", "period_start", "first_diagnosis_pointer"} & set(m.line_base.columns)
+
+
+def test_shared_steps_give_the_same_procedures(spark, sf001):
+    rows = lambda m: sorted(map(str, m.procedure_occurrence.drop("procedure_occurrence_id").collect()))
+    assert rows(jobs.model(spark, sf001, shared_steps=True)) == rows(jobs.model(spark, sf001))
